@@ -137,3 +137,55 @@ def approx_event_type_reach(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
             F.approx_count_distinct("user_id", rsd).cast("double").alias("unique_users_estimate"),
         )
     )
+
+
+# Reference statements over the clean rows (``clean``) and staged rows (``staged``) for DuckDB.
+USER_SUMMARY_SQL = """
+SELECT user_id, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+       count(event_type) AS total_events
+FROM clean WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+DAILY_ACTIVITY_SQL = """
+SELECT event_date, count(DISTINCT user_id) AS active_users, count(event_type) AS events
+FROM clean WHERE event_date IS NOT NULL GROUP BY event_date
+"""
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT event_date, count(DISTINCT user_id) AS active_users FROM staged GROUP BY event_date
+"""
+
+EVENT_TYPE_SUMMARY_SQL = """
+SELECT event_type, count(*) AS total_events, count(DISTINCT user_id) AS unique_users
+FROM clean WHERE event_type IS NOT NULL GROUP BY event_type
+"""
+
+EVENTS_PER_USER_SQL = """
+SELECT user_id, count(*) AS all_rows, count(event_type) AS typed_events
+FROM clean WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+TOTAL_USERS_SQL = "SELECT count(DISTINCT user_id) AS total_users FROM clean"
+
+AVG_EVENTS_PER_USER_SQL = f"""
+SELECT round_even(avg(all_rows) * 100, 0) / 100 AS avg_all_rows,
+       round_even(avg(typed_events) * 100, 0) / 100 AS avg_typed_events
+FROM ({EVENTS_PER_USER_SQL})
+"""
+
+EARLIEST_EVENTS_PREVIEW_SQL = """
+SELECT user_id, event_type, "timestamp", channel, loaded_at FROM clean
+ORDER BY "timestamp" NULLS LAST, user_id NULLS LAST, event_type NULLS LAST,
+         channel NULLS LAST, loaded_at NULLS LAST
+LIMIT 5
+"""
+
+DATE_BOUNDS_SQL = """
+SELECT min(event_date) AS min_date, max(event_date) AS max_date,
+       min("timestamp") AS min_ts, max("timestamp") AS max_ts
+FROM clean
+"""
+
+CHANNEL_VALUES_SQL = """
+SELECT channel, count(*) AS events FROM clean WHERE channel IS NOT NULL GROUP BY channel
+"""

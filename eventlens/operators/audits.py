@@ -32,3 +32,16 @@ def load_lag_report(clean: DataFrame) -> DataFrame:
             F.countDistinct("user_id").alias("users"),
         )
     )
+
+
+# Reference statements for DuckDB: the first reads ``event_log`` as stored, the second clean rows.
+DUPLICATE_EVENT_REPORT_SQL = """
+SELECT user_id, event_type, "timestamp", channel, count(*) AS copies, count(DISTINCT loaded_at) AS batches
+FROM event_log GROUP BY user_id, event_type, "timestamp", channel HAVING count(*) > 1
+"""
+
+LOAD_LAG_REPORT_SQL = """
+SELECT date_diff('day', event_date, CAST(loaded_at AS DATE))::BIGINT AS lag_days,
+       count(*) AS events, count(DISTINCT user_id) AS users
+FROM clean WHERE event_date IS NOT NULL GROUP BY 1
+"""

@@ -82,3 +82,38 @@ def filter_segment(events: DataFrame, value: str, segment: str = "channel") -> D
 def explorer_filter(clean: DataFrame, channel: str, start: DateLike, end: DateLike) -> DataFrame:
     """The explorer's selection: channel first, then the time range."""
     return filter_time_range(filter_segment(clean, channel), start, end)
+
+
+# Reference statements over the clean rows (``clean``) for DuckDB.
+STAGE_EVENTS_SQL = """
+SELECT user_id,
+       CASE WHEN event_type IN ('signup', 'create_project') THEN event_type ELSE 'other' END AS event_type,
+       event_date
+FROM clean
+"""
+
+FUNNEL_STEP_EVENTS_SQL = """
+SELECT user_id, event_type, "timestamp", channel FROM clean
+WHERE event_type IN ('signup', 'login', 'create_project')
+"""
+
+EVENTS_BETWEEN_SQL = """
+SELECT user_id, event_type, event_date FROM staged
+WHERE event_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+"""
+
+EVENTS_IN_TIME_RANGE_SQL = """
+SELECT user_id, event_type, "timestamp", channel FROM clean
+WHERE "timestamp" BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '2024-03-31 00:00:00'
+"""
+
+EVENTS_FOR_CHANNEL_SQL = """
+SELECT user_id, event_type, "timestamp", channel FROM clean WHERE channel = 'paid_ads'
+"""
+
+
+def over_events(body: str) -> str:
+    """A DuckDB statement over ``event_log``: ``body`` may read the views ``clean`` and ``staged``."""
+    from eventlens.sources.event_log import CLEAN_EVENTS_SQL
+
+    return f"WITH clean AS ({CLEAN_EVENTS_SQL}),\nstaged AS ({STAGE_EVENTS_SQL})\nSELECT * FROM ({body}) AS result"

@@ -171,3 +171,85 @@ def funnel_from_baseline_by(
         segment, step_position(F.col("event_type"), steps).alias("step"), "event_type", "users",
         safe_ratio(F.col("users"), base).alias("conversion_rate"),
     )
+
+
+# Reference statements over the clean rows (``clean``) and staged rows (``staged``) for DuckDB.
+_STEP_CASE = "CASE event_type WHEN 'signup' THEN 1 WHEN 'login' THEN 2 WHEN 'create_project' THEN 3 END"
+
+STEP_USERS_SQL = f"""
+SELECT {_STEP_CASE}::BIGINT AS step, event_type, count(DISTINCT user_id) AS users
+FROM clean
+WHERE event_type IN ('signup', 'login', 'create_project') AND user_id IS NOT NULL
+GROUP BY event_type
+"""
+
+FUNNEL_SQL = f"""
+SELECT step, event_type, users,
+       users::DOUBLE / first(users) OVER (ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+         AS conversion_rate
+FROM ({STEP_USERS_SQL})
+"""
+
+FUNNEL_FROM_BASELINE_SQL = f"""
+SELECT step, event_type, users,
+       users::DOUBLE / max(CASE WHEN event_type = 'signup' THEN users END) OVER () AS conversion_rate
+FROM ({STEP_USERS_SQL})
+"""
+
+FIRST_STEP_EVENTS_SQL = """
+SELECT user_id, event_type, "timestamp", channel FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, event_type
+                               ORDER BY "timestamp" NULLS LAST, channel NULLS LAST) AS rn
+  FROM clean
+  WHERE event_type IN ('signup', 'login', 'create_project') AND user_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+FUNNEL_BY_CHANNEL_SQL = f"""
+WITH firsts AS ({FIRST_STEP_EVENTS_SQL}),
+counts AS (
+  SELECT channel, {_STEP_CASE}::BIGINT AS step, event_type, count(*) AS users
+  FROM firsts WHERE channel IS NOT NULL GROUP BY channel, event_type
+)
+SELECT channel, step, event_type, users,
+       max(CASE WHEN event_type = 'signup' THEN users END) OVER (PARTITION BY channel) AS baseline,
+       users::DOUBLE / max(CASE WHEN event_type = 'signup' THEN users END) OVER (PARTITION BY channel)
+         AS conversion_rate
+FROM counts
+"""
+
+DAILY_FUNNEL_SQL = """
+SELECT event_date, event_type, count(DISTINCT user_id) AS users FROM staged GROUP BY event_date, event_type
+"""
+
+FUNNEL_TOTALS_SQL = f"""
+SELECT event_type, sum(users)::BIGINT AS users, {_STEP_CASE}::BIGINT AS step
+FROM ({DAILY_FUNNEL_SQL}) WHERE event_type IN ('signup', 'create_project') GROUP BY event_type
+"""
+
+ACTIVATION_RATE_SQL = f"""
+WITH totals AS ({FUNNEL_TOTALS_SQL}),
+steps AS ({FUNNEL_FROM_BASELINE_SQL}),
+rates AS (
+  SELECT coalesce((SELECT users FROM totals WHERE event_type = 'create_project')::DOUBLE
+                  / nullif((SELECT users FROM totals WHERE event_type = 'signup'), 0), 0.0) AS from_totals,
+         coalesce((SELECT conversion_rate FROM steps WHERE event_type = 'create_project'), 0.0) AS from_users
+)
+SELECT from_totals, from_users,
+       printf('%.2f%%', round_even(from_totals * 10000, 0) / 100) AS from_totals_text,
+       printf('%.2f%%', round_even(from_users * 10000, 0) / 100) AS from_users_text
+FROM rates
+"""
+
+CHANNEL_FILTERED_FUNNELS_SQL = f"""
+WITH counts AS (
+  SELECT channel, {_STEP_CASE}::BIGINT AS step, event_type, count(DISTINCT user_id) AS users
+  FROM clean
+  WHERE event_type IN ('signup', 'login', 'create_project') AND user_id IS NOT NULL AND channel IS NOT NULL
+  GROUP BY channel, event_type
+)
+SELECT channel, step, event_type, users,
+       users::DOUBLE / max(CASE WHEN event_type = 'signup' THEN users END) OVER (PARTITION BY channel)
+         AS conversion_rate
+FROM counts
+"""

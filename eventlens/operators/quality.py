@@ -81,3 +81,39 @@ def quality_report(staging: DataFrame, cohort: DataFrame) -> DataFrame:
         F.col("failures").cast("long").alias("failures"),
         (F.col("failures") == 0).alias("passed"),
     )
+
+
+# Reference statements over the staged rows (``staged``) and clean rows (``clean``) for DuckDB.
+NOT_NULL_CHECK_SQL = """
+SELECT 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS failures FROM staged
+UNION ALL SELECT 'event_type', count(*) FILTER (WHERE event_type IS NULL) FROM staged
+UNION ALL SELECT 'event_date', count(*) FILTER (WHERE event_date IS NULL) FROM staged
+"""
+
+ACCEPTED_TYPES_CHECK_SQL = """
+SELECT event_type, count(*) AS failures FROM clean
+WHERE event_type IS NOT NULL AND event_type NOT IN ('signup', 'create_project', 'other')
+GROUP BY event_type
+"""
+
+
+def quality_report_sql(cohort_sql: str) -> str:
+    """Reference statement of the eight checks, given a statement of the cohort mart rows."""
+    return f"""
+WITH cohort AS ({cohort_sql}),
+checks AS (
+  SELECT 'stg_events' AS table_name, 'user_id' AS column_name, 'not_null' AS check_name,
+         count(*) FILTER (WHERE user_id IS NULL) AS failures FROM staged
+  UNION ALL SELECT 'stg_events', 'event_type', 'not_null', count(*) FILTER (WHERE event_type IS NULL) FROM staged
+  UNION ALL SELECT 'stg_events', 'event_type', 'accepted_values',
+         count(DISTINCT event_type) FILTER (WHERE event_type NOT IN ('signup', 'create_project', 'other')) FROM staged
+  UNION ALL SELECT 'stg_events', 'event_date', 'not_null', count(*) FILTER (WHERE event_date IS NULL) FROM staged
+  UNION ALL SELECT 'fct_cohort', 'cohort_date', 'not_null', count(*) FILTER (WHERE cohort_date IS NULL) FROM cohort
+  UNION ALL SELECT 'fct_cohort', 'days_since_signup', 'not_null',
+         count(*) FILTER (WHERE days_since_signup IS NULL) FROM cohort
+  UNION ALL SELECT 'fct_cohort', 'retention_rate', 'not_null', count(*) FILTER (WHERE retention_rate IS NULL) FROM cohort
+  UNION ALL SELECT 'fct_cohort', 'retention_rate', 'accepted_range',
+         count(*) FILTER (WHERE retention_rate < 0 OR retention_rate > 1) FROM cohort
+)
+SELECT table_name, column_name, check_name, failures::BIGINT AS failures, failures = 0 AS passed FROM checks
+"""

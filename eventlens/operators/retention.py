@@ -121,3 +121,71 @@ def weekly_retention_matrix(cohorts: DataFrame, ages: Sequence[int] = WEEK_AGES)
         for a in ages
     ]
     return matrix.select("cohort_week", *cells)
+
+
+# Reference statements over the clean rows (``clean``) and staged rows (``staged``) for DuckDB.
+USER_COHORTS_SQL = """
+SELECT user_id, min(event_date) AS cohort_date FROM staged
+WHERE user_id IS NOT NULL AND event_date IS NOT NULL GROUP BY user_id
+"""
+
+EVENTS_WITH_COHORT_SQL = f"""
+SELECT s.user_id, c.cohort_date, date_diff('day', c.cohort_date, s.event_date)::BIGINT AS days_since_signup
+FROM staged s JOIN ({USER_COHORTS_SQL}) c USING (user_id)
+WHERE s.event_date IS NOT NULL
+"""
+
+DAILY_COHORT_COUNTS_SQL = f"""
+SELECT cohort_date, days_since_signup, count(DISTINCT user_id) AS users
+FROM ({EVENTS_WITH_COHORT_SQL}) GROUP BY cohort_date, days_since_signup
+"""
+
+DAILY_RETENTION_SQL = f"""
+SELECT cohort_date, days_since_signup, users,
+       max(CASE WHEN days_since_signup = 0 THEN users END) OVER (PARTITION BY cohort_date) AS cohort_size,
+       users::DOUBLE / max(CASE WHEN days_since_signup = 0 THEN users END) OVER (PARTITION BY cohort_date)
+         AS retention_rate
+FROM ({DAILY_COHORT_COUNTS_SQL})
+"""
+
+EVENTS_WITH_FIRST_SEEN_SQL = """
+SELECT user_id, event_type, "timestamp", min("timestamp") OVER (PARTITION BY user_id) AS first_seen
+FROM clean WHERE user_id IS NOT NULL
+"""
+
+MONTHLY_COHORT_COUNTS_SQL = """
+WITH dated AS (
+  SELECT user_id, "timestamp", min("timestamp") OVER (PARTITION BY user_id) AS first_ts
+  FROM clean WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL
+)
+SELECT strftime(first_ts, '%Y-%m') AS cohort_month,
+       ((year("timestamp") - year(first_ts)) * 12 + month("timestamp") - month(first_ts))::BIGINT AS cohort_index,
+       count(DISTINCT user_id) AS users
+FROM dated GROUP BY 1, 2
+"""
+
+
+def monthly_matrix_sql(counts_sql: str, ages=MONTH_AGES) -> str:
+    """Reference statement of the monthly matrix over a statement of monthly counts."""
+    cells = ",\n       ".join(
+        f"max(CASE WHEN cohort_index = {a} THEN users END)::DOUBLE / max(CASE WHEN cohort_index = 0 THEN users END)"
+        f' AS "{a}"'
+        for a in ages
+    )
+    return f"SELECT cohort_month,\n       {cells}\nFROM ({counts_sql}) GROUP BY cohort_month"
+
+
+def weekly_matrix_sql(cohort_sql: str, ages=WEEK_AGES) -> str:
+    """Reference statement of the weekly matrix over a statement of daily retention rows."""
+    cells = ",\n       ".join(
+        f"coalesce(round_even(avg(CASE WHEN days_since_signup = {a} THEN retention_rate END) * 100 * 10, 0) / 10, 0.0)"
+        f' AS "{a}"'
+        for a in ages
+    )
+    week = "CAST(date_trunc('week', cohort_date) AS DATE)"
+    label = f"CAST({week} AS VARCHAR) || '/' || CAST({week} + 6 AS VARCHAR)"
+    return f"SELECT {label} AS cohort_week,\n       {cells}\nFROM ({cohort_sql}) GROUP BY 1"
+
+
+MONTHLY_RETENTION_MATRIX_SQL = monthly_matrix_sql(MONTHLY_COHORT_COUNTS_SQL)
+WEEKLY_RETENTION_MATRIX_SQL = weekly_matrix_sql(DAILY_RETENTION_SQL)

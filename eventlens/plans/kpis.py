@@ -221,3 +221,71 @@ def explore_metrics(clean: DataFrame, channel: str, start, end) -> DataFrame:
         "active_days",
         "cohort_months",
     )
+
+
+# Reference statements for DuckDB over the views ``clean`` and ``staged`` and the
+# table ``range_requests``.  They filter rows per request directly (a brute-force
+# form of the plans above), which is what the expansion by days must equal.
+_FROM_TOTALS_SQL = """(
+  SELECT coalesce(sum(CASE WHEN event_type = 'create_project' THEN users END)::DOUBLE
+                  / nullif(sum(CASE WHEN event_type = 'signup' THEN users END), 0), 0.0)
+  FROM (SELECT event_date, event_type, count(DISTINCT user_id) AS users FROM staged
+        WHERE event_type IN ('signup', 'create_project') GROUP BY 1, 2))"""
+
+DASHBOARD_REQUESTS_BATCH_SQL = f"""
+WITH req AS (SELECT request_id, start_date, end_date FROM range_requests WHERE surface = 'dashboard'),
+per_user AS (
+  SELECT r.request_id, s.user_id, count(*) AS n
+  FROM req r JOIN staged s ON s.event_date BETWEEN r.start_date AND r.end_date
+  WHERE s.user_id IS NOT NULL
+  GROUP BY 1, 2),
+per_req AS (SELECT request_id, count(*) AS users, avg(n) AS mean FROM per_user GROUP BY 1)
+SELECT r.request_id, coalesce(p.users, 0)::BIGINT AS total_users,
+       round_even(p.mean * 100, 0) / 100 AS avg_events_per_user,
+       {_FROM_TOTALS_SQL} AS activation_rate
+FROM req r LEFT JOIN per_req p USING (request_id)
+"""
+
+
+def explorer_requests_sql(requests_sql: str, key: str) -> str:
+    """Reference statement of explorer KPIs for requests (key, choice, start_date, end_date)."""
+    return f"""
+WITH req AS ({requests_sql}),
+per_user AS (
+  SELECT r.{key} AS k, c.user_id, count(c.event_type) AS typed,
+         bool_or(c.event_type = 'signup') AS s, bool_or(c.event_type = 'create_project') AS cp
+  FROM req r JOIN clean c
+    ON (r.choice = 'All' OR c.channel = r.choice)
+   AND (r.start_date IS NULL OR r.end_date IS NULL
+        OR c."timestamp" BETWEEN CAST(r.start_date AS TIMESTAMP) AND CAST(r.end_date AS TIMESTAMP))
+  WHERE c.user_id IS NOT NULL
+  GROUP BY 1, 2),
+per_req AS (
+  SELECT k, count(*) AS users, avg(typed) AS mean,
+         count(*) FILTER (WHERE s) AS su, count(*) FILTER (WHERE cp) AS cu
+  FROM per_user GROUP BY k)
+SELECT r.{key}, coalesce(p.users, 0)::BIGINT AS users,
+       round_even(p.mean * 100, 0) / 100 AS avg_events_per_user,
+       coalesce(p.cu::DOUBLE / nullif(p.su, 0), 0.0) AS activation_rate
+FROM req r LEFT JOIN per_req p ON p.k = r.{key}
+"""
+
+
+EXPLORER_REQUESTS_BATCH_SQL = explorer_requests_sql(
+    "SELECT request_id, channel AS choice, start_date, end_date FROM range_requests WHERE surface = 'explorer'",
+    "request_id",
+)
+
+CHANNEL_KPIS_SQL = explorer_requests_sql(
+    "SELECT DISTINCT channel, channel AS choice, NULL::DATE AS start_date, NULL::DATE AS end_date "
+    "FROM clean WHERE channel IS NOT NULL "
+    "UNION ALL SELECT 'All', 'All', NULL::DATE, NULL::DATE",
+    "channel",
+)
+
+MONTHLY_KPIS_SQL = explorer_requests_sql(
+    "SELECT strftime(d, '%Y-%m') AS month, 'All' AS choice, CAST(d AS DATE) AS start_date, "
+    "CAST(last_day(d) AS DATE) AS end_date "
+    "FROM (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2024-06-01', INTERVAL 1 MONTH)) AS d)",
+    "month",
+)

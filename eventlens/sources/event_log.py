@@ -57,3 +57,23 @@ def write_clean_events(raw: DataFrame, clean_path: str, quarantine_path: str) ->
     """Write the clean event table and the quarantine of unreadable rows (both replaced)."""
     clean_events(raw).write.mode("overwrite").parquet(clean_path)
     unreadable_events(raw).write.mode("overwrite").parquet(quarantine_path)
+
+
+# Reference statement of the clean event rows, for DuckDB over the raw table
+# ``event_log``.  DuckDB lower-cases U+0130 to a bare 'i', so it is first
+# rewritten to its full Unicode lower-case form, 'i' and a combining dot above.
+CLEAN_EVENTS_SQL = r"""
+SELECT user_id,
+       lower(replace(event_type, 'İ', 'i' || chr(775))) AS event_type,
+       ts AS "timestamp",
+       CAST(ts AS DATE) AS event_date,
+       channel,
+       loaded_at
+FROM (
+  SELECT *,
+         CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?')
+              THEN TRY_CAST("timestamp" AS TIMESTAMP) END AS ts
+  FROM event_log
+)
+WHERE "timestamp" IS NULL OR ts IS NOT NULL
+"""
