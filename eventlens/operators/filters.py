@@ -25,10 +25,15 @@ def _as_date(value: DateLike) -> dt.date | None:
     return dt.date.fromisoformat(value)
 
 
-def stage_events(clean: DataFrame, keep: Sequence[str] = STAGED_KEEP) -> DataFrame:
-    """Staging shape: user_id, coarse event_type (kept types or 'other'), event_date."""
+def stage_events(
+    clean: DataFrame, keep: Sequence[str] = STAGED_KEEP, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Staging shape: user_id, coarse event_type (kept types or 'other'), event_date.
+
+    ``carry`` names extra columns to keep after those three (such as loaded_at).
+    """
     return clean.select(
-        "user_id", stage_type(F.col("event_type"), keep).alias("event_type"), "event_date"
+        "user_id", stage_type(F.col("event_type"), keep).alias("event_type"), "event_date", *carry
     )
 
 

@@ -105,3 +105,24 @@ def table_measures(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference statements for DuckDB over the view ``staged``.
+FULL_REFRESH_STAGE_SQL = """
+SELECT event_date, event_type, count(*) AS staged_rows FROM staged GROUP BY 1, 2
+"""
+
+
+def build_marts_sql(cohort_sql: str) -> str:
+    """Reference statement of the table measures, given a statement of the cohort mart rows."""
+    return f"""
+SELECT 'stg_events' AS table_name, count(*) AS row_count, count(user_id) AS measure FROM staged
+UNION ALL
+SELECT 'fct_dau', count(*), coalesce(sum(active_users), 0)::BIGINT
+FROM (SELECT event_date, count(DISTINCT user_id) AS active_users FROM staged GROUP BY 1)
+UNION ALL
+SELECT 'fct_funnel', count(*), coalesce(sum(users), 0)::BIGINT
+FROM (SELECT event_date, event_type, count(DISTINCT user_id) AS users FROM staged GROUP BY 1, 2)
+UNION ALL
+SELECT 'fct_cohort', count(*), coalesce(sum(users), 0)::BIGINT FROM ({cohort_sql})
+"""

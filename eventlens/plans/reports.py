@@ -176,3 +176,26 @@ def csv_batch_reports(spark: SparkSession, lines: DataFrame, root: str) -> DataF
         "user_id", "event_type", "timestamp", F.to_date("timestamp").alias("event_date"), "channel"
     )
     return batch_reports(spark, clean, f"{root}/reports")
+
+
+def batch_reports_sql(reports: dict[str, str]) -> str:
+    """Reference statement of report sizes and totals, given statements of the six reports."""
+    cells = " + ".join(f'("{a}" IS NOT NULL)::INT' for a in range(6))
+    return f"""
+SELECT 'users_derived' AS report, count(*) AS row_count, coalesce(sum(total_events), 0)::BIGINT AS total
+FROM ({reports['users_derived']})
+UNION ALL SELECT 'dau', count(*), coalesce(sum(events), 0)::BIGINT FROM ({reports['dau']})
+UNION ALL SELECT 'events_summary', count(*), coalesce(sum(total_events), 0)::BIGINT FROM ({reports['events_summary']})
+UNION ALL SELECT 'funnel', count(*), coalesce(sum(users), 0)::BIGINT FROM ({reports['funnel']})
+UNION ALL SELECT 'cohort_retention', count(*), coalesce(sum({cells}), 0)::BIGINT FROM ({reports['cohort_retention']})
+UNION ALL SELECT 'funnel_by_channel', count(*), coalesce(sum(users), 0)::BIGINT FROM ({reports['funnel_by_channel']})
+"""
+
+
+def report_export_sql(reports: dict[str, str]) -> str:
+    """Reference statement of the written files: fixed headers, one data line per report row."""
+    parts = []
+    for file_name, (header, _, _) in REPORT_FILES.items():
+        body = reports[file_name.removesuffix(".csv")]
+        parts.append(f"SELECT '{file_name}' AS file, '{','.join(header)}' AS header, count(*) AS data_lines FROM ({body})")
+    return "\nUNION ALL ".join(parts)

@@ -403,3 +403,86 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_root(spark, "csv_batch_reports")
     return reports.csv_batch_reports(spark, read_csv_drops(spark, table_path(data_dir, "csv_drops")), root)
+
+
+# --- incremental jobs ----------------------------------------------------------------
+
+
+def incremental_stage_replay(spark: SparkSession, data_dir: str, batches_per_run: int = 64) -> DataFrame:
+    """Stage every load batch in order with the incremental policy; count staged rows per date and type."""
+    from eventlens.plans import incremental
+
+    path = f"{work_root(spark, 'stg_incremental')}/stg_events"
+    incremental.incremental_stage(spark, _clean(spark, data_dir), path, batches_per_run)
+    return marts.staged_row_counts(incremental.read_staging(spark, path))
+
+
+class _Stop(RuntimeError):
+    """Raised to stop a job part-way."""
+
+
+def incremental_stage_restart(spark: SparkSession, data_dir: str, batches_per_run: int = 64) -> DataFrame:
+    """Incremental staging stopped twice and restarted; must equal an uninterrupted run.
+
+    The job is stopped once between runs, and once after a run has written its
+    rows but before it committed them (as when a job dies during its commit).
+    Each restart resumes from the last committed run.
+    """
+    from eventlens.plans import incremental
+
+    path = f"{work_root(spark, 'stg_restart')}/stg_events"
+    clean = _clean(spark, data_dir)
+    incremental.incremental_stage(spark, clean, path, batches_per_run, max_runs=2)
+
+    def crash_after_write(step: str, run_id: int) -> None:
+        if step == "written" and run_id == 3:
+            raise _Stop("stopped before commit")
+
+    try:
+        incremental.incremental_stage(spark, clean, path, batches_per_run, on_step=crash_after_write)
+    except _Stop:
+        pass
+    incremental.incremental_stage(spark, clean, path, batches_per_run)
+    return marts.staged_row_counts(incremental.read_staging(spark, path))
+
+
+def stage_gap_report(spark: SparkSession, data_dir: str, batches_per_run: int = 64) -> DataFrame:
+    """Per date: rows of a full refresh, rows kept by incremental staging, and the difference."""
+    from eventlens.plans import incremental
+
+    root = work_root(spark, "stage_gap")
+    clean = _clean(spark, data_dir)
+    full = marts.full_refresh(spark, clean, f"{root}/stg_full")
+    incremental.incremental_stage(spark, clean, f"{root}/stg_incremental", batches_per_run)
+    inc = incremental.read_staging(spark, f"{root}/stg_incremental")
+    full_rows = full.where(F.col("event_date").isNotNull()).groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("full_rows")
+    )
+    inc_rows = inc.where(F.col("event_date").isNotNull()).groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("incremental_rows")
+    )
+    return full_rows.join(inc_rows, "event_date", "left").select(
+        "event_date",
+        "full_rows",
+        F.coalesce(F.col("incremental_rows"), F.lit(0)).cast("long").alias("incremental_rows"),
+        (F.col("full_rows") - F.coalesce(F.col("incremental_rows"), F.lit(0))).cast("long").alias("missing_rows"),
+    )
+
+
+def user_summary_upsert(spark: SparkSession, data_dir: str, batches_per_run: int = 64) -> DataFrame:
+    """Merge load batches into the per-user summary, re-merging one run to show it changes nothing."""
+    from eventlens.plans import upserts
+
+    path = f"{work_root(spark, 'users_derived')}/users_derived"
+    clean = _clean(spark, data_dir)
+    upserts.upsert_user_summary(spark, clean, path, batches_per_run)
+    return upserts.read_user_summary(spark, path)
+
+
+def dau_mart_upsert(spark: SparkSession, data_dir: str, batches_per_run: int = 64) -> DataFrame:
+    """Keep the DAU table current by replacing only the dates each run touches."""
+    from eventlens.plans import upserts
+
+    path = f"{work_root(spark, 'fct_dau_upsert')}/fct_dau"
+    upserts.upsert_daily_active_users(spark, _clean(spark, data_dir), path, batches_per_run)
+    return upserts.read_daily_active_users(spark, path)

@@ -6,12 +6,21 @@ import pytest
 
 from eventlens import runs
 from eventlens.operators import activity, audits, filters, funnels, quality, retention
-from eventlens.plans import kpis
+from eventlens.plans import incremental, kpis, marts, reports
 from eventlens.sources.event_log import CLEAN_EVENTS_SQL
 from tests.conftest import assert_same_rows, data_dirs, duckdb_rows
 
 over = filters.over_events
 
+REPORT_SQL = {
+    "users_derived": activity.USER_SUMMARY_SQL,
+    "dau": activity.DAILY_ACTIVITY_SQL,
+    "events_summary": activity.EVENT_TYPE_SUMMARY_SQL,
+    "funnel": funnels.FUNNEL_SQL,
+    "cohort_retention": retention.MONTHLY_RETENTION_MATRIX_SQL,
+    "funnel_by_channel": funnels.FUNNEL_BY_CHANNEL_SQL,
+}
+
 CASES = {
     "clean_events": (runs.clean_events_job, over("SELECT * FROM clean")),
     "stage_events": (runs.stage_events, over("SELECT * FROM staged")),
@@ -54,6 +63,15 @@ CASES = {
     "explorer_requests_batch": (runs.explorer_requests_batch, over(kpis.EXPLORER_REQUESTS_BATCH_SQL)),
     "channel_kpis": (runs.channel_kpis, over(kpis.CHANNEL_KPIS_SQL)),
     "monthly_kpis": (runs.monthly_kpis, over(kpis.MONTHLY_KPIS_SQL)),
+    "full_refresh_stage": (runs.full_refresh_stage, over(marts.FULL_REFRESH_STAGE_SQL)),
+    "build_marts": (runs.build_marts, over(marts.build_marts_sql(retention.DAILY_RETENTION_SQL))),
+    "incremental_stage_replay": (runs.incremental_stage_replay, over(incremental.INCREMENTAL_STAGE_REPLAY_SQL)),
+    "incremental_stage_restart": (runs.incremental_stage_restart, over(incremental.INCREMENTAL_STAGE_REPLAY_SQL)),
+    "stage_gap_report": (runs.stage_gap_report, over(incremental.STAGE_GAP_REPORT_SQL)),
+    "user_summary_upsert": (runs.user_summary_upsert, over(activity.USER_SUMMARY_SQL)),
+    "dau_mart_upsert": (runs.dau_mart_upsert, over(activity.DAILY_ACTIVE_USERS_SQL)),
+    "batch_reports": (runs.batch_reports, over(reports.batch_reports_sql(REPORT_SQL))),
+    "report_export": (runs.report_export, over(reports.report_export_sql(REPORT_SQL))),
 }
 
 
