@@ -189,3 +189,14 @@ FROM clean
 CHANNEL_VALUES_SQL = """
 SELECT channel, count(*) AS events FROM clean WHERE channel IS NOT NULL GROUP BY channel
 """
+
+DAU_BETWEEN_SQL = f"""
+SELECT * FROM ({DAILY_ACTIVE_USERS_SQL}) WHERE event_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+"""
+
+EXPLORER_DAILY_ACTIVE_USERS_SQL = """
+SELECT event_date, count(DISTINCT user_id) AS active_users FROM clean
+WHERE channel = 'paid_ads'
+  AND "timestamp" BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '2024-03-31 00:00:00'
+GROUP BY event_date
+"""

@@ -19,7 +19,8 @@ from eventlens.schema import ALL_CHANNELS, FUNNEL_STEPS, STAGED_KEEP
 DateLike = dt.date | str | None
 
 
-def _as_date(value: DateLike) -> dt.date | None:
+def as_date(value: DateLike) -> dt.date | None:
+    """A date given as a date or ISO text (None stays None)."""
     if value is None or isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(value)
@@ -50,18 +51,18 @@ def funnel_step_events(clean: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) ->
 def events_between(staged: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Staged rows with start <= event_date <= end (whole end day included)."""
     return staged.where(
-        F.col("event_date").between(F.lit(_as_date(start)), F.lit(_as_date(end)))
+        F.col("event_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
     ).select("user_id", "event_type", "event_date")
 
 
 def dau_between(dau: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Rows of the daily-active-users table inside an inclusive date range."""
-    return dau.where(F.col("event_date").between(F.lit(_as_date(start)), F.lit(_as_date(end))))
+    return dau.where(F.col("event_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
 
 
 def cohorts_between(cohorts: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Cohort rows whose cohort *started* in the range, at all their ages."""
-    return cohorts.where(F.col("cohort_date").between(F.lit(_as_date(start)), F.lit(_as_date(end))))
+    return cohorts.where(F.col("cohort_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
 
 
 def filter_time_range(events: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
@@ -69,7 +70,7 @@ def filter_time_range(events: DataFrame, start: DateLike, end: DateLike) -> Data
 
     Skipped when either end is missing; NULL timestamps never pass an applied filter.
     """
-    start_d, end_d = _as_date(start), _as_date(end)
+    start_d, end_d = as_date(start), as_date(end)
     if start_d is None or end_d is None:
         return events
     lo = F.lit(f"{start_d.isoformat()} 00:00:00").cast("timestamp_ntz")
@@ -122,3 +123,4 @@ def over_events(body: str) -> str:
     from eventlens.sources.event_log import CLEAN_EVENTS_SQL
 
     return f"WITH clean AS ({CLEAN_EVENTS_SQL}),\nstaged AS ({STAGE_EVENTS_SQL})\nSELECT * FROM ({body}) AS result"
+

@@ -253,3 +253,14 @@ SELECT channel, step, event_type, users,
          AS conversion_rate
 FROM counts
 """
+
+EXPLORER_FUNNEL_SQL = STEP_USERS_SQL.replace(
+    "WHERE event_type IN",
+    "WHERE channel = 'paid_ads' AND \"timestamp\" BETWEEN TIMESTAMP '2024-03-01 00:00:00' "
+    "AND TIMESTAMP '2024-03-31 00:00:00' AND event_type IN",
+)
+EXPLORER_FUNNEL_SQL = f"""
+SELECT step, event_type, users,
+       users::DOUBLE / max(CASE WHEN event_type = 'signup' THEN users END) OVER () AS conversion_rate
+FROM ({EXPLORER_FUNNEL_SQL})
+"""

@@ -189,3 +189,23 @@ def weekly_matrix_sql(cohort_sql: str, ages=WEEK_AGES) -> str:
 
 MONTHLY_RETENTION_MATRIX_SQL = monthly_matrix_sql(MONTHLY_COHORT_COUNTS_SQL)
 WEEKLY_RETENTION_MATRIX_SQL = weekly_matrix_sql(DAILY_RETENTION_SQL)
+
+COHORTS_BETWEEN_SQL = f"""
+SELECT * FROM ({DAILY_RETENTION_SQL}) WHERE cohort_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+"""
+
+DASHBOARD_WEEKLY_RETENTION_SQL = weekly_matrix_sql(COHORTS_BETWEEN_SQL)
+
+RETENTION_RANGE_CHECK_SQL = f"""
+SELECT cohort_date, days_since_signup, retention_rate FROM ({DAILY_RETENTION_SQL})
+WHERE retention_rate < 0 OR retention_rate > 1
+"""
+
+# Monthly cohorts recomputed after the explorer's filter (paid_ads, 2024-03-01 .. 2024-06-30).
+EXPLORER_MONTHLY_RETENTION_SQL = monthly_matrix_sql(
+    MONTHLY_COHORT_COUNTS_SQL.replace(
+        "FROM clean WHERE user_id IS NOT NULL",
+        "FROM clean WHERE channel = 'paid_ads' AND \"timestamp\" BETWEEN TIMESTAMP '2024-03-01 00:00:00' "
+        "AND TIMESTAMP '2024-06-30 00:00:00' AND user_id IS NOT NULL",
+    )
+)

@@ -6,9 +6,11 @@ skipped for good until a full refresh; while nothing dated is staged yet, a
 batch is appended whole.  Repeats are appended as they come.
 
 Several load batches can be staged in one run with exactly the per-batch
-result: each batch's own high-water mark is the running maximum of the dates of
-the batches before it, computed over the run's few batch rows with a window and
-broadcast back (its size is bounded by ``batches_per_run``).
+result: each batch's own high-water mark is the running maximum of the latest
+dates of the batches before it.  One aggregation finds every pending batch's
+latest date (one row per load batch), the marks are derived from that short
+list, and each run broadcasts its batches' marks (bounded by
+``batches_per_run``) to a single pass over its rows.
 
 The table is partitioned by (event_date, run_id).  A run writes its own
 partitions in dynamic-overwrite mode and then commits a progress row, so an
@@ -20,44 +22,46 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.filters import stage_events
-from eventlens.plans.progress import (
-    Progress,
-    commit_progress,
-    last_progress,
-    pending_batches,
-    plan_runs,
-    rows_of_run,
-)
+from eventlens.plans.progress import Progress, commit_progress, last_progress, plan_runs, rows_of_run
 from eventlens.schema import STAGED_EVENT_SCHEMA
 
 StepHook = Callable[[str, int], None]
 
 
-def _date_literal(value):
-    return F.lit(value).cast("date") if value is not None else F.lit(None).cast("date")
+def batch_marks(clean: DataFrame, after, mark_in) -> list[tuple]:
+    """Per pending load batch, ascending: (loaded_at, high-water mark before it, its own max date).
 
-
-def stage_run(clean_rows: DataFrame, mark_in) -> tuple[DataFrame, DataFrame]:
-    """Rows of one run that the policy appends, and the per-batch maxima of the run.
-
-    ``clean_rows`` holds the clean rows of the run's batches (with loaded_at).
+    One aggregation gives every pending batch's latest date (one row per load
+    batch); the marks are their running maximum, seeded with the table's
+    current mark, so no run needs a second pass over its rows.
+    """
+    pending = clean
+    if after is not None:
+        pending = clean.where(F.col("loaded_at") > F.lit(after.isoformat(sep=" ")).cast("timestamp_ntz"))
+    rows = pending.groupBy("loaded_at").agg(F.max("event_date").alias("batch_max")).orderBy("loaded_at").collect()
+    marks, mark = [], mark_in
+    for loaded_at, batch_max in rows:
+        marks.append((loaded_at, mark, batch_max))
+        if batch_max is not None and (mark is None or batch_max > mark):
+            mark = batch_max
+    return marks
+
+
+def stage_run(clean_rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Rows of one run that the policy appends.
+
+    ``marks`` holds (loaded_at, mark) for the run's batches; it is broadcast,
+    its size bounded by the run length.
     """
     staged = stage_events(clean_rows, carry=("loaded_at",))
-    batch_max = staged.groupBy("loaded_at").agg(F.max("event_date").alias("batch_max"))
-    before = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = batch_max.select(
-        "loaded_at",
-        F.greatest(_date_literal(mark_in), F.max("batch_max").over(before)).alias("mark"),
-        "batch_max",
-    )
-    kept = staged.join(F.broadcast(marks.select("loaded_at", "mark")), "loaded_at", "inner").where(
+    kept = staged.join(F.broadcast(marks), "loaded_at", "inner").where(
         F.col("mark").isNull() | (F.col("event_date") > F.col("mark"))
     )
-    return kept.select("user_id", "event_type", "event_date"), batch_max
+    return kept.select("user_id", "event_type", "event_date")
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
@@ -89,12 +93,16 @@ def incremental_stage(
     after its commit ("committed"), which lets a caller stop a job part-way.
     """
     done = last_progress(spark, path)
-    runs = plan_runs(pending_batches(clean, done.last_loaded_at), batches_per_run)
+    pending = batch_marks(clean, done.last_loaded_at, done.mark)
+    runs = plan_runs(pending, batches_per_run)
     if max_runs is not None:
         runs = runs[:max_runs]
     for run in runs:
         run_id = done.run_id + 1
-        kept, batch_max = stage_run(rows_of_run(clean, done.last_loaded_at, run), done.mark)
+        marks = spark.createDataFrame(
+            [(loaded_at, mark) for loaded_at, mark, _ in run], "loaded_at timestamp_ntz, mark date"
+        )
+        kept = stage_run(rows_of_run(clean, done.last_loaded_at, [b[0] for b in run]), marks)
         (
             kept.withColumn("run_id", F.lit(run_id).cast("long"))
             .repartition("event_date")
@@ -105,9 +113,8 @@ def incremental_stage(
         )
         if on_step:
             on_step("written", run_id)
-        run_max = batch_max.agg(F.max("batch_max")).first()[0]
-        marks = [m for m in (done.mark, run_max) if m is not None]
-        done = Progress(run_id, run[-1], max(marks) if marks else None)
+        dates = [m for m in (done.mark, *(b[2] for b in run)) if m is not None]
+        done = Progress(run_id, run[-1][0], max(dates) if dates else None)
         commit_progress(spark, path, done)
         if on_step:
             on_step("committed", run_id)

@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions import round_half_even, safe_ratio
+from eventlens.functions import percent_text, round_half_even, safe_ratio
+from eventlens.operators import filters, retention
+from eventlens.operators.filters import as_date
 from eventlens.schema import ALL_CHANNELS
 
 _NO_DATE = "0001-01-01"
@@ -144,17 +146,22 @@ def dashboard_metrics(clean: DataFrame, start, end) -> DataFrame:
     activation_rate is the range-independent user-day ratio; dau_days,
     cohort_rows and week_rows are the sizes of the DAU slice, the cohort slice
     (cohorts assigned on full history) and its weekly matrix.
-    """
-    from eventlens.operators import activity, filters, funnels, retention
 
+    The range figures and the activation ratio come from one aggregation over
+    the distinct (date, staged type, user) triples; the cohort figures from a
+    second plan over the per-user cohort sets.
+    """
     staged = filters.stage_events(clean)
-    in_range = filters.events_between(staged, start, end).where(F.col("user_id").isNotNull())
-    users = in_range.agg(
-        F.countDistinct("user_id").alias("total_users"),
-        F.count(F.lit(1)).alias("rows"),
+    in_range = F.col("event_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
+    known = F.col("user_id").isNotNull()
+    triples = staged.groupBy("event_date", "event_type", "user_id").agg(F.count(F.lit(1)).alias("rows"))
+    figures = triples.agg(
+        F.countDistinct(F.when(in_range & known, F.col("user_id"))).alias("total_users"),
+        F.sum(F.when(in_range & known, F.col("rows"))).alias("rows"),
+        F.countDistinct(F.when(in_range, F.col("event_date"))).alias("dau_days"),
+        F.count_if(known & (F.col("event_type") == "create_project")).alias("create_days"),
+        F.count_if(known & (F.col("event_type") == "signup")).alias("signup_days"),
     ).first()
-    activation = funnels.activation_rate(clean).select("from_totals").first()[0]
-    dau_days = filters.dau_between(activity.daily_active_users(staged), start, end).count()
     cohorts = filters.cohorts_between(
         retention.daily_retention(retention.daily_cohort_counts(staged)), start, end
     )
@@ -162,14 +169,13 @@ def dashboard_metrics(clean: DataFrame, start, end) -> DataFrame:
         F.count(F.lit(1)).alias("cohort_rows"),
         F.countDistinct(F.trunc("cohort_date", "week")).alias("week_rows"),
     ).first()
-    mean = users["rows"] / users["total_users"] if users["total_users"] else None
-    spark = clean.sparkSession
-    row = spark.createDataFrame(
-        [(users["total_users"], mean, activation, dau_days, cohort_figures["cohort_rows"], cohort_figures["week_rows"])],
+    users = figures["total_users"]
+    mean = figures["rows"] / users if users else None
+    activation = figures["create_days"] / figures["signup_days"] if figures["signup_days"] else 0.0
+    row = clean.sparkSession.createDataFrame(
+        [(users, mean, activation, figures["dau_days"], cohort_figures["cohort_rows"], cohort_figures["week_rows"])],
         "total_users long, mean double, activation_rate double, dau_days long, cohort_rows long, week_rows long",
     )
-    from eventlens.functions import percent_text
-
     return row.select(
         "total_users",
         round_half_even(F.col("mean"), 2).alias("avg_events_per_user"),
@@ -187,8 +193,6 @@ def explore_metrics(clean: DataFrame, channel: str, start, end) -> DataFrame:
     Cohorts are assigned from the filtered rows only, so users can move into
     later cohorts than on full history.
     """
-    from eventlens.operators import filters
-
     selected = filters.explorer_filter(clean, channel, start, end)
     per_user = (
         selected.where(F.col("user_id").isNotNull())
@@ -289,3 +293,34 @@ MONTHLY_KPIS_SQL = explorer_requests_sql(
     "FROM (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2024-06-01', INTERVAL 1 MONTH)) AS d)",
     "month",
 )
+
+
+def dashboard_metrics_sql(daily_retention_sql: str, activation_sql: str) -> str:
+    """Reference statement of the dashboard figures for 2024-03-01 .. 2024-03-31."""
+    return f"""
+WITH r AS (SELECT * FROM staged WHERE event_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'),
+u AS (SELECT count(DISTINCT user_id) AS tu, count(user_id) AS n, count(DISTINCT event_date) AS d FROM r),
+coh AS (SELECT count(*) AS cr, count(DISTINCT date_trunc('week', cohort_date)) AS wr
+        FROM ({daily_retention_sql}) WHERE cohort_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'),
+act AS (SELECT from_totals, from_totals_text FROM ({activation_sql}))
+SELECT u.tu::BIGINT AS total_users,
+       round_even(u.n::DOUBLE / nullif(u.tu, 0) * 100, 0) / 100 AS avg_events_per_user,
+       act.from_totals AS activation_rate, act.from_totals_text AS activation_text,
+       u.d::BIGINT AS dau_days, coh.cr::BIGINT AS cohort_rows, coh.wr::BIGINT AS week_rows
+FROM u, coh, act
+"""
+
+
+EXPLORE_METRICS_SQL = """
+WITH f AS (SELECT * FROM clean WHERE channel = 'paid_ads'
+           AND "timestamp" BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '2024-03-31 00:00:00'),
+pu AS (SELECT user_id, count(event_type) AS typed, bool_or(event_type = 'signup') AS s,
+              bool_or(event_type = 'create_project') AS c, min("timestamp") AS ft
+       FROM f WHERE user_id IS NOT NULL GROUP BY user_id),
+agg AS (SELECT count(*) AS users, avg(typed) AS mean, count(*) FILTER (WHERE s) AS su,
+               count(*) FILTER (WHERE c) AS cu, count(DISTINCT date_trunc('month', ft)) AS cm FROM pu)
+SELECT agg.users::BIGINT AS users, round_even(agg.mean * 100, 0) / 100 AS avg_events_per_user,
+       coalesce(agg.cu::DOUBLE / nullif(agg.su, 0), 0.0) AS activation_rate,
+       (SELECT count(DISTINCT event_date) FROM f)::BIGINT AS active_days, agg.cm::BIGINT AS cohort_months
+FROM agg
+"""

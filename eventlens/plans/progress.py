@@ -75,8 +75,8 @@ def pending_batches(raw: DataFrame, after: dt.datetime | None) -> list[dt.dateti
     return [row[0] for row in batches.orderBy("loaded_at").collect()]
 
 
-def plan_runs(batches: list[dt.datetime], batches_per_run: int) -> list[list[dt.datetime]]:
-    """Group consecutive load batches into runs of at most ``batches_per_run``."""
+def plan_runs(batches: list, batches_per_run: int) -> list[list]:
+    """Group consecutive load batches (in load order) into runs of at most ``batches_per_run``."""
     return [batches[i : i + batches_per_run] for i in range(0, len(batches), batches_per_run)]
 
 

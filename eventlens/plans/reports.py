@@ -8,6 +8,7 @@ many tasks, one headed part file each, whose name order is the key order.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,10 +164,20 @@ def report_export(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame
 
 
 def batch_reports(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
-    """Write the five report files, then give every report's row_count and total."""
-    frames = report_frames(clean)
-    export_reports(frames, root)
-    return report_totals(frames)
+    """Write the five report files, then give every report's row_count and total.
+
+    Each report is an aggregate, kept (memory, spilling to disk) while it is
+    both written and measured, so no report is computed twice.  The raw events
+    are never kept.
+    """
+    frames = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in report_frames(clean).items()}
+    try:
+        export_reports(frames, root)
+        totals = report_totals(frames).collect()
+    finally:
+        for df in frames.values():
+            df.unpersist()
+    return spark.createDataFrame(totals, "report string, row_count long, total long")
 
 
 def csv_batch_reports(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:

@@ -63,6 +63,18 @@ CASES = {
     "explorer_requests_batch": (runs.explorer_requests_batch, over(kpis.EXPLORER_REQUESTS_BATCH_SQL)),
     "channel_kpis": (runs.channel_kpis, over(kpis.CHANNEL_KPIS_SQL)),
     "monthly_kpis": (runs.monthly_kpis, over(kpis.MONTHLY_KPIS_SQL)),
+    "dau_between": (runs.dau_between, over(activity.DAU_BETWEEN_SQL)),
+    "cohorts_between": (runs.cohorts_between, over(retention.COHORTS_BETWEEN_SQL)),
+    "dashboard_weekly_retention": (runs.dashboard_weekly_retention, over(retention.DASHBOARD_WEEKLY_RETENTION_SQL)),
+    "retention_range_check": (runs.retention_range_check, over(retention.RETENTION_RANGE_CHECK_SQL)),
+    "explorer_monthly_retention": (runs.explorer_monthly_retention, over(retention.EXPLORER_MONTHLY_RETENTION_SQL)),
+    "explorer_daily_active_users": (runs.explorer_daily_active_users, over(activity.EXPLORER_DAILY_ACTIVE_USERS_SQL)),
+    "explorer_funnel": (runs.explorer_funnel, over(funnels.EXPLORER_FUNNEL_SQL)),
+    "explore_metrics": (runs.explore_metrics, over(kpis.EXPLORE_METRICS_SQL)),
+    "dashboard_metrics": (
+        runs.dashboard_metrics,
+        over(kpis.dashboard_metrics_sql(retention.DAILY_RETENTION_SQL, funnels.ACTIVATION_RATE_SQL)),
+    ),
     "full_refresh_stage": (runs.full_refresh_stage, over(marts.FULL_REFRESH_STAGE_SQL)),
     "build_marts": (runs.build_marts, over(marts.build_marts_sql(retention.DAILY_RETENTION_SQL))),
     "incremental_stage_replay": (runs.incremental_stage_replay, over(incremental.INCREMENTAL_STAGE_REPLAY_SQL)),
@@ -77,7 +89,7 @@ CASES = {
 
 # Matrix cells that average rates may differ by one step of the last decimal
 # where the exact mean lies on a rounding point and float sums differ in order.
-ROUNDING_STEP = {"weekly_retention_matrix": 0.1 + 1e-9}
+ROUNDING_STEP = {"weekly_retention_matrix": 0.1 + 1e-9, "dashboard_weekly_retention": 0.1 + 1e-9}
 
 
 @pytest.mark.parametrize("data_dir", data_dirs())
