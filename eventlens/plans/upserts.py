@@ -6,9 +6,9 @@
   from the previous one in overwrite mode and then commits, so a batch merged
   twice (a retried run) rewrites the same version instead of adding twice.
 * The DAU table is partitioned by event_date; each run recomputes only the
-  dates its rows touch, from every staged row loaded so far, and replaces just
-  those partitions (dynamic partition overwrite).  Recomputing from the source
-  makes a retried run harmless.
+  dates its rows touch, from the (day, user) pairs loaded so far, and
+  replaces just those partitions (dynamic partition overwrite).  A retried run
+  appends pairs already present and recounts, so it is harmless.
 
 Runs group consecutive load batches (``batches_per_run``); the final tables
 equal one-shot computations over all rows.
@@ -16,10 +16,11 @@ equal one-shot computations over all rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.activity import daily_active_users, user_summary
+from eventlens.operators.activity import user_summary
 from eventlens.operators.filters import stage_events
 from eventlens.plans.progress import (
     Progress,
@@ -81,21 +82,43 @@ def _day_key(column):
 def upsert_daily_active_users(
     spark: SparkSession, clean: DataFrame, path: str, batches_per_run: int = 64, max_runs: int | None = None
 ) -> Progress:
-    """Recompute the DAU rows of the dates each run touches and replace only those partitions."""
+    """Recompute the DAU rows of the dates each run touches and replace only those partitions.
+
+    Alongside the table, a companion table keeps the (day, user) pairs seen so
+    far, partitioned by day.  A run appends its pairs, then recounts users for
+    its touched days from those days' partitions alone, so its cost follows the
+    days it touches, not the length of the history.  A retried run appends the
+    same pairs again, which a distinct count ignores.  The touched days are
+    bounded by the calendar, so they are fetched as a short list and prune
+    partitions statically.
+    """
+    pairs_path = f"{path}/_pairs"
     done = last_progress(spark, path)
     runs = plan_runs(pending_batches(clean, done.last_loaded_at), batches_per_run)
     for run in runs[:max_runs] if max_runs is not None else runs:
         run_id = done.run_id + 1
-        touched = (
+        new_pairs = (
             stage_events(rows_of_run(clean, done.last_loaded_at, run))
-            .select(_day_key("event_date").alias("day"))
+            .select(_day_key("event_date").alias("day"), "user_id")
             .distinct()
+            .repartition("day")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        touched = [r[0] for r in new_pairs.select("day").distinct().collect()]
+        new_pairs.write.mode("append").partitionBy("day").parquet(pairs_path)
+        new_pairs.unpersist()
+        pairs = spark.read.schema("user_id long, day date").parquet(pairs_path)
+        recount = (
+            pairs.where(F.col("day").isin([F.lit(d.isoformat()).cast("date") for d in touched]))
+            .groupBy("day")
+            .agg(F.countDistinct("user_id").alias("active_users"))
+            .select(
+                F.when(F.col("day") != F.lit(_NO_DATE).cast("date"), F.col("day")).alias("event_date"),
+                "active_users",
+            )
         )
-        loaded_so_far = stage_events(rows_of_run(clean, None, run))
-        affected = loaded_so_far.join(touched, _day_key("event_date") == F.col("day"), "left_semi")
         (
-            daily_active_users(affected)
-            .repartition("event_date")
+            recount.repartition("event_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date")
