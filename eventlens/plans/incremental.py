@@ -105,7 +105,7 @@ def incremental_stage(
         kept = stage_run(rows_of_run(clean, done.last_loaded_at, [b[0] for b in run]), marks)
         (
             kept.withColumn("run_id", F.lit(run_id).cast("long"))
-            .repartition("event_date")
+            .repartitionByRange("event_date", "user_id", "event_type")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date", "run_id")

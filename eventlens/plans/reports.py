@@ -1,9 +1,11 @@
 """File-based jobs: cleaning to a table, CSV ingest, raw appends, ordered output, batch reports.
 
 Reports are written as headed CSV folders with the original column names.
-The four small reports are sorted by their key and coalesced to one file; the
-per-user report grows with the user base, so it is range-sorted and written by
-many tasks, one headed part file each, whose name order is the key order.
+Reports bounded by the calendar or the funnel (days, steps, cohort months) are
+sorted by their key and coalesced to one file.  The per-user report grows with
+the user base and the per-type report with the variety of types clients send
+(error texts included), so they are range-sorted and written by many tasks, one
+headed part file each, whose name order is the key order.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 REPORT_FILES = {
     "users_derived.csv": (("user_id", "first_seen", "last_seen", "total_events"), "user_id", False),
     "dau.csv": (("date", "active_users", "events"), "date", True),
-    "events_summary.csv": (("event_type", "total_events", "unique_users"), "event_type", True),
+    "events_summary.csv": (("event_type", "total_events", "unique_users"), "event_type", False),
     "funnel.csv": (("event_type", "user_id", "conversion_rate"), "step", True),
     "cohort_retention.csv": (("cohort_month", "0", "1", "2", "3", "4", "5"), "cohort_month", True),
 }

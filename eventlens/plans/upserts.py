@@ -101,7 +101,7 @@ def upsert_daily_active_users(
             stage_events(rows_of_run(clean, done.last_loaded_at, run))
             .select(_day_key("event_date").alias("day"), "user_id")
             .distinct()
-            .repartition("day")
+            .repartitionByRange("day", "user_id")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         touched = [r[0] for r in new_pairs.select("day").distinct().collect()]

@@ -4,8 +4,10 @@ Micro-batch ``N`` writes version folder ``v=N`` from the newest complete earlier
 version plus the batch's changes, in overwrite mode.  A batch replayed after a
 failure rewrites the same folder from the same inputs, so nothing is applied
 twice; readers take the newest folder that has Spark's ``_SUCCESS`` marker.
-Report tables kept this way are small (one row per day, type or cohort age),
-so writing a full version per micro-batch is cheap.
+Report tables kept this way are small next to the events (one row per day,
+type or cohort age), so writing a full version per micro-batch is cheap; the
+write stays distributed because a table keyed by event type grows with the
+variety of types clients send.
 """
 
 from __future__ import annotations
@@ -54,7 +56,7 @@ def replace_rows(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str]
     base = read_version(spark, path, batch.schema, before=batch_id)
     updates = batch.select(*keys).distinct()
     kept = base.join(updates, _null_safe_keys(base, updates, keys), "left_anti")
-    kept.unionByName(batch).coalesce(1).write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+    kept.unionByName(batch).write.mode("overwrite").parquet(f"{path}/v={batch_id}")
 
 
 def add_counts(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], value: str) -> None:
@@ -68,4 +70,4 @@ def add_counts(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str],
         .agg(F.sum(value).cast("long").alias(value))
         .where(F.col(value) != 0)
     )
-    merged.coalesce(1).write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+    merged.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
