@@ -486,3 +486,24 @@ def dau_mart_upsert(spark: SparkSession, data_dir: str, batches_per_run: int = 6
     path = f"{work_root(spark, 'fct_dau_upsert')}/fct_dau"
     upserts.upsert_daily_active_users(spark, _clean(spark, data_dir), path, batches_per_run)
     return upserts.read_daily_active_users(spark, path)
+
+
+# --- activity by week and channel --------------------------------------------------
+
+
+def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    from eventlens.operators import attribution
+
+    return attribution.weekly_active_users(_clean(spark, data_dir))
+
+
+def channel_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    from eventlens.operators import attribution
+
+    return attribution.channel_daily_active_users(_clean(spark, data_dir))
+
+
+def first_touch_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    from eventlens.operators import attribution
+
+    return attribution.first_touch_channels(_clean(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from eventlens import runs
-from eventlens.operators import activity, audits, filters, funnels, quality, retention
+from eventlens.operators import activity, attribution, audits, filters, funnels, quality, retention
 from eventlens.plans import incremental, kpis, marts, reports
 from eventlens.sources.event_log import CLEAN_EVENTS_SQL
 from tests.conftest import assert_same_rows, data_dirs, duckdb_rows
@@ -75,6 +75,9 @@ CASES = {
         runs.dashboard_metrics,
         over(kpis.dashboard_metrics_sql(retention.DAILY_RETENTION_SQL, funnels.ACTIVATION_RATE_SQL)),
     ),
+    "weekly_active_users": (runs.weekly_active_users, over(attribution.WEEKLY_ACTIVE_USERS_SQL)),
+    "channel_daily_active_users": (runs.channel_daily_active_users, over(attribution.CHANNEL_DAILY_ACTIVE_USERS_SQL)),
+    "first_touch_channels": (runs.first_touch_channels, over(attribution.FIRST_TOUCH_CHANNELS_SQL)),
     "full_refresh_stage": (runs.full_refresh_stage, over(marts.FULL_REFRESH_STAGE_SQL)),
     "build_marts": (runs.build_marts, over(marts.build_marts_sql(retention.DAILY_RETENTION_SQL))),
     "incremental_stage_replay": (runs.incremental_stage_replay, over(incremental.INCREMENTAL_STAGE_REPLAY_SQL)),

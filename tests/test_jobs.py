@@ -78,3 +78,17 @@ def test_report_files_round_trip(spark, data_root, tmp_path):
     matrix = spark.read.option("header", True).csv(paths["cohort_retention.csv"])
     assert matrix.columns == ["cohort_month", "0", "1", "2", "3", "4", "5"]
     assert matrix.where(F.col("5").isNull()).count() >= 1
+
+
+def test_date_slice_of_staging_prunes_partitions(spark, data_root, tmp_path):
+    from eventlens.operators import filters
+    from eventlens.plans import marts
+
+    clean = clean_events(read_event_log(spark, f"{data_root}/sf0.001/event_log.parquet"))
+    marts.full_refresh(spark, clean, str(tmp_path / "stg_events"))
+    staged = marts.read_staging(spark, str(tmp_path / "stg_events"))
+    sliced = filters.events_between(staged, "2024-03-01", "2024-03-31")
+    plan = sliced._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    expected = filters.events_between(filters.stage_events(clean), "2024-03-01", "2024-03-31")
+    assert sliced.exceptAll(expected).count() == 0 and expected.exceptAll(sliced).count() == 0
