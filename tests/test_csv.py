@@ -48,7 +48,7 @@ def unquote(field):
     return field
 
 
-def reference(lines):
+def brute_force_parse(lines):
     """Accepted rows and rejects by a straightforward loop over each file's lines."""
     files = {}
     for name, no, line in lines:
@@ -112,7 +112,7 @@ ODD_LINES = [
 def check(spark, lines):
     df = spark.createDataFrame(lines, CSV_DROPS_SCHEMA)
     parsed = parse_csv_lines(df)
-    accepted, rejected = reference(lines)
+    accepted, rejected = brute_force_parse(lines)
     assert_same_rows([tuple(r) for r in csv_events(parsed).collect()], accepted)
     assert_same_rows([tuple(r) for r in csv_rejects(parsed).collect()], rejected)
 
