@@ -5,16 +5,21 @@ channel and by *timestamp* (its range ends at midnight at the start of the end
 date, and is skipped when either end is missing).
 
 Many requests are answered in one job, not one job per request.  Rows are first
-reduced to one row per (day, user) (and channel, for the explorer).  Requests
-are expanded to the days they cover by a range join against the distinct days
-present, which is bounded by the calendar, and the expanded requests meet the
-reduced rows in an equi-join on the day.  A user is then counted once per
-request, so distinct counts stay exact.
+reduced to one row per (day, user) (and channel, for the explorer), and each
+such row carries the user's previous active day.  A user has activity in a
+range exactly once at the first day in it, the day whose previous day falls
+before the range, so distinct users over any range are sums of counts kept
+per (day, previous day).  That table is bounded by the calendar, not by the
+users.  Requests are expanded to the days they cover by a range join against
+the distinct days present (also bounded by the calendar) and meet the per-day
+counts in an equi-join on the day; distinct counts stay exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import percent_text, round_half_even, safe_ratio
@@ -30,37 +35,79 @@ def _day_key(day: Column) -> Column:
     return F.coalesce(day, F.lit(_NO_DATE).cast("date"))
 
 
+def _first_entries(pairs: DataFrame, scope: Sequence[str], day: str, flags: Sequence[str]) -> DataFrame:
+    """For (scope..., user_id, day) rows, the user's previous day in the scope overall and per flag.
+
+    ``prev`` is the user's latest earlier day; ``prev_<flag>`` the latest earlier
+    day on which ``flag`` held.  A user has activity in [s, e] exactly once at the
+    first such day, which is the day whose previous day is before s (or absent).
+    After the reduction to one row per (user, day) a user has at most one row per
+    calendar day, so the window stays bounded even for the busiest user.
+    """
+    earlier = (
+        Window.partitionBy(*scope, "user_id").orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return pairs.select(
+        "*",
+        F.max(day).over(earlier).alias("prev"),
+        *[F.max(F.when(F.col(f), F.col(day))).over(earlier).alias(f"prev_{f}") for f in flags],
+    )
+
+
+def _counts_before(prev: Column, start: Column) -> Column:
+    """True where a (user, day) row is the user's first day at or after ``start``.
+
+    An unbounded request (NULL start) counts each user at their first day only.
+    """
+    return prev.isNull() | (start.isNotNull() & (prev < start))
+
+
 def dashboard_request_kpis(staged: DataFrame, requests: DataFrame, activation: Column) -> DataFrame:
     """Per request (request_id, start_date, end_date): total_users, avg_events_per_user, activation_rate.
 
     Users and rows are counted over staged rows with start <= event_date <= end.
     Requests with an empty, reversed or half-open range get 0 users and a NULL mean.
+
+    Rows are reduced to one per (day, user); each pair carries the user's
+    previous active day, and pairs are then counted per (day, previous day).
+    A request sums the counts of its days whose previous day falls before its
+    start, so the request side never meets individual users.
     """
     per_day_user = (
         staged.where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
         .groupBy("event_date", "user_id")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    days = per_day_user.select("event_date").distinct()
+    by_day = (
+        _first_entries(per_day_user, (), "event_date", ())
+        .groupBy("event_date", "prev")
+        .agg(F.count(F.lit(1)).alias("users"), F.sum("rows").alias("rows"))
+    )
+    days = by_day.select("event_date").distinct()
     req = requests.select("request_id", "start_date", "end_date")
     request_days = req.join(
         days, F.col("event_date").between(F.col("start_date"), F.col("end_date")), "inner"
-    ).select("request_id", "event_date")
+    ).select("request_id", "start_date", "event_date")
+    first_day = _counts_before(F.col("prev"), F.col("start_date"))
     per_request = (
-        request_days.join(per_day_user, "event_date", "inner")
-        .groupBy("request_id", "user_id")
-        .agg(F.sum("rows").alias("rows"))
+        request_days.join(by_day, "event_date", "inner")
         .groupBy("request_id")
-        .agg(F.count(F.lit(1)).alias("total_users"), F.avg("rows").alias("mean_rows"))
+        .agg(
+            F.sum(F.when(first_day, F.col("users")).otherwise(F.lit(0))).alias("total_users"),
+            F.sum("rows").alias("rows"),
+        )
     )
     return req.join(per_request, "request_id", "left").select(
         "request_id",
         F.coalesce(F.col("total_users"), F.lit(0)).cast("long").alias("total_users"),
-        round_half_even(F.col("mean_rows"), 2).alias("avg_events_per_user"),
+        round_half_even(safe_ratio(F.col("rows"), F.col("total_users")), 2).alias("avg_events_per_user"),
         activation.cast("double").alias("activation_rate"),
     )
 
 
+_EXPLORER_FLAGS = ("signup", "create")
+
+
 def _explorer_rows(clean: DataFrame) -> DataFrame:
     """Clean rows of known users reduced to one row per (channel, day, user).
 
@@ -77,23 +124,69 @@ def _explorer_rows(clean: DataFrame) -> DataFrame:
             F.count("event_type").alias("typed"),
             F.count(F.when(at_midnight, F.col("event_type"))).alias("typed_mid"),
             F.bool_or(F.coalesce(at_midnight, F.lit(False))).alias("any_mid"),
-            F.bool_or(is_signup).alias("signup"),
-            F.bool_or(is_signup & at_midnight).alias("signup_mid"),
-            F.bool_or(is_create).alias("create"),
-            F.bool_or(is_create & at_midnight).alias("create_mid"),
+            F.coalesce(F.bool_or(is_signup), F.lit(False)).alias("signup"),
+            F.coalesce(F.bool_or(is_signup & at_midnight), F.lit(False)).alias("signup_mid"),
+            F.coalesce(F.bool_or(is_create), F.lit(False)).alias("create"),
+            F.coalesce(F.bool_or(is_create & at_midnight), F.lit(False)).alias("create_mid"),
         )
     )
 
 
+def _explorer_day_counts(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Per (scope..., day, measure, prev): whole-day and midnight-only totals.
+
+    Measures are 'users', 'signup' and 'create' (users first seen, or first seen
+    with that step, on the day since ``prev``) and 'typed' (typed rows, with no
+    ``prev``, as every row counts).
+    """
+    marked = _first_entries(rows, scope, "day", _EXPLORER_FLAGS)
+
+    def entry(measure: str, prev: Column, whole: Column, midnight: Column) -> Column:
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            prev.alias("prev"),
+            whole.cast("long").alias("whole"),
+            midnight.cast("long").alias("midnight"),
+        )
+
+    entries = F.array(
+        entry("users", F.col("prev"), F.lit(1), F.col("any_mid")),
+        entry("signup", F.col("prev_signup"), F.col("signup"), F.col("signup_mid")),
+        entry("create", F.col("prev_create"), F.col("create"), F.col("create_mid")),
+        entry("typed", F.lit(None).cast("date"), F.col("typed"), F.col("typed_mid")),
+    )
+    return (
+        marked.select(*scope, "day", F.inline(entries))
+        .where((F.col("whole") != 0) | (F.col("midnight") != 0))
+        .groupBy(*scope, "day", "measure", "prev")
+        .agg(F.sum("whole").alias("whole"), F.sum("midnight").alias("midnight"))
+    )
+
+
 def explorer_request_kpis(clean: DataFrame, requests: DataFrame, key: str = "request_id") -> DataFrame:
     """Per request (key, choice, start_date, end_date): users, avg_events_per_user, activation_rate.
 
     ``choice`` is a channel or 'All'.  With both dates the request covers
     start 00:00:00 <= timestamp <= end 00:00:00; with either date missing it
     covers every row, undated ones included.
+
+    A request covers whole days from start to the day before end, plus the
+    midnight rows of the end day.  A user counts on the first covered day, and
+    the end day counts a user whose previous day is before start as well, so
+    every figure is a sum over per-day counts with no user-level join.
     """
-    rows = _explorer_rows(clean)
-    days = rows.select("day").distinct()
+    # One shuffle by user serves the cross-channel regrouping and both windows;
+    # after the reduction a user holds at most one row per channel and day.
+    rows = _explorer_rows(clean).repartition("user_id")
+    everywhere = rows.groupBy("day", "user_id").agg(
+        F.sum("typed").alias("typed"),
+        F.sum("typed_mid").alias("typed_mid"),
+        F.bool_or("any_mid").alias("any_mid"),
+        *[F.bool_or(c).alias(c) for c in ("signup", "signup_mid", "create", "create_mid")],
+    )
+    all_counts = _explorer_day_counts(everywhere, ())
+    channel_counts = _explorer_day_counts(rows, ("channel",))
+    days = all_counts.select("day").distinct()
     req = requests.select(F.col(key).alias("_key"), "choice", "start_date", "end_date")
     result_key = key
     key = "_key"
@@ -102,40 +195,36 @@ def explorer_request_kpis(clean: DataFrame, requests: DataFrame, key: str = "req
     request_days = req.join(days, unbounded | in_range, "inner").select(
         key,
         "choice",
+        F.when(~unbounded, F.col("start_date")).alias("start"),
         "day",
         (~unbounded & (F.col("day") == F.col("end_date"))).alias("end_day"),
     )
-    everything = request_days.where(F.col("choice") == ALL_CHANNELS).join(rows, "day", "inner")
+    everything = request_days.where(F.col("choice") == ALL_CHANNELS).join(all_counts, "day", "inner")
     one_channel = (
         request_days.where(F.col("choice") != ALL_CHANNELS)
-        .join(rows, (request_days["day"] == rows["day"]) & (request_days["choice"] == rows["channel"]), "inner")
-        .drop(rows["day"])
-    )
-    hits = everything.unionByName(one_channel)
-    end_day = F.col("end_day")
-    per_user = (
-        hits.groupBy(key, "user_id")
-        .agg(
-            F.sum(F.when(end_day, F.col("typed_mid")).otherwise(F.col("typed"))).alias("typed"),
-            F.bool_or(F.when(end_day, F.col("any_mid")).otherwise(F.lit(True))).alias("present"),
-            F.bool_or(F.when(end_day, F.col("signup_mid")).otherwise(F.col("signup"))).alias("signup"),
-            F.bool_or(F.when(end_day, F.col("create_mid")).otherwise(F.col("create"))).alias("create"),
+        .join(
+            channel_counts,
+            (request_days["day"] == channel_counts["day"]) & (request_days["choice"] == channel_counts["channel"]),
+            "inner",
         )
-        .where(F.col("present"))
-    )
-    per_request = per_user.groupBy(key).agg(
-        F.count(F.lit(1)).alias("users"),
-        F.avg("typed").alias("mean_typed"),
-        F.count_if(F.col("signup")).alias("signup_users"),
-        F.count_if(F.col("create")).alias("create_users"),
+        .drop(channel_counts["day"], "channel")
     )
+    hits = everything.unionByName(one_channel)
+    value = F.when(F.col("end_day"), F.col("midnight")).otherwise(F.col("whole"))
+    counted = F.when(_counts_before(F.col("prev"), F.col("start")) | (F.col("measure") == "typed"), value)
+
+    def total(measure: str) -> Column:
+        return F.sum(F.when(F.col("measure") == measure, counted)).alias(measure)
+
+    per_request = hits.groupBy(key).agg(*[total(m) for m in ("users", "typed", "signup", "create")])
+    users = F.coalesce(F.col("users"), F.lit(0))
     return req.select(key).join(per_request, key, "left").select(
         F.col(key).alias(result_key),
-        F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"),
-        round_half_even(F.col("mean_typed"), 2).alias("avg_events_per_user"),
-        F.coalesce(safe_ratio(F.col("create_users"), F.col("signup_users")), F.lit(0.0)).alias(
-            "activation_rate"
-        ),
+        users.cast("long").alias("users"),
+        round_half_even(
+            F.when(users > 0, safe_ratio(F.coalesce(F.col("typed"), F.lit(0)), users)), 2
+        ).alias("avg_events_per_user"),
+        F.coalesce(safe_ratio(F.col("create"), F.col("signup")), F.lit(0.0)).alias("activation_rate"),
     )
 
 
