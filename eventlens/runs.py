@@ -497,6 +497,12 @@ def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.weekly_active_users(_clean(spark, data_dir))
 
 
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    from eventlens.operators import attribution
+
+    return attribution.rolling_active_users(_clean(spark, data_dir))
+
+
 def channel_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     from eventlens.operators import attribution
 

@@ -76,6 +76,7 @@ CASES = {
         over(kpis.dashboard_metrics_sql(retention.DAILY_RETENTION_SQL, funnels.ACTIVATION_RATE_SQL)),
     ),
     "weekly_active_users": (runs.weekly_active_users, over(attribution.WEEKLY_ACTIVE_USERS_SQL)),
+    "rolling_active_users": (runs.rolling_active_users, over(attribution.ROLLING_ACTIVE_USERS_SQL)),
     "channel_daily_active_users": (runs.channel_daily_active_users, over(attribution.CHANNEL_DAILY_ACTIVE_USERS_SQL)),
     "first_touch_channels": (runs.first_touch_channels, over(attribution.FIRST_TOUCH_CHANNELS_SQL)),
     "full_refresh_stage": (runs.full_refresh_stage, over(marts.FULL_REFRESH_STAGE_SQL)),

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventlens.functions import parse_event_time
-from eventlens.operators import activity, filters, funnels, retention
+from eventlens.operators import activity, attribution, filters, funnels, retention
 from eventlens.plans import kpis
 from eventlens.schema import CLEAN_EVENT_SCHEMA
 from eventlens.sources import clean_events, read_event_log
@@ -122,3 +122,19 @@ def test_dashboard_request_kpis_match_brute_force(spark, case):
         mean = round(sum(per_user.values()) / len(per_user), 2) if per_user else None
         assert got[rid][0] == len(per_user)
         assert got[rid][1] == (None if mean is None else pytest.approx(mean))
+
+
+@settings(max_examples=20, deadline=None)
+@given(_events_and_requests())
+def test_rolling_active_users_match_brute_force(spark, case):
+    events, _ = case
+    clean = spark.createDataFrame(events, CLEAN_EVENT_SCHEMA)
+    got = [tuple(r) for r in attribution.rolling_active_users(clean).orderBy("event_date").collect()]
+    pairs = {(u, d) for u, _, _, d, _, _ in events if u is not None and d is not None}
+    want = []
+    if pairs:
+        lo, hi = min(d for _, d in pairs), max(d for _, d in pairs)
+        for k in range((hi - lo).days + 1):
+            day = lo + dt.timedelta(days=k)
+            want.append((day, *[len({u for u, d in pairs if 0 <= (day - d).days < n}) for n in (1, 7, 28)]))
+    assert got == want
