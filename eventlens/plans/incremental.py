@@ -24,6 +24,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.operators.filters import stage_events
 from eventlens.plans.progress import Progress, commit_progress, last_progress, plan_runs, rows_of_run
@@ -67,7 +68,7 @@ def stage_run(clean_rows: DataFrame, marks: DataFrame) -> DataFrame:
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """Committed rows of an incrementally staged table (empty when nothing is committed)."""
     done = last_progress(spark, path)
-    schema = STAGED_EVENT_SCHEMA.add("run_id", "long")
+    schema = T.StructType([*STAGED_EVENT_SCHEMA.fields, T.StructField("run_id", T.LongType())])
     if done.run_id == 0:
         return spark.createDataFrame([], schema).select(*STAGED_EVENT_SCHEMA.names)
     return (

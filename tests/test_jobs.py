@@ -92,3 +92,16 @@ def test_date_slice_of_staging_prunes_partitions(spark, data_root, tmp_path):
     assert "PartitionFilters: [isnotnull(event_date" in plan
     expected = filters.events_between(filters.stage_events(clean), "2024-03-01", "2024-03-31")
     assert sliced.exceptAll(expected).count() == 0 and expected.exceptAll(sliced).count() == 0
+
+
+def test_reading_incremental_staging_leaves_shared_schemas_alone(spark, data_root, tmp_path):
+    from eventlens.plans import incremental
+    from eventlens.schema import STAGED_EVENT_SCHEMA
+
+    names = list(STAGED_EVENT_SCHEMA.names)
+    clean = clean_events(read_event_log(spark, f"{data_root}/sf0.001/event_log.parquet"))
+    path = str(tmp_path / "stg_incremental")
+    incremental.incremental_stage(spark, clean, path)
+    for _ in range(2):
+        assert incremental.read_staging(spark, path).columns == names
+    assert STAGED_EVENT_SCHEMA.names == names
