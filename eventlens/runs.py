@@ -311,6 +311,13 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(staging, cohort)
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from eventlens.sources import with_quarantine_reason
+
+    raw = read_event_log(spark, table_path(data_dir, "event_log"))
+    return audits.quarantine_summary(with_quarantine_reason(raw), _parsed_csv(spark, data_dir))
+
+
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_event_report(read_event_log(spark, table_path(data_dir, "event_log")))
 

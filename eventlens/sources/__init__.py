@@ -12,6 +12,7 @@ from eventlens.sources.event_log import (
     read_event_log,
     table_path,
     unreadable_events,
+    with_quarantine_reason,
     write_clean_events,
 )
 from eventlens.sources.requests import read_range_requests
@@ -27,5 +28,6 @@ __all__ = [
     "read_range_requests",
     "table_path",
     "unreadable_events",
+    "with_quarantine_reason",
     "write_clean_events",
 ]

@@ -53,6 +53,13 @@ def unreadable_events(raw: DataFrame) -> DataFrame:
     return parsed.where(bad).select(*raw.columns)
 
 
+def with_quarantine_reason(raw: DataFrame) -> DataFrame:
+    """Raw rows with ``reason``: 'unreadable_timestamp' for rows the cleaning step quarantines, else NULL."""
+    parsed = _with_parsed_time(raw)
+    bad = F.col("timestamp").isNotNull() & F.col("_parsed_ts").isNull()
+    return parsed.select(*raw.columns, F.when(bad, F.lit("unreadable_timestamp")).alias("reason"))
+
+
 def write_clean_events(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write the clean event table and the quarantine of unreadable rows (both replaced)."""
     clean_events(raw).write.mode("overwrite").parquet(clean_path)

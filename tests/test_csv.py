@@ -140,3 +140,31 @@ def test_channel_labels_are_uniform_and_repeatable(spark, data_root):
     assert all(0.30 <= n / total <= 0.37 for n in shares.values())
     carried = parsed.where("has_channel and reason is null").select("file_name", "line_no", "channel")
     assert first.join(carried.select("file_name", "line_no"), ["file_name", "line_no"]).exceptAll(carried).count() == 0
+
+
+@pytest.mark.parametrize("data_dir", data_dirs())
+def test_quarantine_summary_counts_rejects_per_batch(spark, data_dir):
+    from collections import Counter
+
+    from eventlens.operators import audits
+    from eventlens.sources import read_event_log, with_quarantine_reason
+
+    lines = [(r["file_name"], r["line_no"], r["line"]) for r in pq.read_table(f"{data_dir}/csv_drops.parquet").to_pylist()]
+    accepted, rejected = brute_force_parse(lines)
+    raw = pq.read_table(f"{data_dir}/event_log.parquet").to_pylist()
+    line_totals = Counter(r[0] for r in accepted) + Counter(r[0] for r in rejected)
+    line_bad = Counter((r[0], r[2]) for r in rejected)
+    event_totals = Counter(None if r["loaded_at"] is None else str(r["loaded_at"]) for r in raw)
+    event_bad = Counter(
+        None if r["loaded_at"] is None else str(r["loaded_at"])
+        for r in raw
+        if r["timestamp"] is not None and read_time(r["timestamp"]) is None
+    )
+    want = [("csv", f, reason, n, line_totals[f], n / line_totals[f]) for (f, reason), n in line_bad.items()]
+    want += [("event_log", b, "unreadable_timestamp", n, event_totals[b], n / event_totals[b])
+             for b, n in event_bad.items()]
+    summary = audits.quarantine_summary(
+        with_quarantine_reason(read_event_log(spark, f"{data_dir}/event_log.parquet")),
+        parse_csv_lines(spark.createDataFrame(lines, CSV_DROPS_SCHEMA)),
+    )
+    assert_same_rows([tuple(r) for r in summary.collect()], want)
