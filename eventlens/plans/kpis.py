@@ -62,6 +62,51 @@ def _counts_before(prev: Column, start: Column) -> Column:
     return prev.isNull() | (start.isNotNull() & (prev < start))
 
 
+def _totals_from_starts(counts: DataFrame, keys: Sequence[str], values: Sequence[str], starts: DataFrame) -> DataFrame:
+    """Per (keys..., day, start): sums of ``values`` over count rows whose ``prev`` precedes ``start``.
+
+    ``counts`` holds (keys..., day, prev, values...); ``starts`` the distinct
+    request starts, NULL standing for an unbounded request, which takes only
+    rows without a ``prev``.  Each start becomes a probe row on every day from
+    it on, placed in the (prev) order just before rows whose prev equals it;
+    a running sum per (keys..., day) then gives the totals at every probe in
+    one pass.  Rows per day are bounded by the calendar (distinct previous
+    days and starts), so a request day later meets exactly one row per key.
+    """
+    days = counts.select(*keys, "day").distinct()
+    probes = days.join(starts, F.col("start").isNull() | (F.col("start") <= F.col("day")), "inner").select(
+        *keys,
+        "day",
+        F.col("start").isNotNull().alias("_known"),
+        F.col("start").alias("_at"),
+        F.when(F.col("start").isNull(), F.lit(2)).otherwise(F.lit(0)).alias("_rank"),
+        *[F.lit(0).cast("long").alias(v) for v in values],
+        "start",
+        F.lit(True).alias("_probe"),
+    )
+    rows = counts.select(
+        *keys,
+        "day",
+        F.col("prev").isNotNull().alias("_known"),
+        F.col("prev").alias("_at"),
+        F.lit(1).alias("_rank"),
+        *[F.col(v).cast("long").alias(v) for v in values],
+        F.lit(None).cast("date").alias("start"),
+        F.lit(False).alias("_probe"),
+    )
+    upto = (
+        Window.partitionBy(*keys, "day")
+        .orderBy("_known", "_at", "_rank")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        rows.unionByName(probes)
+        .select(*keys, "day", "start", "_probe", *[F.sum(v).over(upto).alias(v) for v in values])
+        .where(F.col("_probe"))
+        .drop("_probe")
+    )
+
+
 def dashboard_request_kpis(staged: DataFrame, requests: DataFrame, activation: Column) -> DataFrame:
     """Per request (request_id, start_date, end_date): total_users, avg_events_per_user, activation_rate.
 
@@ -78,23 +123,31 @@ def dashboard_request_kpis(staged: DataFrame, requests: DataFrame, activation: C
         .groupBy("event_date", "user_id")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    by_day = (
+    first_visits = (
         _first_entries(per_day_user, (), "event_date", ())
-        .groupBy("event_date", "prev")
-        .agg(F.count(F.lit(1)).alias("users"), F.sum("rows").alias("rows"))
+        .groupBy(F.col("event_date").alias("day"), "prev")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("measure", F.lit("users"))
+    )
+    day_rows = (
+        per_day_user.groupBy(F.col("event_date").alias("day"))
+        .agg(F.sum("rows").alias("n"))
+        .select("day", F.lit(None).cast("date").alias("prev"), "n", F.lit("rows").alias("measure"))
     )
-    days = by_day.select("event_date").distinct()
     req = requests.select("request_id", "start_date", "end_date")
-    request_days = req.join(
-        days, F.col("event_date").between(F.col("start_date"), F.col("end_date")), "inner"
-    ).select("request_id", "start_date", "event_date")
-    first_day = _counts_before(F.col("prev"), F.col("start_date"))
+    bounded = req.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+    starts = bounded.select(F.col("start_date").alias("start")).distinct()
+    totals = _totals_from_starts(first_visits.unionByName(day_rows), ("measure",), ("n",), starts)
+    days = day_rows.select("day")
+    request_days = bounded.join(days, F.col("day").between(F.col("start_date"), F.col("end_date")), "inner").select(
+        "request_id", F.col("start_date").alias("start"), "day"
+    )
     per_request = (
-        request_days.join(by_day, "event_date", "inner")
+        request_days.join(totals, ["day", "start"], "inner")
         .groupBy("request_id")
         .agg(
-            F.sum(F.when(first_day, F.col("users")).otherwise(F.lit(0))).alias("total_users"),
-            F.sum("rows").alias("rows"),
+            F.sum(F.when(F.col("measure") == "users", F.col("n"))).alias("total_users"),
+            F.sum(F.when(F.col("measure") == "rows", F.col("n"))).alias("rows"),
         )
     )
     return req.join(per_request, "request_id", "left").select(
