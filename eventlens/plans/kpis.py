@@ -10,9 +10,11 @@ such row carries the user's previous active day.  A user has activity in a
 range exactly once at the first day in it, the day whose previous day falls
 before the range, so distinct users over any range are sums of counts kept
 per (day, previous day).  That table is bounded by the calendar, not by the
-users.  Requests are expanded to the days they cover by a range join against
-the distinct days present (also bounded by the calendar) and meet the per-day
-counts in an equi-join on the day; distinct counts stay exact.
+users.  A running sum over previous days, probed at every distinct request
+start, turns it into one total per (day, start).  Requests are expanded to the
+days they cover by a range join against the distinct days present (also
+bounded by the calendar) and meet those totals in an equi-join on (day, start),
+one row per measure; distinct counts stay exact.
 """
 
 from __future__ import annotations
@@ -54,28 +56,25 @@ def _first_entries(pairs: DataFrame, scope: Sequence[str], day: str, flags: Sequ
     )
 
 
-def _counts_before(prev: Column, start: Column) -> Column:
-    """True where a (user, day) row is the user's first day at or after ``start``.
-
-    An unbounded request (NULL start) counts each user at their first day only.
-    """
-    return prev.isNull() | (start.isNotNull() & (prev < start))
-
-
 def _totals_from_starts(counts: DataFrame, keys: Sequence[str], values: Sequence[str], starts: DataFrame) -> DataFrame:
     """Per (keys..., day, start): sums of ``values`` over count rows whose ``prev`` precedes ``start``.
 
     ``counts`` holds (keys..., day, prev, values...); ``starts`` the distinct
     request starts, NULL standing for an unbounded request, which takes only
-    rows without a ``prev``.  Each start becomes a probe row on every day from
-    it on, placed in the (prev) order just before rows whose prev equals it;
-    a running sum per (keys..., day) then gives the totals at every probe in
-    one pass.  Rows per day are bounded by the calendar (distinct previous
+    rows without a ``prev``.  ``starts`` may also carry some of ``keys`` (a
+    channel, say), and then a start probes only the counts of its own key.
+    Each start becomes a probe row on every day from it on, placed in the
+    (prev) order just before rows whose prev equals it; a running sum per
+    (keys..., day) then gives the totals at every probe in one pass.  Rows per day are bounded by the calendar (distinct previous
     days and starts), so a request day later meets exactly one row per key.
     """
     days = counts.select(*keys, "day").distinct()
-    probes = days.join(starts, F.col("start").isNull() | (F.col("start") <= F.col("day")), "inner").select(
-        *keys,
+    shared = [k for k in keys if k in starts.columns]
+    reaches = F.col("start").isNull() | (F.col("start") <= F.col("day"))
+    for k in shared:
+        reaches = reaches & (days[k] == starts[k])
+    probes = days.join(starts, reaches, "inner").select(
+        *[days[k] for k in keys],
         "day",
         F.col("start").isNotNull().alias("_known"),
         F.col("start").alias("_at"),
@@ -252,22 +251,39 @@ def explorer_request_kpis(clean: DataFrame, requests: DataFrame, key: str = "req
         "day",
         (~unbounded & (F.col("day") == F.col("end_date"))).alias("end_day"),
     )
-    everything = request_days.where(F.col("choice") == ALL_CHANNELS).join(all_counts, "day", "inner")
+    starts = req.select("choice", F.when(~unbounded, F.col("start_date")).alias("start")).distinct()
+    is_all = F.col("choice") == ALL_CHANNELS
+    all_totals = _totals_from_starts(
+        all_counts, ("measure",), ("whole", "midnight"), starts.where(is_all).select("start")
+    )
+    channel_totals = _totals_from_starts(
+        channel_counts,
+        ("channel", "measure"),
+        ("whole", "midnight"),
+        starts.where(~is_all).select(F.col("choice").alias("channel"), "start"),
+    )
+    on_day = ["day", "start"]
+    everything = request_days.where(is_all).join(
+        all_totals,
+        (request_days["day"] == all_totals["day"]) & request_days["start"].eqNullSafe(all_totals["start"]),
+        "inner",
+    ).drop(*[all_totals[c] for c in on_day])
     one_channel = (
-        request_days.where(F.col("choice") != ALL_CHANNELS)
+        request_days.where(~is_all)
         .join(
-            channel_counts,
-            (request_days["day"] == channel_counts["day"]) & (request_days["choice"] == channel_counts["channel"]),
+            channel_totals,
+            (request_days["day"] == channel_totals["day"])
+            & request_days["start"].eqNullSafe(channel_totals["start"])
+            & (request_days["choice"] == channel_totals["channel"]),
             "inner",
         )
-        .drop(channel_counts["day"], "channel")
+        .drop(*[channel_totals[c] for c in on_day], "channel")
     )
     hits = everything.unionByName(one_channel)
     value = F.when(F.col("end_day"), F.col("midnight")).otherwise(F.col("whole"))
-    counted = F.when(_counts_before(F.col("prev"), F.col("start")) | (F.col("measure") == "typed"), value)
 
     def total(measure: str) -> Column:
-        return F.sum(F.when(F.col("measure") == measure, counted)).alias(measure)
+        return F.sum(F.when(F.col("measure") == measure, value)).alias(measure)
 
     per_request = hits.groupBy(key).agg(*[total(m) for m in ("users", "typed", "signup", "create")])
     users = F.coalesce(F.col("users"), F.lit(0))
