@@ -56,29 +56,61 @@ def _first_entries(pairs: DataFrame, scope: Sequence[str], day: str, flags: Sequ
     )
 
 
-def _totals_from_starts(counts: DataFrame, keys: Sequence[str], values: Sequence[str], starts: DataFrame) -> DataFrame:
+def _span(rows: DataFrame) -> DataFrame:
+    """One row (_lo, _hi): the first and last event date of known users; safe to broadcast.
+
+    A one-column aggregate over the input, so the counting pipeline is not run twice.
+    """
+    dated = rows.where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
+    return dated.agg(F.min("event_date").alias("_lo"), F.max("event_date").alias("_hi"))
+
+
+def _days_from(first: Column, last: Column) -> Column:
+    """Every day from ``first`` to ``last``; no rows when the range is empty or open."""
+    return F.explode(F.when(first.isNotNull() & last.isNotNull() & (first <= last), F.sequence(first, last)))
+
+
+def _clipped_days(bounded: DataFrame, span: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Bounded requests (start_date, end_date) expanded to the days of their range present in ``span``.
+
+    The start is clipped to the first day present, which changes no count (no
+    previous day lies before it), and the end to the last one, so a request
+    with a range far wider than the data expands only to days that exist.
+    """
+    first = F.when(F.col("_lo").isNotNull(), F.greatest(F.col("start_date"), F.col("_lo")))
+    last = F.when(F.col("_hi").isNotNull(), F.least(F.col("end_date"), F.col("_hi")))
+    return bounded.crossJoin(F.broadcast(span)).select(
+        *cols, first.alias("start"), _days_from(first, last).alias("day"), "end_date"
+    )
+
+
+def _totals_from_starts(
+    counts: DataFrame, keys: Sequence[str], values: Sequence[str], starts: DataFrame, span: DataFrame
+) -> DataFrame:
     """Per (keys..., day, start): sums of ``values`` over count rows whose ``prev`` precedes ``start``.
 
     ``counts`` holds (keys..., day, prev, values...); ``starts`` the distinct
-    request starts, NULL standing for an unbounded request, which takes only
-    rows without a ``prev``.  ``starts`` may also carry some of ``keys`` (a
-    channel, say), and then a start probes only the counts of its own key.
-    Each start becomes a probe row on every day from it on, placed in the
-    (prev) order just before rows whose prev equals it; a running sum per
-    (keys..., day) then gives the totals at every probe in one pass.  Rows per day are bounded by the calendar (distinct previous
-    days and starts), so a request day later meets exactly one row per key.
+    (non-NULL) request starts; rows without a ``prev`` always count.
+    ``starts`` may also carry some of ``keys`` (a channel, say), and then a
+    start probes only the counts of its own key; ``span`` bounds the days.
+    Each start becomes a probe row on every day from it on (an equi-join on
+    the day, not a range join), placed in the (prev) order just before rows
+    whose prev equals it; a running sum per (keys..., day) then gives the
+    totals at every probe in one pass.  Rows per day are bounded by the
+    calendar (distinct previous days and starts), so a request day later
+    meets exactly one row per key.
     """
-    days = counts.select(*keys, "day").distinct()
     shared = [k for k in keys if k in starts.columns]
-    reaches = F.col("start").isNull() | (F.col("start") <= F.col("day"))
-    for k in shared:
-        reaches = reaches & (days[k] == starts[k])
-    probes = days.join(starts, reaches, "inner").select(
-        *[days[k] for k in keys],
+    probe_days = starts.crossJoin(F.broadcast(span)).select(
+        *shared, "start", _days_from(F.col("start"), F.col("_hi")).alias("day")
+    )
+    days = counts.select(*keys, "day").distinct()
+    probes = days.join(probe_days, [*shared, "day"], "inner").select(
+        *keys,
         "day",
-        F.col("start").isNotNull().alias("_known"),
+        F.lit(True).alias("_known"),
         F.col("start").alias("_at"),
-        F.when(F.col("start").isNull(), F.lit(2)).otherwise(F.lit(0)).alias("_rank"),
+        F.lit(0).alias("_rank"),
         *[F.lit(0).cast("long").alias(v) for v in values],
         "start",
         F.lit(True).alias("_probe"),
@@ -135,12 +167,10 @@ def dashboard_request_kpis(staged: DataFrame, requests: DataFrame, activation: C
     )
     req = requests.select("request_id", "start_date", "end_date")
     bounded = req.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
-    starts = bounded.select(F.col("start_date").alias("start")).distinct()
-    totals = _totals_from_starts(first_visits.unionByName(day_rows), ("measure",), ("n",), starts)
-    days = day_rows.select("day")
-    request_days = bounded.join(days, F.col("day").between(F.col("start_date"), F.col("end_date")), "inner").select(
-        "request_id", F.col("start_date").alias("start"), "day"
-    )
+    span = _span(staged)
+    request_days = _clipped_days(bounded, span, ("request_id",)).drop("end_date")
+    starts = request_days.select("start").distinct()
+    totals = _totals_from_starts(first_visits.unionByName(day_rows), ("measure",), ("n",), starts, span)
     per_request = (
         request_days.join(totals, ["day", "start"], "inner")
         .groupBy("request_id")
@@ -238,54 +268,54 @@ def explorer_request_kpis(clean: DataFrame, requests: DataFrame, key: str = "req
     )
     all_counts = _explorer_day_counts(everywhere, ())
     channel_counts = _explorer_day_counts(rows, ("channel",))
-    days = all_counts.select("day").distinct()
     req = requests.select(F.col(key).alias("_key"), "choice", "start_date", "end_date")
     result_key = key
     key = "_key"
     unbounded = F.col("start_date").isNull() | F.col("end_date").isNull()
-    in_range = F.col("day").between(F.col("start_date"), F.col("end_date"))
-    request_days = req.join(days, unbounded | in_range, "inner").select(
-        key,
-        "choice",
-        F.when(~unbounded, F.col("start_date")).alias("start"),
-        "day",
-        (~unbounded & (F.col("day") == F.col("end_date"))).alias("end_day"),
-    )
-    starts = req.select("choice", F.when(~unbounded, F.col("start_date")).alias("start")).distinct()
+    measures = ("users", "typed", "signup", "create")
     is_all = F.col("choice") == ALL_CHANNELS
+
+    # Bounded requests: whole days from start to the day before end, midnight rows of the end day.
+    span = _span(clean)
+    request_days = _clipped_days(req.where(~unbounded), span, (key, "choice")).select(
+        key, "choice", "start", "day", (F.col("day") == F.col("end_date")).alias("end_day")
+    )
+    starts = request_days.select("choice", "start").distinct()
     all_totals = _totals_from_starts(
-        all_counts, ("measure",), ("whole", "midnight"), starts.where(is_all).select("start")
+        all_counts, ("measure",), ("whole", "midnight"), starts.where(is_all).select("start"), span
     )
     channel_totals = _totals_from_starts(
         channel_counts,
         ("channel", "measure"),
         ("whole", "midnight"),
         starts.where(~is_all).select(F.col("choice").alias("channel"), "start"),
+        span,
     )
-    on_day = ["day", "start"]
-    everything = request_days.where(is_all).join(
-        all_totals,
-        (request_days["day"] == all_totals["day"]) & request_days["start"].eqNullSafe(all_totals["start"]),
-        "inner",
-    ).drop(*[all_totals[c] for c in on_day])
+    everything = request_days.where(is_all).join(all_totals, ["day", "start"], "inner")
     one_channel = (
         request_days.where(~is_all)
-        .join(
-            channel_totals,
-            (request_days["day"] == channel_totals["day"])
-            & request_days["start"].eqNullSafe(channel_totals["start"])
-            & (request_days["choice"] == channel_totals["channel"]),
-            "inner",
-        )
-        .drop(*[channel_totals[c] for c in on_day], "channel")
+        .join(channel_totals.withColumnRenamed("channel", "choice"), ["choice", "day", "start"], "inner")
     )
-    hits = everything.unionByName(one_channel)
     value = F.when(F.col("end_day"), F.col("midnight")).otherwise(F.col("whole"))
 
-    def total(measure: str) -> Column:
-        return F.sum(F.when(F.col("measure") == measure, value)).alias(measure)
+    def total(measure: str, of: Column) -> Column:
+        return F.sum(F.when(F.col("measure") == measure, of)).alias(measure)
 
-    per_request = hits.groupBy(key).agg(*[total(m) for m in ("users", "typed", "signup", "create")])
+    per_bounded = everything.unionByName(one_channel).groupBy(key).agg(*[total(m, value) for m in measures])
+
+    # Requests missing a date cover every row: a user counts once, at the first day
+    # overall, so the figures depend on the choice alone and are summed once per choice.
+    def whole_history(counts: DataFrame, scope: Sequence[str]) -> DataFrame:
+        firsts = counts.where(F.col("prev").isNull())
+        return firsts.groupBy(*scope).agg(*[total(m, F.col("whole")) for m in measures])
+
+    per_choice = whole_history(all_counts, ()).withColumn("choice", F.lit(ALL_CHANNELS)).unionByName(
+        whole_history(channel_counts, ("channel",))
+        .where(F.col("channel") != ALL_CHANNELS)
+        .withColumnRenamed("channel", "choice")
+    )
+    per_open = req.where(unbounded).select(key, "choice").join(per_choice, "choice", "inner").drop("choice")
+    per_request = per_bounded.unionByName(per_open)
     users = F.coalesce(F.col("users"), F.lit(0))
     return req.select(key).join(per_request, key, "left").select(
         F.col(key).alias(result_key),
