@@ -69,32 +69,38 @@ _BITS = np.array([bin(v).count("1") for v in range(256)], np.uint8)
 
 
 class CodeIndex:
-    """The codes of one shard, listed by value for every substring."""
+    """The codes of one shard, listed by value for every substring; each list is a bitmap of rows."""
 
     def __init__(self, codes: np.ndarray):
-        self.codes = codes
         self.wide = np.ascontiguousarray(_padded(codes)).view(np.uint64)
-        self.order = np.argsort(codes, axis=0, kind="stable")
-        self.start = np.stack([np.searchsorted(codes[o, j], np.arange(257)) for j, o in enumerate(self.order.T)])
+        self.lists = np.zeros((codes.shape[1], 256, -(-len(codes) // 8)), np.uint8)
+        for part, column in zip(self.lists, codes.T):
+            listed = np.zeros((256, len(codes)), bool)
+            listed[column, np.arange(len(codes))] = True
+            part[:] = np.packbits(listed, axis=1)
+        self.near: dict[tuple[int, int, int], np.ndarray] = {}
 
     def distances(self, code: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         own = np.ascontiguousarray(_padded(code[None])).view(np.uint64)
         return np.bitwise_count(self.wide[rows] ^ own).sum(axis=1, dtype=np.int64)
 
+    def listed(self, part: int, value: int, flips: int) -> np.ndarray:
+        """Rows whose substring is within ``flips`` bits of ``value``."""
+        found = self.near.get((part, value, flips))
+        if found is None:
+            values = _BITS[np.arange(256) ^ value] <= flips
+            found = self.near[part, value, flips] = np.bitwise_or.reduce(self.lists[part, values], axis=0)
+        return found
+
     def probe(self, code: np.ndarray, radius: int) -> np.ndarray:
         """All rows whose code lies within ``radius``, in row order."""
-        parts = len(code)
-        each, extra = divmod(radius, parts)
-        seen = np.zeros(len(self.codes), bool)
-        for j in range(parts):
-            flips = each if j <= extra else each - 1
-            if flips < 0:
-                continue
-            for value in np.flatnonzero(_BITS[np.arange(256) ^ code[j]] <= flips):
-                seen[self.order[self.start[j, value] : self.start[j, value + 1], j]] = True
-            if seen.all():
-                break
-        rows = np.flatnonzero(seen)
+        each, extra = divmod(radius, len(code))
+        seen = np.zeros(self.lists.shape[2], np.uint8)
+        for part, value in enumerate(code.tolist()):
+            flips = each if part <= extra else each - 1
+            if flips >= 0:
+                seen |= self.listed(part, value, flips)
+        rows = np.flatnonzero(np.unpackbits(seen, count=len(self.wide)))
         return rows[self.distances(code, rows) <= radius]
 
 
