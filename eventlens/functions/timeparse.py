@@ -10,7 +10,7 @@ such as 2024-02-30, so anything else parses to NULL.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?$"
+TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 
 
 def parse_event_time(text: Column) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.operators.filters import stage_events
-from eventlens.plans.progress import Progress, commit_progress, last_progress, plan_runs, rows_of_run
+from eventlens.plans.progress import Progress, commit_progress, committed_runs, last_progress, next_run_id, plan_runs, rows_of_run
 from eventlens.schema import STAGED_EVENT_SCHEMA
 
 StepHook = Callable[[str, int], None]
@@ -58,23 +58,23 @@ def stage_run(clean_rows: DataFrame, marks: DataFrame) -> DataFrame:
     ``marks`` holds (loaded_at, mark) for the run's batches; it is broadcast,
     its size bounded by the run length.
     """
-    staged = stage_events(clean_rows, carry=("loaded_at",))
+    staged = stage_events(clean_rows, carry=("loaded_at", "timestamp"))
     kept = staged.join(F.broadcast(marks), "loaded_at", "inner").where(
         F.col("mark").isNull() | (F.col("event_date") > F.col("mark"))
     )
-    return kept.select("user_id", "event_type", "event_date")
+    return kept.select("user_id", "event_type", "event_date", "timestamp")
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """Committed rows of an incrementally staged table (empty when nothing is committed)."""
-    done = last_progress(spark, path)
+    runs = committed_runs(spark, path)
     schema = T.StructType([*STAGED_EVENT_SCHEMA.fields, T.StructField("run_id", T.LongType())])
-    if done.run_id == 0:
+    if not runs:
         return spark.createDataFrame([], schema).select(*STAGED_EVENT_SCHEMA.names)
     return (
         spark.read.schema(schema)
         .parquet(path)
-        .where(F.col("run_id") <= done.run_id)
+        .where(F.col("run_id").isin(runs))
         .select(*STAGED_EVENT_SCHEMA.names)
     )
 
@@ -99,14 +99,16 @@ def incremental_stage(
     if max_runs is not None:
         runs = runs[:max_runs]
     for run in runs:
-        run_id = done.run_id + 1
+        # A stopped run's files keep an id that is never committed, whatever the next run's size.
+        run_id = next_run_id(spark, path)
         marks = spark.createDataFrame(
             [(loaded_at, mark) for loaded_at, mark, _ in run], "loaded_at timestamp_ntz, mark date"
         )
         kept = stage_run(rows_of_run(clean, done.last_loaded_at, [b[0] for b in run]), marks)
         (
             kept.withColumn("run_id", F.lit(run_id).cast("long"))
-            .repartitionByRange("event_date", "user_id", "event_type")
+            .repartitionByRange("event_date", "user_id", "event_type", "timestamp")
+            .drop("timestamp")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date", "run_id")

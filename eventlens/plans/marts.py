@@ -29,14 +29,21 @@ def replace_table(
     partition_by: str | None = None,
     cluster_by: Sequence[str] = (),
     range_partition: bool = False,
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the table as written."""
+    """Replace the table at ``path`` with ``df`` and return the table as written.
+
+    ``spread_by`` names a column that is not stored: it is the last range key, so rows
+    that are equal in all others still spread over several tasks.
+    """
     out = df
+    df = df.drop(spread_by) if spread_by else df
     if partition_by is not None:
         keys = [partition_by, *cluster_by]
-        out = out.repartitionByRange(*keys) if range_partition else out.repartition(partition_by)
+        spread = [*keys, spread_by] if spread_by else keys
+        out = out.repartitionByRange(*spread) if range_partition else out.repartition(partition_by)
         out = out.sortWithinPartitions(*keys)
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = out.select(*df.columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -51,8 +58,8 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
 def full_refresh(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:
     """Rebuild staging from every clean row (late rows included), partitioned by event_date."""
     return replace_table(
-        spark, filters.stage_events(clean), path,
-        partition_by="event_date", cluster_by=STAGING_CLUSTER, range_partition=True,
+        spark, filters.stage_events(clean, carry=("timestamp",)), path,
+        partition_by="event_date", cluster_by=STAGING_CLUSTER, range_partition=True, spread_by="timestamp",
     )
 
 

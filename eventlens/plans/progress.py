@@ -56,6 +56,22 @@ def last_progress(spark: SparkSession, table_path: str) -> Progress:
     return Progress(row["run_id"], row["last_loaded_at"], row["mark"])
 
 
+def committed_runs(spark: SparkSession, table_path: str) -> list[int]:
+    """Ids of all committed runs, ascending."""
+    path = progress_path(table_path)
+    if not _exists(spark, path):
+        return []
+    return sorted(row["run_id"] for row in spark.read.schema(PROGRESS_SCHEMA).parquet(path).collect())
+
+
+def next_run_id(spark: SparkSession, table_path: str) -> int:
+    """An id above every run that wrote to the table, committed or stopped before its commit."""
+    if not _exists(spark, table_path):
+        return 1
+    written = spark.read.schema("run_id long").parquet(table_path).agg(F.max("run_id")).first()[0]
+    return max([written or 0, *committed_runs(spark, table_path)]) + 1
+
+
 def commit_progress(spark: SparkSession, table_path: str, progress: Progress) -> None:
     """Record a run as committed (one small file per run)."""
     spark.createDataFrame(

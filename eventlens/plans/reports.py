@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from eventlens.operators import activity, funnels, retention
 from eventlens.sources import clean_events, csv_events, csv_rejects, parse_csv_lines, unreadable_events
 
-CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Text keeps its blanks and line breaks, and quotes inside a field are doubled.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Report file name -> (header columns, key to sort by, single file?)
 REPORT_FILES = {
@@ -97,14 +98,15 @@ def export_reports(frames: dict[str, DataFrame], root: str) -> dict[str, str]:
     for file_name, (header, key, single) in REPORT_FILES.items():
         df = _export_frame(file_name.removesuffix(".csv"), frames[file_name.removesuffix(".csv")])
         out = df.orderBy(key)
+        times = {f.name: F.col(f.name).cast("string") for f in df.schema if f.dataType.typeName() == "timestamp_ntz"}
+        out = out.withColumns(times) if times else out
         if single:
             out = out.coalesce(1)
         path = f"{root}/{file_name}"
         (
             out.select(*header)
             .write.mode("overwrite")
-            .option("header", True)
-            .option("timestampNTZFormat", CSV_TIME_FORMAT)
+            .options(**CSV_OPTIONS)
             .csv(path)
         )
         paths[file_name] = path
@@ -112,16 +114,15 @@ def export_reports(frames: dict[str, DataFrame], root: str) -> dict[str, str]:
 
 
 def exported_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Per written report: its header line and the number of data lines, read back from disk."""
+    """Per written report: its header line and the number of data records, read back from disk."""
     parts = []
     for file_name, path in paths.items():
-        header = ",".join(REPORT_FILES[file_name][0])
-        lines = spark.read.text(path)
+        records = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
         parts.append(
-            lines.agg(
+            records.agg(
                 F.lit(file_name).alias("file"),
-                F.max(F.when(F.col("value") == header, F.col("value"))).alias("header"),
-                F.count_if(F.col("value") != header).alias("data_lines"),
+                F.lit(",".join(records.columns)).alias("header"),
+                F.count("*").alias("data_lines"),
             )
         )
     out = parts[0]

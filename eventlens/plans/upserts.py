@@ -31,7 +31,8 @@ from eventlens.plans.progress import (
     rows_of_run,
 )
 
-_NO_DATE = "0001-01-01"
+# Undated rows: a day that no four-digit year can name.
+_NO_DATE = "+10000-01-01"
 
 USER_SUMMARY_COLUMNS = ("user_id", "first_seen", "last_seen", "total_events")
 
@@ -104,12 +105,12 @@ def upsert_daily_active_users(
             .repartitionByRange("day", "user_id")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        touched = [r[0] for r in new_pairs.select("day").distinct().collect()]
+        touched = [r[0] for r in new_pairs.select(F.col("day").cast("string")).distinct().collect()]
         new_pairs.write.mode("append").partitionBy("day").parquet(pairs_path)
         new_pairs.unpersist()
         pairs = spark.read.schema("user_id long, day date").parquet(pairs_path)
         recount = (
-            pairs.where(F.col("day").isin([F.lit(d.isoformat()).cast("date") for d in touched]))
+            pairs.where(F.col("day").isin([F.lit(d).cast("date") for d in touched]))
             .groupBy("day")
             .agg(F.countDistinct("user_id").alias("active_users"))
             .select(

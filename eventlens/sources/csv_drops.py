@@ -46,7 +46,7 @@ transform(raw_fields, f -> CASE
   ELSE f END)
 """
 
-_SIGNED_INTEGER = r"^[+-]?\d+$"
+_SIGNED_INTEGER = r"^[+-]?\d+\z"
 
 
 def read_csv_drops(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventlens import runs
@@ -65,19 +66,49 @@ def test_checks_fail_on_bad_data(spark):
 
 
 def test_report_files_round_trip(spark, data_root, tmp_path):
-    clean = clean_events(read_event_log(spark, f"{data_root}/sf0.001/event_log.parquet"))
+    clean = clean_events(read_event_log(spark, f"{data_root}/sf0.01/event_log.parquet"))
     frames = reports.report_frames(clean)
     paths = reports.export_reports(frames, str(tmp_path))
     for file_name, path in paths.items():
-        header = ",".join(reports.REPORT_FILES[file_name][0])
-        parts = [p for p in os.listdir(path) if p.endswith(".csv")]
-        first_lines = {open(os.path.join(path, p), encoding="utf-8").readline().rstrip("\n") for p in parts}
-        assert first_lines == {header}
-    back = spark.read.option("header", True).csv(paths["dau.csv"])
-    assert back.count() == frames["dau"].count()
-    matrix = spark.read.option("header", True).csv(paths["cohort_retention.csv"])
-    assert matrix.columns == ["cohort_month", "0", "1", "2", "3", "4", "5"]
-    assert matrix.where(F.col("5").isNull()).count() >= 1
+        report = reports._export_frame(file_name.removesuffix(".csv"), frames[file_name.removesuffix(".csv")])
+        header = reports.REPORT_FILES[file_name][0]
+        want = report.select(*[F.col(f"`{name}`").cast("string") for name in header])
+        back = spark.read.options(**reports.CSV_OPTIONS, multiLine=True).csv(path)
+        assert back.columns == list(header)
+        assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("after_stop", [40, 200])
+def test_restart_with_another_run_size_stages_nothing_twice(spark, data_root, tmp_path, after_stop):
+    from eventlens.plans import incremental
+
+    clean = clean_events(read_event_log(spark, f"{data_root}/sf0.001/event_log.parquet"))
+    whole, stopped = str(tmp_path / "whole"), str(tmp_path / "stopped")
+    incremental.incremental_stage(spark, clean, whole, batches_per_run=150)
+
+    def stop(step, run_id):
+        if step == "written":
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        incremental.incremental_stage(spark, clean, stopped, batches_per_run=150, on_step=stop)
+    incremental.incremental_stage(spark, clean, stopped, batches_per_run=after_stop)
+    first, second = (incremental.read_staging(spark, path) for path in (whole, stopped))
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_year_one_is_not_the_undated_row(spark, tmp_path):
+    from eventlens.plans import upserts
+
+    rows = [(1, "login", "0001-01-01"), (2, "login", None), (3, "login", None), (4, "login", "2024-01-01\n")]
+    raw = spark.createDataFrame(rows, "user_id long, event_type string, timestamp string")
+    raw = raw.withColumn("channel", F.lit(None).cast("string")).withColumn("loaded_at", F.lit("2024-01-02").cast("timestamp_ntz"))
+    clean = clean_events(raw)
+    assert clean.where("user_id = 4 AND event_date IS NOT NULL").count() == 0
+    path = str(tmp_path / "dau")
+    upserts.upsert_daily_active_users(spark, clean, path)
+    want = {(str(r[0]), r[1]) for r in clean.groupBy("event_date").agg(F.countDistinct("user_id")).collect()}
+    assert {(str(r[0]), r[1]) for r in upserts.read_daily_active_users(spark, path).collect()} == want
 
 
 def test_date_slice_of_staging_prunes_partitions(spark, data_root, tmp_path):
