@@ -15,6 +15,16 @@ from eventlens.session import work_root
 
 #: Documents whose language is less certain than this are rejected.
 MIN_LANGUAGE_SCORE = 0.5
+#: Tables of ids with up to this many rows go to every task; larger ones are joined by a shuffle of the texts.
+BROADCAST_IDS = 2_000_000
+
+
+def _ids(table: DataFrame, name: str) -> DataFrame:
+    """The table, written once, and marked for broadcasting if it is small enough."""
+    path = f"{work_root(table.sparkSession, name)}/ids"
+    table.write.parquet(path)
+    table = table.sparkSession.read.parquet(path)
+    return F.broadcast(table) if table.count() <= BROADCAST_IDS else table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,15 +42,15 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones: that with the smallest id."""
+    """One document of each group of similar ones: that with the smallest id, which names one document."""
     groups = similar.similar_groups(docs)
-    dropped = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    dropped = _ids(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "similar-ids")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the weighted mix begins it: not at all, once or twice."""
-    starts = mixing.mix_sources(docs).filter("starts > 0").select("doc_id", "starts")
+    starts = _ids(mixing.mix_sources(docs).filter("starts > 0").select("doc_id", "starts"), "mixed-ids")
     repeated = docs.join(starts, "doc_id").withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("starts"))))
     return repeated.select(docs.columns)
 
