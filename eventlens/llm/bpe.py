@@ -29,8 +29,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 #: Pieces that a task keeps at hand (about, before it starts afresh), and text encoded at a time.
-KEPT_PIECES = 400_000
-RUN_BYTES = 4 << 20
+KEPT_PIECES = 150_000
+RUN_BYTES = 2 << 20
+#: Words encoded by one query.
+QUERY_WORDS = 20_000
 #: Contractions in one recursive query; words that need more go on in the next.
 STEPS = 48
 
@@ -141,10 +143,11 @@ class Codec:
         self.opens[[rank for token, rank in tokens.items() if token[:1] == b" "]] = True
         self.encoded, self.decoded = Pieces(np.uint32), Pieces(np.uint8)
         self.split = regex.compile(PATTERN)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         vocabulary = pa.table({"id": pa.array(tokens.values(), pa.int32()), "hex": [t.hex() for t in tokens]})
         self.db.register("given", vocabulary)
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
+        self.db.unregister("given")
         self.db.execute(
             """CREATE TABLE merges AS
             SELECT a.id AS left_id, b.id AS right_id, v.id
@@ -155,6 +158,9 @@ class Codec:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all words one after another, and each word's number of tokens."""
+        if len(words) > QUERY_WORDS:
+            parts = [self.encode_words(words[i : i + QUERY_WORDS]) for i in range(0, len(words), QUERY_WORDS)]
+            return tuple(map(np.concatenate, zip(*parts)))
         raw = [word.encode() for word in words]
         lengths = np.fromiter(map(len, raw), np.int64, len(raw))
         data = np.frombuffer(b"".join(raw), np.uint8)

@@ -52,6 +52,8 @@ def text_runs(batch: pa.RecordBatch, column: str, limit: int = 8 * PIECE_BYTES)
         end = max(start + 1, int(np.searchsorted(at, at[start] + limit, side="right")) - 1)
         yield batch.slice(start, end - start)
         start = end
+    # Workers outlive their task, and what they hold on to adds up beside the executor's own memory.
+    pa.default_memory_pool().release_unused()
 
 
 def _pieces(data: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int]]:
