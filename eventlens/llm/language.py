@@ -123,4 +123,5 @@ def predict_language(model: LanguageModel, text: Column) -> Column:
         names, scores = model.predict(column)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 
-    return predict(text)
+    # Not to be evaluated again where a filter on its result is pushed down.
+    return predict.asNondeterministic()(text)

@@ -89,7 +89,8 @@ def text_quality(model: QualityModel, text: Column) -> Column:
     def probability(column: pa.Array) -> pa.Array:
         return pa.array(model.probability(column))
 
-    return probability(text)
+    # Not to be evaluated again where a filter on its result is pushed down.
+    return probability.asNondeterministic()(text)
 
 
 def group_expectations(scored: DataFrame, levels: list[str]) -> DataFrame:
