@@ -29,8 +29,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 #: Pieces that a task keeps at hand (about, before it starts afresh), and text encoded at a time.
-KEPT_PIECES = 150_000
-RUN_BYTES = 2 << 20
+KEPT_PIECES = 100_000
+RUN_BYTES = 1 << 19
 #: Words encoded by one query.
 QUERY_WORDS = 20_000
 #: Contractions in one recursive query; words that need more go on in the next.

@@ -14,6 +14,8 @@ from eventlens.llm.textarrays import text_bytes
 #: Slots for hashed byte sequences, as a power of two.
 SLOT_BITS = 12
 LENGTHS = (1, 2, 3)
+#: Parts in which the rows of one label are ordered for sampling.
+SAMPLE_PARTS = 64
 
 
 def gram_features(column: pa.Array) -> np.ndarray:
@@ -50,15 +52,16 @@ def fit_separator(rows: np.ndarray, positive: np.ndarray, decay: float = 1e-3, s
 
     Both classes weigh the same whatever their numbers.  Minimised by accelerated gradient steps.
     """
-    x = np.hstack([rows, np.ones((len(rows), 1))]).astype(np.float32)
     sign = np.where(positive, np.float32(1), np.float32(-1))
     share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())).astype(np.float32)
-    weights = ahead = np.zeros(x.shape[1], np.float32)
+    # The last weight is the offset; ``rows`` is large and is never copied.
+    weights = ahead = np.zeros(rows.shape[1] + 1, np.float32)
     steepest = decay + 4.0
     momentum = 1.0
     for _ in range(steps):
-        slack = np.maximum(0, 1 - sign * (x @ ahead))
-        slope = decay * ahead - 2 * (x.T @ (share * sign * slack))
+        slack = np.maximum(0, 1 - sign * (rows @ ahead[:-1] + ahead[-1]))
+        pull = share * sign * slack
+        slope = decay * ahead - 2 * np.append(pull @ rows, pull.sum())
         moved = ahead - slope / steepest
         following = (1 + (1 + 4 * momentum**2) ** 0.5) / 2
         ahead = moved + (momentum - 1) / following * (moved - weights)
@@ -92,15 +95,12 @@ def bounded_sample(docs: DataFrame, label: str, key: str, per_label: int) -> Dat
     Only the narrow columns are ordered; the texts are read for the chosen rows alone.
     """
     place = F.xxhash64(key)
-    lowest = Window.partitionBy(label).orderBy("place")
-    limits = (
-        docs.select(label, place.alias("place"))
-        .withColumn("n", F.row_number().over(lowest))
-        .filter(F.col("n") <= per_label)
-        .groupBy(label)
-        .agg(F.max("place").alias("limit"))
-        .collect()
-    )
+    lowest = docs.select(label, place.alias("place"))
+    # Most rows may have one label, so the lowest of each part are found before those of the whole.
+    for parts in ([F.pmod("place", F.lit(SAMPLE_PARTS))], []):
+        order = Window.partitionBy(label, *parts).orderBy("place")
+        lowest = lowest.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_label)
+    limits = lowest.groupBy(label).agg(F.max("place").alias("limit")).collect()
     chosen = F.lit(False)
     for name, limit in limits:
         chosen = chosen | ((F.col(label) == F.lit(name)) & (place <= F.lit(limit)))
@@ -118,7 +118,10 @@ def sampled_features(sample: DataFrame, label: str, features: Callable[[pa.Array
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([v.tobytes() for v in values], pa.binary())], ["label", "row"])
 
     kind = sample.schema[label].dataType.simpleString()
-    found = sample.select(F.col(label).alias("label"), "text").mapInArrow(rows, f"label {kind}, row binary").toPandas()
-    if found.empty:
+    found = sample.select(F.col(label).alias("label"), "text").mapInArrow(rows, f"label {kind}, row binary").toArrow()
+    if not len(found):
         return np.zeros((0, 0), np.float32), np.zeros(0, object)
-    return np.stack([np.frombuffer(v, np.float32) for v in found["row"]]), found["label"].to_numpy()
+    values = np.empty((len(found), len(found["row"][0].as_buffer()) // 4), np.float32)
+    for row, packed in zip(values, found["row"]):
+        row[:] = np.frombuffer(packed.as_buffer(), np.float32)
+    return values, found["label"].to_numpy()

@@ -93,15 +93,17 @@ def text_quality(model: QualityModel, text: Column) -> Column:
     return probability.asNondeterministic()(text)
 
 
-def group_expectations(scored: DataFrame, levels: list[str]) -> DataFrame:
+def group_expectations(scored: DataFrame, levels: list[str], path: str) -> DataFrame:
     """Expected quality of each group of the last level, shrunk level by level.
 
     ``scored`` holds ``own`` (a probability) and the level columns, outermost first.
     Returns the levels, with nulls as groups of their own, and ``expected`` and ``overall``.
+    Counts of the groups are kept at ``path``, so that each row is scored once.
     """
     names = [f"level{i}" for i in range(len(levels))]
     keys = [F.struct(F.col(level).alias("name")).alias(name) for level, name in zip(levels, names)]
-    groups = scored.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("own").alias("good"))
+    scored.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("own").alias("good")).write.parquet(path)
+    groups = scored.sparkSession.read.parquet(path)
     overall = groups.agg((F.sum("good") / F.sum("n")).alias("overall"))
     above, expected = [], "overall"
     for depth in range(1, len(levels) + 1):
@@ -141,9 +143,9 @@ def judge_quality(
     spark = docs.sparkSession
     model = fit_quality_model(docs, labels)
     own = text_quality(model, F.col("text"))
-    table = f"{work_root(spark, 'quality')}/groups"
-    group_expectations(docs.select(*levels, own.alias("own")), list(levels)).write.parquet(table)
-    groups = spark.read.parquet(table).withColumnsRenamed({f"level{i}": f"_level{i}" for i in range(len(levels))})
+    root = work_root(spark, "quality")
+    group_expectations(docs.select(*levels, own.alias("own")), list(levels), f"{root}/counts").write.parquet(f"{root}/groups")
+    groups = spark.read.parquet(f"{root}/groups").withColumnsRenamed({f"level{i}": f"_level{i}" for i in range(len(levels))})
 
     logit = lambda p: F.log(p / (1 - p))
     held = lambda p: F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
