@@ -9,9 +9,10 @@ of days (or months) in the log however active the user is, and both
 aggregates combine partially on the map side.  Exploding the set and counting
 rows per (cohort, age) then needs no join back to the events.  Operators that
 must return one row per event (``events_with_cohort``,
-``events_with_first_seen``) join a per-user aggregate back instead of using a
-window partitioned by user, so a heavy account is split by adaptive skew-join
-handling rather than sorted inside one task.  Matrices stay long until the
+``events_with_first_seen``) join a per-user table back instead of using a
+window partitioned by user.  Give them that table as read from storage: an
+aggregate right below the join would keep adaptive execution from splitting the
+busiest account over several tasks.  Matrices stay long until the
 last step and pivot over a fixed list of ages.
 """
 
@@ -37,11 +38,14 @@ def user_cohorts(staged: DataFrame) -> DataFrame:
     return _dated_users(staged).groupBy("user_id").agg(F.min("event_date").alias("cohort_date"))
 
 
-def events_with_cohort(staged: DataFrame) -> DataFrame:
-    """Every dated staged row of a known user with cohort_date and days_since_signup."""
-    dated = _dated_users(staged)
-    cohorts = user_cohorts(staged)
-    return dated.join(cohorts, "user_id", "inner").select(
+def events_with_cohort(staged: DataFrame, cohorts: DataFrame | None = None) -> DataFrame:
+    """Every dated staged row of a known user with cohort_date and days_since_signup.
+
+    ``cohorts`` is the saved result of ``user_cohorts``; without it, it is computed here.
+    """
+    if cohorts is None:
+        cohorts = user_cohorts(staged)
+    return _dated_users(staged).join(cohorts, "user_id", "inner").select(
         "user_id",
         "cohort_date",
         F.datediff("event_date", "cohort_date").cast("long").alias("days_since_signup"),
@@ -70,10 +74,19 @@ def daily_retention(counts: DataFrame) -> DataFrame:
     )
 
 
-def events_with_first_seen(clean: DataFrame) -> DataFrame:
-    """Clean events of known users with the user's earliest event time as first_seen."""
+def first_seen(clean: DataFrame) -> DataFrame:
+    """Each known user's earliest event time."""
+    return clean.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("timestamp").alias("first_seen"))
+
+
+def events_with_first_seen(clean: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    """Clean events of known users with the user's earliest event time as first_seen.
+
+    ``first`` is the saved result of ``first_seen``; without it, it is computed here.
+    """
+    if first is None:
+        first = first_seen(clean)
     known = clean.where(F.col("user_id").isNotNull())
-    first = known.groupBy("user_id").agg(F.min("timestamp").alias("first_seen"))
     return known.select("user_id", "event_type", "timestamp").join(first, "user_id", "inner")
 
 
@@ -95,8 +108,17 @@ def monthly_cohort_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-def monthly_retention_matrix(counts: DataFrame, ages: Sequence[int] = MONTH_AGES) -> DataFrame:
-    """One row per cohort month, one fraction column per month index; gaps stay NULL."""
+def _observed(rows: DataFrame, age: str) -> list[int]:
+    """The ages that occur, in order; bounded by the length of the log."""
+    return sorted(row[0] for row in rows.select(age).where(F.col(age).isNotNull()).distinct().collect())
+
+
+def monthly_retention_matrix(counts: DataFrame, ages: Sequence[int] | None = None) -> DataFrame:
+    """One row per cohort month, one fraction column per month index; gaps stay NULL.
+
+    Without ``ages``, every month index that occurs has a column.
+    """
+    ages = _observed(counts, "cohort_index") if ages is None else ages
     per_cohort = Window.partitionBy("cohort_month")
     size = F.max(F.when(F.col("cohort_index") == 0, F.col("users"))).over(per_cohort)
     rates = counts.withColumn("rate", safe_ratio(F.col("users"), size))
@@ -104,12 +126,14 @@ def monthly_retention_matrix(counts: DataFrame, ages: Sequence[int] = MONTH_AGES
     return matrix.select("cohort_month", *[F.col(str(a)).cast("double").alias(str(a)) for a in ages])
 
 
-def weekly_retention_matrix(cohorts: DataFrame, ages: Sequence[int] = WEEK_AGES) -> DataFrame:
+def weekly_retention_matrix(cohorts: DataFrame, ages: Sequence[int] | None = None) -> DataFrame:
     """Per cohort week and day N: unweighted mean of daily cohorts' rates, in percent.
 
     Cohorts without a row at an age are left out of that cell's mean; cells with
     no cohort at all are 0.0.  Percentages are rounded half to even to 1 decimal.
+    Without ``ages``, every age that occurs has a column.
     """
+    ages = _observed(cohorts, "days_since_signup") if ages is None else ages
     matrix = (
         cohorts.withColumn("cohort_week", week_label(F.col("cohort_date")))
         .groupBy("cohort_week")

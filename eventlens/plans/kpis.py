@@ -12,24 +12,26 @@ before the range, so distinct users over any range are sums of counts kept
 per (day, previous day).  That table is bounded by the calendar, not by the
 users.  A running sum over previous days, probed at every distinct request
 start, turns it into one total per (day, start).  Requests are expanded to the
-days they cover by a range join against the distinct days present (also
-bounded by the calendar) and meet those totals in an equi-join on (day, start),
+days they cover that occur in the data, so one event with a far-off date adds one
+day and not all days up to it, and meet those totals in an equi-join on (day, start),
 one row per measure; distinct counts stay exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import percent_text, round_half_even, safe_ratio
-from eventlens.operators import filters, retention
+from eventlens.operators import filters
 from eventlens.operators.filters import as_date
 from eventlens.schema import ALL_CHANNELS
 
-_NO_DATE = "0001-01-01"
+# Undated rows: a day that no four-digit year can name.
+_NO_DATE = "+10000-01-01"
 
 
 def _day_key(day: Column) -> Column:
@@ -57,17 +59,19 @@ def _first_entries(pairs: DataFrame, scope: Sequence[str], day: str, flags: Sequ
 
 
 def _span(rows: DataFrame) -> DataFrame:
-    """One row (_lo, _hi): the first and last event date of known users; safe to broadcast.
+    """One row (_days, _lo, _hi): the event dates of known users, the first and the last one.
 
-    A one-column aggregate over the input, so the counting pipeline is not run twice.
+    Safe to broadcast, as the calendar bounds it.  A one-column aggregate over the
+    input, so the counting pipeline is not run twice.
     """
     dated = rows.where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
-    return dated.agg(F.min("event_date").alias("_lo"), F.max("event_date").alias("_hi"))
+    days = dated.agg(F.collect_set("event_date").alias("_days"))
+    return days.select("_days", F.array_min("_days").alias("_lo"), F.array_max("_days").alias("_hi"))
 
 
 def _days_from(first: Column, last: Column) -> Column:
-    """Every day from ``first`` to ``last``; no rows when the range is empty or open."""
-    return F.explode(F.when(first.isNotNull() & last.isNotNull() & (first <= last), F.sequence(first, last)))
+    """Every day of ``_days`` from ``first`` to ``last``; no rows when the range is empty or open."""
+    return F.explode(F.filter("_days", lambda day: (day >= first) & (day <= last)))
 
 
 def _clipped_days(bounded: DataFrame, span: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -327,46 +331,34 @@ def explorer_request_kpis(clean: DataFrame, requests: DataFrame, key: str = "req
     )
 
 
-def dashboard_metrics(clean: DataFrame, start, end) -> DataFrame:
-    """One row of dashboard figures for an inclusive date range.
+def dashboard_metrics(tables: Mapping[str, DataFrame], start, end) -> DataFrame:
+    """One row of dashboard figures for an inclusive date range, read from saved tables.
 
+    ``tables`` holds staging and the three marts under their names (``marts.read_marts``).
     total_users and avg_events_per_user come from staged rows in the range;
-    activation_rate is the range-independent user-day ratio; dau_days,
+    activation_rate is the range-independent user-day ratio of the funnel mart; dau_days,
     cohort_rows and week_rows are the sizes of the DAU slice, the cohort slice
     (cohorts assigned on full history) and its weekly matrix.
-
-    The range figures and the activation ratio come from one aggregation over
-    the distinct (date, staged type, user) triples; the cohort figures from a
-    second plan over the per-user cohort sets.
     """
-    staged = filters.stage_events(clean)
-    in_range = F.col("event_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
-    known = F.col("user_id").isNotNull()
-    triples = staged.groupBy("event_date", "event_type", "user_id").agg(F.count(F.lit(1)).alias("rows"))
-    figures = triples.agg(
-        F.countDistinct(F.when(in_range & known, F.col("user_id"))).alias("total_users"),
-        F.sum(F.when(in_range & known, F.col("rows"))).alias("rows"),
-        F.countDistinct(F.when(in_range, F.col("event_date"))).alias("dau_days"),
-        F.count_if(known & (F.col("event_type") == "create_project")).alias("create_days"),
-        F.count_if(known & (F.col("event_type") == "signup")).alias("signup_days"),
-    ).first()
-    cohorts = filters.cohorts_between(
-        retention.daily_retention(retention.daily_cohort_counts(staged)), start, end
-    )
-    cohort_figures = cohorts.agg(
-        F.count(F.lit(1)).alias("cohort_rows"),
-        F.countDistinct(F.trunc("cohort_date", "week")).alias("week_rows"),
-    ).first()
-    users = figures["total_users"]
-    mean = figures["rows"] / users if users else None
-    activation = figures["create_days"] / figures["signup_days"] if figures["signup_days"] else 0.0
-    row = clean.sparkSession.createDataFrame(
-        [(users, mean, activation, figures["dau_days"], cohort_figures["cohort_rows"], cohort_figures["week_rows"])],
-        "total_users long, mean double, activation_rate double, dau_days long, cohort_rows long, week_rows long",
+    staged = filters.events_between(tables["stg_events"], start, end).where(F.col("user_id").isNotNull())
+    cohorts = filters.cohorts_between(tables["fct_cohort"], start, end)
+
+    def user_days(step: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("event_type") == step, F.col("users"))), F.lit(0))
+
+    # Each part is one row.
+    parts = [
+        staged.agg(F.countDistinct("user_id").alias("total_users"), F.count("user_id").alias("rows")),
+        tables["fct_funnel"].agg(user_days("create_project").alias("create_days"), user_days("signup").alias("signup_days")),
+        filters.dau_between(tables["fct_dau"], start, end).agg(F.count("*").alias("dau_days")),
+        cohorts.agg(F.count("*").alias("cohort_rows"), F.countDistinct(F.trunc("cohort_date", "week")).alias("week_rows")),
+    ]
+    row = reduce(DataFrame.crossJoin, parts).withColumn(
+        "activation_rate", F.coalesce(safe_ratio(F.col("create_days"), F.col("signup_days")), F.lit(0.0))
     )
     return row.select(
         "total_users",
-        round_half_even(F.col("mean"), 2).alias("avg_events_per_user"),
+        round_half_even(safe_ratio(F.col("rows"), F.col("total_users")), 2).alias("avg_events_per_user"),
         "activation_rate",
         percent_text(F.col("activation_rate")).alias("activation_text"),
         "dau_days",

@@ -20,6 +20,11 @@ from eventlens.operators import activity, filters, funnels, retention
 from eventlens.schema import STAGED_EVENT_SCHEMA
 
 STAGING_CLUSTER = ("user_id", "event_type")
+MART_SCHEMAS = {
+    "fct_dau": "event_date date, active_users long",
+    "fct_funnel": "event_date date, event_type string, users long",
+    "fct_cohort": "cohort_date date, days_since_signup long, users long, cohort_size long, retention_rate double",
+}
 
 
 def replace_table(
@@ -55,6 +60,14 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STAGED_EVENT_SCHEMA).parquet(path).select(*STAGED_EVENT_SCHEMA.names)
 
 
+def read_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Staging and the three marts that ``build_marts`` saved under ``root``, by name; empty tables load too."""
+    marts = {
+        name: spark.read.schema(schema).parquet(f"{root}/{name}") for name, schema in MART_SCHEMAS.items()
+    }
+    return {"stg_events": read_staging(spark, f"{root}/stg_events"), **marts}
+
+
 def full_refresh(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:
     """Rebuild staging from every clean row (late rows included), partitioned by event_date."""
     return replace_table(

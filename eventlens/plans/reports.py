@@ -10,6 +10,8 @@ headed part file each, whose name order is the key order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +22,13 @@ from eventlens.sources import clean_events, csv_events, csv_rejects, parse_csv_l
 # Text keeps its blanks and line breaks, and quotes inside a field are doubled.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Report file name -> (header columns, key to sort by, single file?)
+# Report file name -> (header columns, or None for all of the report; key to sort by; single file?)
 REPORT_FILES = {
     "users_derived.csv": (("user_id", "first_seen", "last_seen", "total_events"), "user_id", False),
     "dau.csv": (("date", "active_users", "events"), "date", True),
     "events_summary.csv": (("event_type", "total_events", "unique_users"), "event_type", False),
     "funnel.csv": (("event_type", "user_id", "conversion_rate"), "step", True),
-    "cohort_retention.csv": (("cohort_month", "0", "1", "2", "3", "4", "5"), "cohort_month", True),
+    "cohort_retention.csv": (None, "cohort_month", True),
 }
 
 
@@ -72,14 +74,17 @@ def write_sorted_events(spark: SparkSession, clean: DataFrame, path: str) -> Dat
     ).drop("file_name", "row_index")
 
 
-def report_frames(clean: DataFrame) -> dict[str, DataFrame]:
-    """The batch reports over one input: the five exported ones and the channel funnel."""
+def report_frames(clean: DataFrame, ages: Sequence[int] | None = None) -> dict[str, DataFrame]:
+    """The batch reports over one input: the five exported ones and the channel funnel.
+
+    ``ages`` are the month columns of the cohort report, by default all that occur.
+    """
     return {
         "users_derived": activity.user_summary(clean),
         "dau": activity.daily_activity(clean),
         "events_summary": activity.event_type_summary(clean),
         "funnel": funnels.funnel(clean),
-        "cohort_retention": retention.monthly_retention_matrix(retention.monthly_cohort_counts(clean)),
+        "cohort_retention": retention.monthly_retention_matrix(retention.monthly_cohort_counts(clean), ages),
         "funnel_by_channel": funnels.funnel_by_channel(funnels.first_step_events(clean)),
     }
 
@@ -104,7 +109,7 @@ def export_reports(frames: dict[str, DataFrame], root: str) -> dict[str, str]:
             out = out.coalesce(1)
         path = f"{root}/{file_name}"
         (
-            out.select(*header)
+            out.select(*(header or df.columns))
             .write.mode("overwrite")
             .options(**CSV_OPTIONS)
             .csv(path)
@@ -161,19 +166,19 @@ def report_totals(frames: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def report_export(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
+def report_export(spark: SparkSession, clean: DataFrame, root: str, ages: Sequence[int] | None = None) -> DataFrame:
     """Write the five report files and describe what was written."""
-    return exported_files(spark, export_reports(report_frames(clean), root))
+    return exported_files(spark, export_reports(report_frames(clean, ages), root))
 
 
-def batch_reports(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
+def batch_reports(spark: SparkSession, clean: DataFrame, root: str, ages: Sequence[int] | None = None) -> DataFrame:
     """Write the five report files, then give every report's row_count and total.
 
     Each report is an aggregate, kept (memory, spilling to disk) while it is
     both written and measured, so no report is computed twice.  The raw events
     are never kept.
     """
-    frames = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in report_frames(clean).items()}
+    frames = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in report_frames(clean, ages).items()}
     try:
         export_reports(frames, root)
         totals = report_totals(frames).collect()
@@ -183,13 +188,13 @@ def batch_reports(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame
     return spark.createDataFrame(totals, "report string, row_count long, total long")
 
 
-def csv_batch_reports(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+def csv_batch_reports(spark: SparkSession, lines: DataFrame, root: str, ages: Sequence[int] | None = None) -> DataFrame:
     """The batch reports over processed CSV exports, read from the table the ingest wrote."""
     processed = ingest_csv(spark, lines, f"{root}/ingest")
     clean = processed.select(
         "user_id", "event_type", "timestamp", F.to_date("timestamp").alias("event_date"), "channel"
     )
-    return batch_reports(spark, clean, f"{root}/reports")
+    return batch_reports(spark, clean, f"{root}/reports", ages)
 
 
 def batch_reports_sql(reports: dict[str, str]) -> str:
@@ -210,6 +215,7 @@ def report_export_sql(reports: dict[str, str]) -> str:
     """Reference statement of the written files: fixed headers, one data line per report row."""
     parts = []
     for file_name, (header, _, _) in REPORT_FILES.items():
+        header = header or ("cohort_month", *map(str, retention.MONTH_AGES))
         body = reports[file_name.removesuffix(".csv")]
         parts.append(f"SELECT '{file_name}' AS file, '{','.join(header)}' AS header, count(*) AS data_lines FROM ({body})")
     return "\nUNION ALL ".join(parts)

@@ -46,6 +46,13 @@ def _parsed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_csv_lines(read_csv_drops(spark, table_path(data_dir, "csv_drops")))
 
 
+def _saved(table: DataFrame, name: str) -> DataFrame:
+    """The table, written to a new folder and read from there."""
+    path = f"{work_root(table.sparkSession, name)}/{name}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 # --- cleaning and loading ---------------------------------------------------
 
 
@@ -232,7 +239,8 @@ def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_with_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retention.events_with_cohort(_staged(spark, data_dir))
+    staged = _staged(spark, data_dir)
+    return retention.events_with_cohort(staged, _saved(retention.user_cohorts(staged), "user_cohorts"))
 
 
 def daily_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +257,8 @@ def daily_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_with_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retention.events_with_first_seen(_clean(spark, data_dir))
+    clean = _clean(spark, data_dir)
+    return retention.events_with_first_seen(clean, _saved(retention.first_seen(clean), "first_seen"))
 
 
 def monthly_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,16 +266,16 @@ def monthly_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retention.monthly_retention_matrix(retention.monthly_cohort_counts(_clean(spark, data_dir)))
+    return retention.monthly_retention_matrix(retention.monthly_cohort_counts(_clean(spark, data_dir)), retention.MONTH_AGES)
 
 
 def weekly_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retention.weekly_retention_matrix(_daily_retention(spark, data_dir))
+    return retention.weekly_retention_matrix(_daily_retention(spark, data_dir), retention.WEEK_AGES)
 
 
 def dashboard_weekly_retention(spark: SparkSession, data_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
     in_range = filters.cohorts_between(_daily_retention(spark, data_dir), start, end)
-    return retention.weekly_retention_matrix(in_range)
+    return retention.weekly_retention_matrix(in_range, retention.WEEK_AGES)
 
 
 def explorer_monthly_retention(
@@ -274,7 +283,7 @@ def explorer_monthly_retention(
     start=RANGE_START, end=dt.date(2024, 6, 30),
 ) -> DataFrame:
     selected = filters.explorer_filter(_clean(spark, data_dir), channel, start, end)
-    return retention.monthly_retention_matrix(retention.monthly_cohort_counts(selected))
+    return retention.monthly_retention_matrix(retention.monthly_cohort_counts(selected), retention.MONTH_AGES)
 
 
 def explorer_daily_active_users(
@@ -374,7 +383,10 @@ def monthly_kpis(spark: SparkSession, data_dir: str, first_month: str = "2024-01
 
 
 def dashboard_metrics(spark: SparkSession, data_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
-    return kpis.dashboard_metrics(_clean(spark, data_dir), start, end)
+    """Build staging and the marts, then read the dashboard's figures from them."""
+    root = work_root(spark, "dashboard")
+    marts.build_marts(spark, _clean(spark, data_dir), root)
+    return kpis.dashboard_metrics(marts.read_marts(spark, root), start, end)
 
 
 def explore_metrics(
@@ -399,17 +411,17 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_root(spark, "batch_reports")
-    return reports.batch_reports(spark, _clean(spark, data_dir), root)
+    return reports.batch_reports(spark, _clean(spark, data_dir), root, retention.MONTH_AGES)
 
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_root(spark, "report_export")
-    return reports.report_export(spark, _clean(spark, data_dir), root)
+    return reports.report_export(spark, _clean(spark, data_dir), root, retention.MONTH_AGES)
 
 
 def csv_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_root(spark, "csv_batch_reports")
-    return reports.csv_batch_reports(spark, read_csv_drops(spark, table_path(data_dir, "csv_drops")), root)
+    return reports.csv_batch_reports(spark, read_csv_drops(spark, table_path(data_dir, "csv_drops")), root, retention.MONTH_AGES)
 
 
 # --- incremental jobs ----------------------------------------------------------------

@@ -71,7 +71,7 @@ def test_report_files_round_trip(spark, data_root, tmp_path):
     paths = reports.export_reports(frames, str(tmp_path))
     for file_name, path in paths.items():
         report = reports._export_frame(file_name.removesuffix(".csv"), frames[file_name.removesuffix(".csv")])
-        header = reports.REPORT_FILES[file_name][0]
+        header = reports.REPORT_FILES[file_name][0] or report.columns
         want = report.select(*[F.col(f"`{name}`").cast("string") for name in header])
         back = spark.read.options(**reports.CSV_OPTIONS, multiLine=True).csv(path)
         assert back.columns == list(header)

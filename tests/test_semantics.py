@@ -119,9 +119,10 @@ def test_daily_retention(clean):
 
 
 def test_monthly_matrix_counts_calendar_months(clean):
-    got = rows(retention.monthly_retention_matrix(retention.monthly_cohort_counts(clean)),
-               "cohort_month", "0", "1", "2", "3")
+    counts = retention.monthly_cohort_counts(clean)
+    got = rows(retention.monthly_retention_matrix(counts, ages=range(4)), "cohort_month", "0", "1", "2", "3")
     assert got == [("2023-12", 1.0, 1.0, None, 1.0), ("2024-01", 1.0, 0.25, None, None)]
+    assert retention.monthly_retention_matrix(counts).columns == ["cohort_month", "0", "1", "3"]
 
 
 def test_weekly_matrix_averages_only_cohorts_with_a_row(clean):
@@ -171,3 +172,19 @@ def test_explorer_requests_match_direct_filtering(clean, spark):
         assert got[rid]["users"] == direct["users"]
         assert got[rid]["avg_events_per_user"] == direct["avg_events_per_user"]
         assert got[rid]["activation_rate"] == direct["activation_rate"]
+
+
+def test_requests_keep_undated_first_and_last_days_apart(spark):
+    d = dt.date
+    days = [(1, None), (1, d(1, 1, 1)), (1, d(2024, 3, 1)), (2, d(2024, 3, 2)), (2, d(9999, 12, 31)), (3, None)]
+    clean = spark.createDataFrame(
+        [(user, "login", None if day is None else dt.datetime(day.year, day.month, day.day, 9), day, "organic") for user, day in days],
+        "user_id long, event_type string, timestamp timestamp_ntz, event_date date, channel string",
+    )
+    ranges = [(1, d(1, 1, 1), d(1, 1, 2)), (2, d(2024, 3, 1), d(9999, 12, 31)), (3, None, d(2024, 3, 1)), (4, d(2024, 4, 1), d(2024, 5, 1))]
+    requests = spark.createDataFrame([(*r, "All") for r in ranges], "request_id long, start_date date, end_date date, choice string")
+    got = rows(kpis.explorer_request_kpis(clean, requests), "request_id", "users", "avg_events_per_user")
+    assert got == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 2.0), (4, 0, None)]
+    staged = filters.stage_events(clean)
+    got = rows(kpis.dashboard_request_kpis(staged, requests, F.lit(0.0)), "request_id", "total_users", "avg_events_per_user")
+    assert got == [(1, 1, 1.0), (2, 2, 1.5), (3, 0, None), (4, 0, None)]
