@@ -147,6 +147,45 @@ def weekly_retention_matrix(cohorts: DataFrame, ages: Sequence[int] | None = Non
     return matrix.select("cohort_week", *cells)
 
 
+def _every_age(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """(scope..., cohort, age, retention) cells with a row for each cohort at each age that its scope has.
+
+    Cohorts and ages are bounded by the calendar.
+    """
+    ages = cells.groupBy(*scope).agg(F.collect_set("age").alias("_ages"))
+    cohorts = cells.select(*scope, "cohort").distinct()
+    grid = cohorts.join(ages, list(scope)) if scope else cohorts.crossJoin(F.broadcast(ages))
+    return grid.select(*scope, "cohort", F.explode("_ages").alias("age")).join(cells, [*scope, "cohort", "age"], "left")
+
+
+def monthly_heatmap(counts: DataFrame) -> DataFrame:
+    """Cells (cohort, age, retention) of the monthly matrix at every observed month index; gaps stay NULL."""
+    size = F.max(F.when(F.col("cohort_index") == 0, F.col("users"))).over(Window.partitionBy("cohort_month"))
+    rate = safe_ratio(F.col("users"), size)
+    return _every_age(counts.select(F.col("cohort_month").alias("cohort"), F.col("cohort_index").alias("age"), rate.alias("retention")))
+
+
+def weekly_heatmap(cohorts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Cells (scope..., cohort, age, retention) of the weekly matrix, in percent, at every observed age.
+
+    ``scope`` names columns of ``cohorts``, each value of which has a heatmap of its own.
+    """
+    means = cohorts.groupBy(*scope, week_label(F.col("cohort_date")).alias("cohort"), F.col("days_since_signup").alias("age")).agg(
+        round_half_even(F.avg("retention_rate") * F.lit(100.0), 1).alias("retention")
+    )
+    return _every_age(means, scope).fillna(0.0, ["retention"])
+
+
+def retention_heatmaps(monthly_counts: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Both heatmaps, a row per cell: heatmap ('monthly' or 'weekly'), cohort, age, retention."""
+    return (
+        monthly_heatmap(monthly_counts)
+        .withColumn("heatmap", F.lit("monthly"))
+        .unionByName(weekly_heatmap(cohorts).withColumn("heatmap", F.lit("weekly")))
+        .select("heatmap", "cohort", "age", "retention")
+    )
+
+
 # Reference statements over the clean rows (``clean``) and staged rows (``staged``) for DuckDB.
 USER_COHORTS_SQL = """
 SELECT user_id, min(event_date) AS cohort_date FROM staged
@@ -233,3 +272,18 @@ EXPLORER_MONTHLY_RETENTION_SQL = monthly_matrix_sql(
         "AND TIMESTAMP '2024-06-30 00:00:00' AND user_id IS NOT NULL",
     )
 )
+
+RETENTION_HEATMAPS_SQL = f"""
+WITH m AS ({MONTHLY_COHORT_COUNTS_SQL}),
+w AS (
+  SELECT CAST(date_trunc('week', cohort_date) AS DATE) AS monday, days_since_signup AS age, avg(retention_rate) AS rate
+  FROM ({DAILY_RETENTION_SQL}) GROUP BY 1, 2)
+SELECT 'monthly' AS heatmap, c.cohort_month AS cohort, a.cohort_index AS age,
+       m.users::DOUBLE / (SELECT users FROM m z WHERE z.cohort_month = c.cohort_month AND z.cohort_index = 0) AS retention
+FROM (SELECT DISTINCT cohort_month FROM m) c CROSS JOIN (SELECT DISTINCT cohort_index FROM m) a
+LEFT JOIN m ON m.cohort_month = c.cohort_month AND m.cohort_index = a.cohort_index
+UNION ALL
+SELECT 'weekly', CAST(c.monday AS VARCHAR) || '/' || CAST(c.monday + 6 AS VARCHAR), a.age, coalesce(round_even(w.rate * 1000, 0) / 10, 0.0)
+FROM (SELECT DISTINCT monday FROM w) c CROSS JOIN (SELECT DISTINCT age FROM w) a
+LEFT JOIN w ON w.monday = c.monday AND w.age = a.age
+"""

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import percent_text, round_half_even, safe_ratio
-from eventlens.operators import filters
+from eventlens.operators import filters, funnels, retention
 from eventlens.operators.filters import as_date
 from eventlens.schema import ALL_CHANNELS
 
@@ -367,6 +367,45 @@ def dashboard_metrics(tables: Mapping[str, DataFrame], start, end) -> DataFrame:
     )
 
 
+def dashboard_pages(tables: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:
+    """All that the dashboard shows for each request (request_id, start_date, end_date), a row per value.
+
+    ``tables`` holds staging and the three marts (``marts.read_marts``).  Panels are
+    'kpi', 'dau', 'funnel' (over all days) and 'retention' (cohorts that start in the
+    range); ``position`` is a value's place in its panel.  Requests lacking a date have no page.
+    """
+    asked = requests.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).select("request_id", "start_date", "end_date")
+    totals = funnels.funnel_totals(tables["fct_funnel"])
+    steps = {row["event_type"]: row["users"] for row in totals.collect()}
+    activation = steps.get("create_project", 0) / steps["signup"] if steps.get("signup") else 0.0
+
+    kpi = dashboard_request_kpis(tables["stg_events"], asked, F.lit(activation))
+    names = ("total_users", "avg_events_per_user", "activation_rate")
+    figures = F.array(*[F.struct(F.lit(i).alias("place"), F.lit(n).alias("label"), F.col(n).cast("double").alias("value")) for i, n in enumerate(names)])
+
+    def in_range(table: DataFrame, day: str) -> DataFrame:
+        """The rows of each request's range: requests expand to the days that the table has."""
+        days = table.agg(F.collect_set(day).alias("_days"))
+        wanted = asked.crossJoin(F.broadcast(days)).select("request_id", _days_from(F.col("start_date"), F.col("end_date")).alias(day))
+        return wanted.join(table, day)
+
+    no_age = F.lit(None).cast("long").alias("age")
+    dau = in_range(tables["fct_dau"], "event_date")
+    heatmap = retention.weekly_heatmap(in_range(tables["fct_cohort"], "cohort_date"), ["request_id"])
+    panels = {
+        "kpi": kpi.select("request_id", F.inline(figures)).select("request_id", "place", "label", no_age, "value"),
+        "dau": dau.select("request_id", F.unix_date("event_date").alias("place"), F.col("event_date").cast("string").alias("label"), no_age, F.col("active_users").alias("value")),
+        # Two rows at most.
+        "funnel": asked.crossJoin(F.broadcast(totals)).select("request_id", F.col("step").alias("place"), F.col("event_type").alias("label"), no_age, F.col("users").alias("value")),
+        "retention": heatmap.select("request_id", F.lit(0).alias("place"), F.col("cohort").alias("label"), "age", F.col("retention").alias("value")),
+    }
+    rows = reduce(DataFrame.unionByName, [df.withColumn("panel", F.lit(name)) for name, df in panels.items()])
+    shown = Window.partitionBy("request_id", "panel").orderBy("place", "label", "age")
+    return rows.select(
+        "request_id", "panel", F.row_number().over(shown).cast("long").alias("position"), "label", "age", F.col("value").cast("double").alias("value")
+    )
+
+
 def explore_metrics(clean: DataFrame, channel: str, start, end) -> DataFrame:
     """One row of explorer figures for a channel and time range, recomputed after filtering.
 
@@ -504,3 +543,32 @@ SELECT agg.users::BIGINT AS users, round_even(agg.mean * 100, 0) / 100 AS avg_ev
        (SELECT count(DISTINCT event_date) FROM f)::BIGINT AS active_days, agg.cm::BIGINT AS cohort_months
 FROM agg
 """
+
+
+def dashboard_pages_sql(daily_retention_sql: str) -> str:
+    """Reference statement of the dashboard pages, given a statement of the cohort mart rows."""
+    return f"""
+WITH req AS (
+  SELECT request_id, start_date, end_date FROM range_requests
+  WHERE surface = 'dashboard' AND start_date IS NOT NULL AND end_date IS NOT NULL),
+kpi AS (SELECT * FROM ({DASHBOARD_REQUESTS_BATCH_SQL}) JOIN req USING (request_id)),
+dau AS (SELECT event_date, count(DISTINCT user_id) AS n FROM staged WHERE event_date IS NOT NULL GROUP BY 1),
+steps AS (
+  SELECT event_type, sum(n) AS n FROM (
+    SELECT event_date, event_type, count(DISTINCT user_id) AS n FROM staged WHERE event_type <> 'other' GROUP BY 1, 2) GROUP BY 1),
+cells AS (
+  SELECT request_id, CAST(date_trunc('week', cohort_date) AS DATE) AS monday, days_since_signup AS age, avg(retention_rate) AS rate
+  FROM req JOIN ({daily_retention_sql}) ON cohort_date BETWEEN start_date AND end_date GROUP BY 1, 2, 3),
+grid AS (
+  SELECT * FROM (SELECT DISTINCT request_id, monday FROM cells) JOIN (SELECT DISTINCT request_id, age FROM cells) USING (request_id)),
+shown AS (
+  SELECT request_id, 'kpi' AS panel, 1 AS place, 'total_users' AS label, NULL::BIGINT AS age, total_users::DOUBLE AS value FROM kpi
+  UNION ALL SELECT request_id, 'kpi', 2, 'avg_events_per_user', NULL, avg_events_per_user FROM kpi
+  UNION ALL SELECT request_id, 'kpi', 3, 'activation_rate', NULL, activation_rate FROM kpi
+  UNION ALL SELECT request_id, 'dau', 0, CAST(event_date AS VARCHAR), NULL, n FROM req JOIN dau ON event_date BETWEEN start_date AND end_date
+  UNION ALL SELECT request_id, 'funnel', CASE event_type WHEN 'signup' THEN 1 ELSE 3 END, event_type, NULL, n FROM req, steps
+  UNION ALL SELECT request_id, 'retention', 0, CAST(monday AS VARCHAR) || '/' || CAST(monday + 6 AS VARCHAR), age,
+         coalesce(round_even(rate * 1000, 0) / 10, 0.0) FROM grid LEFT JOIN cells USING (request_id, monday, age))
+SELECT request_id, panel, row_number() OVER (PARTITION BY request_id, panel ORDER BY place, label, age) AS position, label, age, value
+FROM shown
+"""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import activity, audits, filters, funnels, quality, retention
+from eventlens.operators import activity, audits, filters, funnels, lifecycle, quality, retention, scoring
 from eventlens.plans import kpis, marts, reports
 from eventlens.schema import ALL_CHANNELS
 from eventlens.session import work_root
@@ -389,6 +389,14 @@ def dashboard_metrics(spark: SparkSession, data_dir: str, start=RANGE_START, end
     return kpis.dashboard_metrics(marts.read_marts(spark, root), start, end)
 
 
+def dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build staging and the marts, then prepare every recorded dashboard request's page from them."""
+    root = work_root(spark, "dashboard_pages")
+    marts.build_marts(spark, _clean(spark, data_dir), root)
+    requests = read_range_requests(spark, table_path(data_dir, "range_requests")).where(F.col("surface") == "dashboard")
+    return kpis.dashboard_pages(marts.read_marts(spark, root), requests)
+
+
 def explore_metrics(
     spark: SparkSession, data_dir: str, channel: str = EXPLORER_CHANNEL, start=RANGE_START, end=RANGE_END
 ) -> DataFrame:
@@ -532,3 +540,27 @@ def first_touch_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     from eventlens.operators import attribution
 
     return attribution.first_touch_channels(_clean(spark, data_dir))
+
+
+# --- how users come, stay and leave --------------------------------------------------
+
+
+def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.growth_accounting(_clean(spark, data_dir))
+
+
+def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.ordered_funnel(_clean(spark, data_dir))
+
+
+def early_action_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = _clean(spark, data_dir)
+    return lifecycle.early_action_retention(clean, _saved(retention.user_cohorts(clean), "user_cohorts"))
+
+
+def retention_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.retention_heatmaps(retention.monthly_cohort_counts(_clean(spark, data_dir)), _daily_retention(spark, data_dir))
+
+
+def return_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.return_scores(_saved(scoring.user_days(_clean(spark, data_dir)), "user_days"))

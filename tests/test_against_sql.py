@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from eventlens import runs
-from eventlens.operators import activity, attribution, audits, filters, funnels, quality, retention
+from eventlens.operators import activity, attribution, audits, filters, funnels, lifecycle, quality, retention
 from eventlens.plans import incremental, kpis, marts, reports
 from eventlens.sources.event_log import CLEAN_EVENTS_SQL
 from tests.conftest import assert_same_rows, data_dirs, duckdb_rows
@@ -75,6 +75,11 @@ CASES = {
         runs.dashboard_metrics,
         over(kpis.dashboard_metrics_sql(retention.DAILY_RETENTION_SQL, funnels.ACTIVATION_RATE_SQL)),
     ),
+    "dashboard_pages": (runs.dashboard_pages, over(kpis.dashboard_pages_sql(retention.DAILY_RETENTION_SQL))),
+    "growth_accounting": (runs.growth_accounting, over(lifecycle.GROWTH_ACCOUNTING_SQL)),
+    "ordered_funnel": (runs.ordered_funnel, over(lifecycle.ORDERED_FUNNEL_SQL)),
+    "early_action_retention": (runs.early_action_retention, over(lifecycle.EARLY_ACTION_RETENTION_SQL)),
+    "retention_heatmaps": (runs.retention_heatmaps, over(retention.RETENTION_HEATMAPS_SQL)),
     "weekly_active_users": (runs.weekly_active_users, over(attribution.WEEKLY_ACTIVE_USERS_SQL)),
     "rolling_active_users": (runs.rolling_active_users, over(attribution.ROLLING_ACTIVE_USERS_SQL)),
     "channel_daily_active_users": (runs.channel_daily_active_users, over(attribution.CHANNEL_DAILY_ACTIVE_USERS_SQL)),
@@ -93,7 +98,9 @@ CASES = {
 
 # Matrix cells that average rates may differ by one step of the last decimal
 # where the exact mean lies on a rounding point and float sums differ in order.
-ROUNDING_STEP = {"weekly_retention_matrix": 0.1 + 1e-9, "dashboard_weekly_retention": 0.1 + 1e-9}
+ROUNDING_STEP = dict.fromkeys(
+    ("weekly_retention_matrix", "dashboard_weekly_retention", "retention_heatmaps", "dashboard_pages"), 0.1 + 1e-9
+)
 
 
 @pytest.mark.parametrize("data_dir", data_dirs())
