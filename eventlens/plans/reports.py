@@ -16,8 +16,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import activity, funnels, retention
-from eventlens.sources import clean_events, csv_events, csv_rejects, parse_csv_lines, unreadable_events
+from eventlens.operators import activity, funnels, quality, retention
+from eventlens.plans import marts
+from eventlens.sources import clean_events, csv_events, csv_rejects, parse_csv_lines, read_csv_files, unreadable_events
 
 # Text keeps its blanks and line breaks, and quotes inside a field are doubled.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -58,6 +59,23 @@ def append_csv_to_raw(spark: SparkSession, clean: DataFrame, csv_rows: DataFrame
     return spark.read.parquet(path).select(*columns)
 
 
+def warehouse_cycle(spark: SparkSession, raw: DataFrame, csv_path: str, root: str) -> DataFrame:
+    """The whole warehouse run over the raw event rows and the CSV files below ``csv_path``.
+
+    Clean events are loaded, CSV events appended, staging and the three marts rebuilt and
+    checked.  Returns, per table written below ``root``, its row_count, its measure and
+    how many of its checks fail.
+    """
+    clean = write_and_read_clean(spark, raw, root)
+    events = append_csv_to_raw(spark, clean, ingest_csv(spark, read_csv_files(spark, csv_path), root), root)
+    marts.build_marts(spark, events.withColumn("event_date", F.to_date("timestamp")), root)
+    tables = marts.read_marts(spark, root)
+    loaded = events.agg(F.lit("events_raw").alias("table_name"), F.count("*").alias("row_count"), F.count("user_id").alias("measure"))
+    checks = quality.quality_report(tables["stg_events"], tables["fct_cohort"])
+    failed = checks.groupBy("table_name").agg(F.count_if(~F.col("passed")).alias("failed_checks"))
+    return loaded.unionByName(marts.table_measures(tables)).join(failed, "table_name", "left").fillna(0, ["failed_checks"])
+
+
 def write_sorted_events(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:
     """Write clean events globally ordered by user then time (NULLs last); return them in storage order.
 

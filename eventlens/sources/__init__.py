@@ -6,6 +6,7 @@ from eventlens.sources.csv_drops import (
     csv_rejects,
     parse_csv_lines,
     read_csv_drops,
+    read_csv_files,
 )
 from eventlens.sources.event_log import (
     clean_events,
@@ -24,6 +25,7 @@ __all__ = [
     "csv_rejects",
     "parse_csv_lines",
     "read_csv_drops",
+    "read_csv_files",
     "read_event_log",
     "read_range_requests",
     "table_path",

@@ -1,4 +1,4 @@
-"""CSV export files, stored one physical line per row, parsed with Spark expressions.
+"""CSV export files, or their lines stored one per row, parsed with Spark expressions.
 
 Each file's first line is its header (``user_id,event_type,timestamp`` and
 optionally ``channel``).  Lines lose one trailing carriage return, line 1 loses
@@ -15,7 +15,7 @@ readable event time.  The first failing rule names a rejected line's reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import lower_text, parse_event_time
@@ -54,6 +54,25 @@ def read_csv_drops(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CSV_DROPS_SCHEMA).parquet(path)
 
 
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all CSV files below ``path``: file_name, line_no (1 for the header), line.
+
+    A line feed inside quotes belongs to its record.  Files are read in parts and put in
+    order file by file, so one file's lines must fit on one executor's disk.
+    """
+    physical = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+        F.col("value"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"),
+    )
+    in_file = Window.partitionBy("file_name").orderBy("place")
+    before = F.coalesce(F.sum("quotes").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    numbered = physical.withColumn("begins", (before % 2 == 0).cast("long")).withColumn("line_no", F.sum("begins").over(in_file))
+    parts = F.sort_array(F.collect_list(F.struct("place", "value")))
+    return numbered.groupBy("file_name", "line_no").agg(F.array_join(parts["value"], "\n").alias("line"))
+
+
 def _split(df: DataFrame) -> DataFrame:
     return df.withColumn("raw_fields", F.expr(_SPLIT_FIELDS)).withColumn(
         "fields", F.expr(_UNQUOTE_FIELDS)

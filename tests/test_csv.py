@@ -168,3 +168,22 @@ def test_quarantine_summary_counts_rejects_per_batch(spark, data_dir):
         parse_csv_lines(spark.createDataFrame(lines, CSV_DROPS_SCHEMA)),
     )
     assert_same_rows([tuple(r) for r in summary.collect()], want)
+
+
+def test_csv_files_keep_records_and_their_numbers(spark, tmp_path):
+    from eventlens.sources import read_csv_files
+
+    # Files made up for the test.
+    (tmp_path / "a.csv").write_bytes(b'user_id,event_type,timestamp\r\n1,"log\nin",2024-01-01\r\n\r\n2,login,\r\n')
+    (tmp_path / "deep").mkdir()
+    (tmp_path / "deep" / "b.csv").write_bytes(b"user_id,event_type,timestamp\n3,logout,2024-01-02")
+    (tmp_path / "empty.csv").write_bytes(b"")
+    rows = {(r["file_name"].rsplit("/", 1)[1], r["line_no"]): r["line"] for r in read_csv_files(spark, str(tmp_path)).collect()}
+    assert rows == {
+        ("a.csv", 1): "user_id,event_type,timestamp\r",
+        ("a.csv", 2): '1,"log\nin",2024-01-01\r',
+        ("a.csv", 3): "\r",
+        ("a.csv", 4): "2,login,\r",
+        ("b.csv", 1): "user_id,event_type,timestamp",
+        ("b.csv", 2): "3,logout,2024-01-02",
+    }
