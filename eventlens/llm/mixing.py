@@ -131,10 +131,14 @@ def mix_sources(
         .filter((F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
         .select("key", "target", "id", F.floor(F.col("id") / 10_000).alias("stretch"), F.lit(1).alias("one"))
     )
-    ranked = running_start(filled, ["key"], "stretch", [F.col("id")], "one", "rank").select(
+    ranked = running_start(filled, ["key"], "stretch", [F.col("id")], "one", "rank").select("key", "rank", "target")
+    # A source smaller than a block may meet no point at all: ranks that the schedule leaves out follow at its end.
+    whole = targets.withColumn("words", F.round("target").cast("long")).filter("words > 0")
+    every = whole.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("words") - 1) / block))).alias("rank"), "target")
+    slots_of = ranked.unionByName(every.join(ranked, ["key", "rank"], "left_anti")).select(
         "key", "rank", (F.col("rank") * block).alias("from"), F.least((F.col("rank") + 1) * F.lit(block), F.round("target")).cast("long").alias("to")
     )
-    taken_slots = ranked.filter(F.col("to") > F.col("from"))
+    taken_slots = slots_of.filter(F.col("to") > F.col("from"))
 
     deals = max(1, documents // 10_000)
     shuffled = running_start(
