@@ -2,7 +2,8 @@
 
 Every page is cut into its elements.  The subtrees outside running text are hashed and
 counted per host; one that recurs on many pages of its host is part of the site's
-template and is deleted.  Elements that name themselves as menus, notices, forms and
+template and is deleted.  Pages with the same main text count as one, so a copied page
+does not turn its own lists and sections into template.  Elements that name themselves as menus, notices, forms and
 the like go too, so hosts with few pages are also served.  Of a page with an article,
 the article is the main text.
 """
@@ -11,8 +12,8 @@ from __future__ import annotations
 
 import html as entities
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Container, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A subtree is template from this many pages of its host, and this share of them.
+#: A subtree is template from this many pages of its host with different main texts, and this share of them.
 MIN_PAGES = 10
 MIN_SHARE = 0.01
 #: Up to this many template subtrees (8 bytes each) are sent to every task; more are joined.
@@ -137,15 +138,27 @@ def read_page(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     return elements, blocks
 
 
+def main_article(elements: list[Element]) -> set[int]:
+    """The ids of the page's longest article, or else of its main element, and of all elements around it."""
+    found = max((e for e in elements if e.name in ("article", "main")), key=lambda e: (e.name == "article", e.size), default=None)
+    around = set()
+    while found is not None:
+        around.add(id(found))
+        found = found.parent
+    return around
+
+
 def subtree_keys(host: str, html: str, elements: list[Element]) -> list[int | None]:
     """A hash of host and markup for each element that may be template; None for the others.
 
-    Running text, and a subtree that holds most of the page's text, is content however often it recurs.
+    Running text, the page's article, and a subtree that holds most of the page's text, is content however often it recurs.
     """
     total = max((element.size for element in elements if element.parent.parent is None), default=0)
     seed = xxhash.xxh3_64_intdigest(host.encode())
+    article = main_article(elements)
     return [
-        None if e.prose or 2 * e.size > total or not e.size else xxhash.xxh3_64_intdigest(html[e.start : e.end].encode(), seed) >> 1 for e in elements
+        None if e.prose or 2 * e.size > total or not e.size or id(e) in article else xxhash.xxh3_64_intdigest(html[e.start : e.end].encode(), seed) >> 1
+        for e in elements
     ]
 
 
@@ -153,6 +166,11 @@ def main_text(host: str, html: str, is_template: Callable[[int], bool]) -> str:
     """The page's main text, its blocks apart by an empty line."""
     elements, blocks = read_page(html)
     deleted = {id(e) for e, key in zip(elements, subtree_keys(host, html, elements)) if key is not None and is_template(key)}
+    return joined_text(blocks, deleted)
+
+
+def joined_text(blocks: list[tuple[Element, str]], deleted: Container[int] = ()) -> str:
+    """The text of the blocks outside asides and ``deleted`` elements; of those in articles alone, if there are any."""
 
     def stays(element: Element | None) -> bool:
         if element.aside:
@@ -172,15 +190,17 @@ def host_of(url: Column) -> Column:
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each subtree's host, key and the hashes of the main texts that it stands beside."""
     for batch in batches:
-        found: Counter = Counter()
+        found = defaultdict(set)
         for host, html in zip(*(column.to_pylist() for column in batch.columns)):
-            keys = subtree_keys(host, html or "", read_page(html or "")[0])
-            found.update((host, key) for key in {*keys} - {None})
-        hosts, keys = zip(*found) if found else ((), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), pa.array(keys, pa.int64()), pa.array(found.values(), pa.int64())], ["host", "key", "pages"]
-        )
+            elements, blocks = read_page(html or "")
+            content = xxhash.xxh3_64_intdigest(joined_text(blocks).encode()) >> 1
+            for key in {*subtree_keys(host, html or "", elements)} - {None}:
+                found[host, key].add(content)
+        rows = [(host, key, content) for (host, key), contents in found.items() for content in contents]
+        hosts, keys, contents = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(keys, pa.int64()), pa.array(contents, pa.int64())], ["host", "key", "content"])
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE, broadcast_limit: int = BROADCAST_SUBTREES) -> DataFrame:
@@ -188,15 +208,15 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
 
     Character references are decoded, and white space within a block becomes one space.
     A null or empty html, or a page of template alone, gives an empty text.  Pages with a
-    null url count as one host.  Repeated rows each count and are each returned.
+    null url count as one host.  Repeated rows are each returned, and count as one page.
     """
     spark = pages.sparkSession
     given = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html")
     hosts = given.groupBy("host").agg(F.count("*").alias("host_pages"))
-    subtrees = given.select("host", "html").mapInArrow(_subtrees, "host string, key long, pages long")
+    subtrees = given.select("host", "html").mapInArrow(_subtrees, "host string, key long, content long")
     template = (
         subtrees.groupBy("host", "key")
-        .agg(F.sum("pages").alias("pages"))
+        .agg(F.count_distinct("content").alias("pages"))
         .filter(F.col("pages") >= min_pages)
         .join(hosts, "host")
         .filter(F.col("pages") >= F.col("host_pages") * min_share)
