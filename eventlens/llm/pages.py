@@ -4,8 +4,9 @@ Every page is cut into its elements.  The subtrees outside running text are hash
 counted per host; one that recurs on many pages of its host is part of the site's
 template and is deleted.  Pages with the same main text count as one, so a copied page
 does not turn its own lists and sections into template.  Elements that name themselves as menus, notices, forms and
-the like go too, so hosts with few pages are also served.  Of a page with an article,
-the article is the main text.
+the like go too, so hosts with few pages are also served; a name alone never removes an
+article, what is around one, or most of a page.  Of a page with an article, the article
+is the main text.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", r
 
 
 class Element:
-    __slots__ = ("name", "parent", "start", "end", "aside", "article", "prose", "size")
+    __slots__ = ("name", "parent", "start", "end", "aside", "named", "article", "prose", "size")
 
     def __init__(self, name: str, parent: Element | None, start: int, attributes: str = ""):
         self.name, self.parent, self.start, self.end, self.size = name, parent, start, start, 0
@@ -59,10 +60,10 @@ class Element:
         inside = parent is not None and parent.article
         self.article = inside or name in ("article", "main")
         self.prose = parent is not None and (above.prose or name in PROSE)
-        named = name not in ("html", "body", "main") and any(
+        self.named = name not in ("html", "body", "main") and any(
             word in ASIDE_NAMES for value in NAMES.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())
         )
-        self.aside = parent is not None and (above.aside or name in ASIDE or named or (name == "header" and not inside))
+        self.aside = parent is not None and (above.aside or name in ASIDE or (name == "header" and not inside))
 
 
 def read_page(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
@@ -135,9 +136,27 @@ def read_page(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             element.size += len(words)
             element = element.parent
     root.end = len(html)
+    mark_named(elements, root.size)
     return elements, blocks
 
 
+def mark_named(elements: list[Element], total: int) -> None:
+    """Marks as aside what names itself so, unless it is or holds an article, or holds most of the page's text.
+
+    An article with such a name, as comments have, does not save what is around it, unless it is the page's longest.
+    """
+    if not any(e.named for e in elements):
+        return
+    held = main_article(elements)
+    for e in elements:
+        if e.name in ("article", "main") and not e.named and not e.aside:
+            while e is not None and id(e) not in held:
+                held.add(id(e))
+                e = e.parent
+    for e in elements:  # Parents come before their children.
+        e.aside = e.aside or e.parent.aside or (e.named and e.name != "article" and id(e) not in held and 2 * e.size <= total)
+
+
 def main_article(elements: list[Element]) -> set[int]:
     """The ids of the page's longest article, or else of its main element, and of all elements around it."""
     found = max((e for e in elements if e.name in ("article", "main")), key=lambda e: (e.name == "article", e.size), default=None)
@@ -151,13 +170,14 @@ def main_article(elements: list[Element]) -> set[int]:
 def subtree_keys(host: str, html: str, elements: list[Element]) -> list[int | None]:
     """A hash of host and markup for each element that may be template; None for the others.
 
-    Running text, the page's article, and a subtree that holds most of the page's text, is content however often it recurs.
+    Running text, the page's article, and a subtree that holds most of the page's text and is not named as an aside, is content
+    however often it recurs.
     """
     total = max((element.size for element in elements if element.parent.parent is None), default=0)
     seed = xxhash.xxh3_64_intdigest(host.encode())
     article = main_article(elements)
     return [
-        None if e.prose or 2 * e.size > total or not e.size or id(e) in article else xxhash.xxh3_64_intdigest(html[e.start : e.end].encode(), seed) >> 1
+        None if e.prose or (2 * e.size > total and not e.named) or not e.size or id(e) in article else xxhash.xxh3_64_intdigest(html[e.start : e.end].encode(), seed) >> 1
         for e in elements
     ]
 
