@@ -27,6 +27,13 @@ def _ids(table: DataFrame, name: str) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_IDS else table
 
 
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """The documents, written once, with a number in ``_row`` that tells them apart: ids may be null or repeated."""
+    path = f"{work_root(docs.sparkSession, name)}/rows"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
@@ -42,16 +49,20 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones: that with the smallest id, which names one document."""
-    groups = similar.similar_groups(docs)
-    dropped = _ids(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "similar-ids")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of similar ones: that with the smallest id, or any if all ids are null."""
+    rows = _numbered(docs, "similar-rows")
+    groups = similar.similar_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    turn = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    firsts = groups.join(rows.select("_row", turn.alias("turn")), "_row").groupBy("component_id").agg(F.min("turn")["_row"].alias("_row"))
+    dropped = _ids(groups.join(firsts, "_row", "left_anti").select("_row"), "similar-ids")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the weighted mix begins it: not at all, once or twice."""
-    starts = _ids(mixing.mix_sources(docs).filter("starts > 0").select("doc_id", "starts"), "mixed-ids")
-    repeated = docs.join(starts, "doc_id").withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("starts"))))
+    rows = _numbered(docs, "mixed-rows")
+    starts = _ids(mixing.mix_sources(rows, row_column="_row").filter("starts > 0").select("_row", "starts"), "mixed-ids")
+    repeated = rows.join(starts, "_row").withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("starts"))))
     return repeated.select(docs.columns)
 
 

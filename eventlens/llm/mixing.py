@@ -85,6 +85,7 @@ def mix_sources(
     mix_share: float = MIX_SHARE,
     max_passes: int = MAX_PASSES,
     slots: int = SLOTS,
+    row_column: str | None = None,
 ) -> DataFrame:
     """How much of each document the mix takes: the row's columns but the text, with
     size, source_size, target and taken, all in words.
@@ -93,6 +94,7 @@ def mix_sources(
     is how many passes begin the document.  Order is by a hash of id and text, so
     reruns agree.  Documents without words, or with a null text, have size 0 and are
     never taken.  A null source is a source.  Repeated rows are separate documents.
+    ``row_column`` names a column of numbers that tell the rows apart, to be returned too.
     """
     spark = docs.sparkSession
     root = work_root(spark, "mix")
@@ -102,7 +104,7 @@ def mix_sources(
         F.struct(F.col(source_column).alias("name")).alias("key"),
         C.word_count(F.col("text")).alias("size"),
         F.xxhash64("doc_id", "text").alias("place"),
-        F.monotonically_increasing_id().alias("row"),
+        (F.col(row_column) if row_column else F.monotonically_increasing_id()).alias("row"),
     ).write.parquet(f"{root}/sizes")
     rows = spark.read.parquet(f"{root}/sizes")
 
@@ -173,4 +175,5 @@ def mix_sources(
         "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
         F.coalesce("starts", F.lit(0)).cast("int").alias("starts"),
+        *([F.col("row").alias(row_column)] if row_column else []),
     )
