@@ -22,9 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A subtree is template from this many pages of its host with different main texts, and this share of them.
+#: A subtree is template from this many pages of its host with different main texts, however large the host is.
 MIN_PAGES = 10
-MIN_SHARE = 0.01
 #: Up to this many template subtrees (8 bytes each) are sent to every task; more are joined.
 BROADCAST_SUBTREES = 2_000_000
 
@@ -209,21 +208,22 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each subtree's host, key and the hashes of the main texts that it stands beside."""
+def _subtrees(batches: Iterator[pa.RecordBatch], enough: int) -> Iterator[pa.RecordBatch]:
+    """Each subtree's key with hashes of the main texts that it stands beside: all, or the ``enough`` that make it template."""
     for batch in batches:
         found = defaultdict(set)
         for host, html in zip(*(column.to_pylist() for column in batch.columns)):
             elements, blocks = read_page(html or "")
             content = xxhash.xxh3_64_intdigest(joined_text(blocks).encode()) >> 1
             for key in {*subtree_keys(host, html or "", elements)} - {None}:
-                found[host, key].add(content)
-        rows = [(host, key, content) for (host, key), contents in found.items() for content in contents]
-        hosts, keys, contents = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(keys, pa.int64()), pa.array(contents, pa.int64())], ["host", "key", "content"])
+                if len(found[key]) < enough:
+                    found[key].add(content)
+        keys = [key for key, contents in found.items() for _ in contents]
+        contents = [content for contents in found.values() for content in contents]
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(contents, pa.int64())], ["key", "content"])
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE, broadcast_limit: int = BROADCAST_SUBTREES) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, broadcast_limit: int = BROADCAST_SUBTREES) -> DataFrame:
     """page_id, url, text and n_chars (code points) of every page (page_id, url, html).
 
     Character references are decoded, and white space within a block becomes one space.
@@ -232,16 +232,9 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
     """
     spark = pages.sparkSession
     given = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html")
-    hosts = given.groupBy("host").agg(F.count("*").alias("host_pages"))
-    subtrees = given.select("host", "html").mapInArrow(_subtrees, "host string, key long, content long")
-    template = (
-        subtrees.groupBy("host", "key")
-        .agg(F.count_distinct("content").alias("pages"))
-        .filter(F.col("pages") >= min_pages)
-        .join(hosts, "host")
-        .filter(F.col("pages") >= F.col("host_pages") * min_share)
-        .select("key")
-    )
+    # A key is a hash of its host too.
+    subtrees = given.select("host", "html").mapInArrow(lambda batches: _subtrees(batches, min_pages), "key long, content long")
+    template = subtrees.groupBy("key").agg(F.count_distinct("content").alias("pages")).filter(F.col("pages") >= min_pages).select("key")
     few = template.limit(broadcast_limit + 1).toPandas()["key"].to_numpy(np.int64)
     shared = spark.sparkContext.broadcast(frozenset(few.tolist())) if len(few) <= broadcast_limit else None
     if shared is None:
