@@ -1,11 +1,11 @@
-"""The operators applied to the tables of a folder: documents, pages, embeddings and labels."""
+"""The operators applied to the tables of a folder: documents, pages, embeddings, labels and benchmark."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import ann, attribution, bpe, language, lines, mixing, pages, quality, similar, warc
+from eventlens.llm import alignment, ann, attribution, bpe, contamination, language, lines, merkle, mixing, pages, quality, similar, warc
 from eventlens.session import work_root
 
 
@@ -69,3 +69,36 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return pages.extract_main_text(_table(spark, folder, "pages"))
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf and proof in a Merkle manifest, tested against altered texts.
+
+    Line feeds are taken out of the texts of about half of the documents; only documents
+    without any still lead to the root.
+    """
+    docs = _table(spark, folder, "documents")
+    leaf = lambda text: merkle.leaf_hash(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    found = F.when(altered, leaf(F.translate("text", "\n", ""))).otherwise(leaf(F.col("text")))
+    proven = merkle.prove(docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), found.alias("found")))
+    folded = proven.withColumn("folded_root", merkle.fold(F.col("found"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_hash(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that every document shares with benchmark items, and a digest of the items' ids."""
+    found = contamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    names = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens in two vocabularies, how they are linked, and a digest of the groups."""
+    aligned = alignment.align_tokenizers(_table(spark, folder, "documents"), alignment.read_tokenizers())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
