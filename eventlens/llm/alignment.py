@@ -10,6 +10,7 @@ the documents again and looks each pair up, checked against the pair stored at i
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache, reduce
@@ -17,20 +18,24 @@ from functools import lru_cache, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from eventlens.llm.bpe import ragged, range_hashes
+from eventlens.llm.bpe import PATTERN, ragged, range_hashes
 from eventlens.llm.textarrays import mix, text_bytes, text_runs
 from eventlens.session import work_root
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 
-#: Text encoded by one call.
-CALL_BYTES = 1 << 18
+#: Text aligned at a time, and encoded by one call.
+RUN_BYTES = 2 << 20
+CALL_BYTES = 1 << 16
+#: Stretches up to this length go through the faster of two libraries, which fails on very long runs of white space.
+FAST_BYTES = 1 << 18
 #: Pairs that one hash and its counts hold; about 25 bytes each in every worker.  More pairs take more passes.
 MAX_PAIRS = 4_000_000
 #: Counts in one row of a vector, and vectors summed by one task.
@@ -54,12 +59,23 @@ class Spelling:
         return self.data[ragged(self.starts[ids], self.sizes[ids])].tobytes() == text
 
 
-def _byte_level(tokenizer: Tokenizer) -> Spelling:
-    """Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on."""
+def _byte_level(vocabulary: str) -> tuple[Spelling, tiktoken.Encoding, np.ndarray]:
+    """The spelling of a byte-level vocabulary, an encoder that gives ranks of merges, and the token of each rank.
+
+    Such vocabularies write printable bytes as themselves and the others, in order, from U+0100 on.
+    """
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [byte for byte in range(256) if byte not in plain]
     byte_of = {chr(byte): byte for byte in plain} | {chr(0x100 + n): byte for n, byte in enumerate(others)}
-    return Spelling([bytes(byte_of[c] for c in tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
+    model = json.loads(vocabulary)["model"]
+    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    ranked = list(dict.fromkeys([*byte_of, *merged]))
+    spelled = lambda token: bytes(map(byte_of.__getitem__, token))
+    tokens = [b""] * (max(model["vocab"].values()) + 1)
+    for token in ranked:
+        tokens[model["vocab"][token]] = spelled(token)
+    ranks = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={spelled(token): n for n, token in enumerate(ranked)}, special_tokens={})
+    return Spelling(tokens), ranks, np.array([model["vocab"][token] for token in ranked], np.int64)
 
 
 def _pieces(model: SentencePieceProcessor) -> Spelling:
@@ -111,7 +127,8 @@ class Aligner:
         self.a = Tokenizer.from_str(byte_level)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=pieces)
-        self.a_spelling, self.b_spelling = _byte_level(self.a), _pieces(self.b)
+        self.a_spelling, self.a_ranks, self.a_ids = _byte_level(byte_level)
+        self.b_spelling = _pieces(self.b)
 
     def encode(self, stretches: list[bytes]) -> list[tuple[int, np.ndarray, np.ndarray]]:
         """Both token lists of stretches that follow one another, as (stretches covered, a, b).
@@ -120,7 +137,10 @@ class Aligner:
         """
         text = b"".join(stretches)
         spoken = text.decode()
-        a = np.array(self.a.encode(spoken, add_special_tokens=False).ids, np.int64)
+        if len(text) <= FAST_BYTES:
+            a = self.a_ids[self.a_ranks.encode_to_numpy(spoken, disallowed_special=())]
+        else:
+            a = np.array(self.a.encode(spoken, add_special_tokens=False).ids, np.int64)
         b = np.array(self.b.encode(spoken[1:]), np.int64)
         if self.a_spelling.spells(a, text) and self.b_spelling.spells(b, text):
             return [(len(stretches), a, b)]
@@ -235,7 +255,7 @@ def _count_pairs(texts: DataFrame, model) -> DataFrame:
         own = aligner(*model.value)
         keys, totals = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            for run in text_runs(batch, "text"):
+            for run in text_runs(batch, "text", RUN_BYTES):
                 aligned, order, first = own.align(*text_bytes(run.column("text")))
                 whole = _whole_texts(aligned, order, first)
                 starts = np.concatenate([[0], aligned.link_ends])
@@ -304,7 +324,7 @@ def _look_up(texts: DataFrame, model, counts: PairCounts) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(*model.value)
         for batch in batches:
-            for run in text_runs(batch, "text"):
+            for run in text_runs(batch, "text", RUN_BYTES):
                 aligned, order, first = own.align(*text_bytes(run.column("text")))
                 whole = _whole_texts(aligned, order, first)
                 count, best = shared.value.look_up(aligned.links())
