@@ -3,10 +3,8 @@
 Each file's first line is its header (``user_id,event_type,timestamp`` and
 optionally ``channel``).  Lines lose one trailing carriage return, line 1 loses
 a leading byte-order mark, and empty lines are skipped.  Fields split on commas
-outside double quotes: the split pieces are folded left to right with
-``aggregate`` and re-joined while a field has an odd number of quotes.  A quoted
-field loses its quotes and ``""`` becomes one quote.  Empty fields are NULL; the
-text ``NA`` is not.
+outside double quotes.  A quoted field loses its quotes and ``""`` becomes one
+quote.  Empty fields are NULL; the text ``NA`` is not.
 
 A line is accepted when its field count equals the header's, ``user_id`` is
 empty or a signed 64-bit decimal integer, and ``timestamp`` is empty or a
@@ -21,22 +19,8 @@ from pyspark.sql import functions as F
 from eventlens.functions import lower_text, parse_event_time
 from eventlens.schema import CHANNEL_LABELS, CSV_DROPS_SCHEMA
 
-# Fold comma-split pieces into fields, joining pieces while the quote count is odd.
-_SPLIT_FIELDS = """
-aggregate(
-  split(body, ',', -1),
-  named_struct('done', cast(array() as array<string>), 'cur', cast(null as string)),
-  (acc, piece) -> named_struct(
-    'done', IF((length(IF(acc.cur IS NULL, piece, concat(acc.cur, ',', piece)))
-                - length(replace(IF(acc.cur IS NULL, piece, concat(acc.cur, ',', piece)), '"', ''))) % 2 = 0,
-               array_append(acc.done, IF(acc.cur IS NULL, piece, concat(acc.cur, ',', piece))),
-               acc.done),
-    'cur', IF((length(IF(acc.cur IS NULL, piece, concat(acc.cur, ',', piece)))
-               - length(replace(IF(acc.cur IS NULL, piece, concat(acc.cur, ',', piece)), '"', ''))) % 2 = 0,
-              CAST(NULL AS STRING),
-              IF(acc.cur IS NULL, piece, concat(acc.cur, ',', piece)))),
-  acc -> IF(acc.cur IS NULL, acc.done, array_append(acc.done, acc.cur)))
-"""
+# A field after its comma: text outside quotes, and quoted parts that may hold commas.
+_FIELD_AFTER_COMMA = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 # A field wrapped in quotes loses them, and a doubled quote inside becomes one.
 _UNQUOTE_FIELDS = """
@@ -57,26 +41,90 @@ def read_csv_drops(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """The records of all CSV files below ``path``: file_name, line_no (1 for the header), line.
 
-    A line feed inside quotes belongs to its record.  Files are read in parts and put in
-    order file by file, so one file's lines must fit on one executor's disk.
+    A quote opens a field only at its start, and a line feed inside an open field belongs to
+    its record.  If no later quote closes the field, the opening one was a stray: its record
+    ends with its line.  So one damaged value never takes other records with it.
+
+    Large files are read in blocks by several tasks.  Whether a block begins inside a field
+    follows from a short summary of each block before it, and so do its record numbers.
     """
-    physical = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path).select(
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
         F.col("value"),
-        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"),
+        *_quote_effects(F.col("value")),
+    )
+    lines = _composed(lines, ["file_name", "block"], "place")
+    in_block = Window.partitionBy("file_name", "block").orderBy("place")
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.max_by("through", "place").alias("whole"), F.min_by("closes", F.when(F.col("closes").isNotNull(), F.col("place"))).alias("closes")
+    )
+    blocks = _composed(blocks.select("file_name", "block", "closes", "whole.*"), ["file_name"], "block").select(
+        "file_name",
+        "block",
+        _after(F.lag("through").over(in_file), F.lit(False)).alias("begins_open"),
+        F.first("closes", ignorenulls=True).over(in_file.rowsBetween(1, Window.unboundedFollowing)).alias("later_closes"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("place")
-    before = F.coalesce(F.sum("quotes").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    numbered = physical.withColumn("begins", (before % 2 == 0).cast("long")).withColumn("line_no", F.sum("begins").over(in_file))
-    parts = F.sort_array(F.collect_list(F.struct("place", "value")))
+    is_open = _after(F.lag("through").over(in_block), F.col("begins_open"))
+    closed_later = F.first("closes", ignorenulls=True).over(in_block.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    continues = is_open & F.coalesce(closed_later, F.col("later_closes"), F.lit(False))
+    records = lines.join(blocks, ["file_name", "block"]).select("file_name", "block", "place", "value", (~continues).cast("long").alias("begins"))
+
+    counts = records.groupBy("file_name", "block").agg(F.sum("begins").alias("records"))
+    before = F.coalesce(F.sum("records").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    numbered = records.join(counts.select("file_name", "block", before.alias("before")), ["file_name", "block"])
+    numbered = numbered.withColumn("line_no", F.col("before") + F.sum("begins").over(in_block))
+    parts = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
     return numbered.groupBy("file_name", "line_no").agg(F.array_join(parts["value"], "\n").alias("line"))
 
 
+# What stands between the quotes of a field, and fields that end within their line.  A quote
+# closes a field if a comma or the line's end follows; a doubled one is part of the text.
+_FIELD_END = r"(?=,|\r?\z)"
+_QUOTED = r'[^"]*+(?:(?:""|"(?!"|,|\r?\z))[^"]*+)*+'
+_WHOLE_FIELD = rf'(?:"{_QUOTED}"{_FIELD_END}|(?!")[^,]*+)'
+_LEFT_OPEN = rf'(?:{_WHOLE_FIELD},)*+"{_QUOTED}\z'
+# The rest of a field that an earlier line left open, up to the first quote that is not doubled.
+_REST = r'\A[^"]*+(?:""[^"]*+)*+'
+
+
+def _quote_effects(line: Column) -> list[Column]:
+    """What a line does to a field: ``closes`` one left open before it, ``fixed`` or ``turns`` the state after it.
+
+    ``closes`` is null if the line has no quote that could tell, and false if its first
+    quotes begin a field of their own, which shows that no field was open.  ``fixed``
+    is whether a field is open after the line whatever was before; where that depends on
+    the state before, it is null, and ``turns`` tells whether the line reverses that state.
+    """
+    has = lambda pattern: line.rlike(pattern)
+    plain = ~F.contains(line, F.lit('"'))
+    opens = F.when(plain, False).otherwise(has(rf"\A{_LEFT_OPEN}"))
+    empty_field = has(r'\A(?:[^"]*,)?""' + _FIELD_END)
+    closes = F.when(plain, None).when(empty_field, False).when(has(rf"{_REST}\z"), None).otherwise(has(rf'{_REST}"{_FIELD_END}'))
+    after_open = F.when(closes.isNull(), True).when(closes, has(rf'{_REST}",{_LEFT_OPEN}')).otherwise(opens)
+    return [closes.alias("closes"), F.when(opens == after_open, opens).alias("fixed"), (opens & ~after_open).alias("turns")]
+
+
+def _composed(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Adds ``through``: the joint effect (fixed, turns) of each row and all before it within its keys."""
+    upto = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = rows.withColumn("_turns", F.sum(F.col("turns").cast("int")).over(upto))
+    last = F.last(F.when(F.col("fixed").isNotNull(), F.struct("fixed", "_turns")), ignorenulls=True).over(upto)
+    since = (F.col("_turns") - F.coalesce(F.col("_last._turns"), F.lit(0))) % 2 == 1
+    through = F.struct((F.col("_last.fixed") != since).alias("fixed"), since.alias("turns"))
+    return counted.withColumn("_last", last).withColumn("through", through).drop("_turns", "_last")
+
+
+def _after(through: Column, start: Column) -> Column:
+    """The state that an effect leads to from ``start``; ``start`` itself where there is none."""
+    return F.coalesce(through["fixed"], through["turns"] != start, start)
+
+
 def _split(df: DataFrame) -> DataFrame:
-    return df.withColumn("raw_fields", F.expr(_SPLIT_FIELDS)).withColumn(
-        "fields", F.expr(_UNQUOTE_FIELDS)
-    )
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), "body"), F.lit(_FIELD_AFTER_COMMA), 1)
+    return df.withColumn("raw_fields", raw_fields).withColumn("fields", F.expr(_UNQUOTE_FIELDS))
 
 
 def _field(fields: Column, position: Column) -> Column:

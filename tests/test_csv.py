@@ -187,3 +187,94 @@ def test_csv_files_keep_records_and_their_numbers(spark, tmp_path):
         ("b.csv", 1): "user_id,event_type,timestamp",
         ("b.csv", 2): "3,logout,2024-01-02",
     }
+
+
+def open_after(text, at, inside):
+    """Whether a quoted field is left open at the end of a line, read from ``at``."""
+    while True:
+        if not inside:
+            if text[at : at + 1] == '"':
+                inside, at = True, at + 1
+                continue
+            comma = text.find(",", at)
+            if comma < 0:
+                return False
+            at = comma + 1
+            continue
+        quote = text.find('"', at)
+        if quote < 0:
+            return True
+        if text[quote + 1 : quote + 2] == '"':
+            at = quote + 2
+        elif text[quote + 1 :] in ("", "\r"):
+            return False
+        elif text[quote + 1] == ",":
+            inside, at = False, quote + 2
+        else:
+            at = quote + 1
+
+
+def closing_place(text):
+    """Where a line ends a field left open before it; False if it begins fields of its own, None if nothing tells."""
+    if re.match(r'(?:[^"]*,)?""(?=,|\r?\Z)', text):
+        return False
+    rest = re.match(r'[^"]*(?:""[^"]*)*', text).end()
+    if rest == len(text):
+        return None
+    return rest + 1 if re.match(r",|\r?\Z", text[rest + 1 :]) else False
+
+
+def records_of(lines):
+    records, first = [], 0
+    while first < len(lines):
+        last, is_open = first, open_after(lines[first], 0, False)
+        while is_open:
+            follower = next((n for n in range(last + 1, len(lines)) if closing_place(lines[n]) is not None), None)
+            if follower is None or closing_place(lines[follower]) is False:
+                break
+            last, after = follower, closing_place(lines[follower])
+            is_open = lines[last][after : after + 1] == "," and open_after(lines[last], after + 1, False)
+        records.append("\n".join(lines[first : last + 1]))
+        first = last + 1
+    return records
+
+
+@pytest.mark.parametrize("block", ["128m", "60b"])
+def test_records_are_found_whatever_block_they_lie_in(spark, tmp_path, block):
+    import random
+
+    from eventlens.sources import read_csv_files
+
+    # Lines made up for the test, most of them with damaged quotes.
+    draw, want = random.Random(7), {}
+    pieces = ['"', '""', ",", "a", '5" x', "\r", '"b"', ',"', '",', ',"c,d"', ',""', '","', 'x"y']
+    for number in range(40):
+        lines = ["".join(draw.choice(pieces if draw.random() < 0.5 else ["a", ","]) for _ in range(draw.randrange(6))) for _ in range(40)]
+        lines[-1] += "z"
+        (tmp_path / f"{number}.csv").write_bytes("\n".join(lines).encode())
+        want |= {(f"{number}.csv", n): record for n, record in enumerate(records_of(lines), 1)}
+    settings = {"spark.sql.files.maxPartitionBytes": block, "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = {(r["file_name"].rsplit("/", 1)[1], r["line_no"]): r["line"] for r in read_csv_files(spark, str(tmp_path)).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got == want
+
+
+def test_a_stray_quote_costs_one_record(spark, tmp_path):
+    from eventlens.sources import read_csv_files
+
+    # An export made up for the test, with an inch sign, a quote that nothing closes and one very long value.
+    lines = ["user_id,event_type,timestamp"] + [f'{n},"login, again",2024-01-01' if n % 3 else f"{n},login,2024-01-01" for n in range(100)]
+    lines[20:20] = ['7,5" screen,2024-01-02', '8,"open,2024-01-03', '9,"' + 'a,""b' * 100_000 + '",2024-01-04']
+    (tmp_path / "a.csv").write_text("\n".join(lines) + "\n")
+    stored = spark.createDataFrame([("a.csv", n, line) for n, line in enumerate(lines, 1)], CSV_DROPS_SCHEMA)
+    read = parse_csv_lines(read_csv_files(spark, str(tmp_path)))
+    for kept in (csv_events, csv_rejects):
+        want = [tuple(r)[1:] for r in kept(parse_csv_lines(stored)).collect()]
+        assert_same_rows([tuple(r)[1:] for r in kept(read).collect()], want)
+    assert csv_events(read).count() == 101 and csv_rejects(read).count() == 2
