@@ -12,26 +12,24 @@ latest date (one row per load batch), the marks are derived from that short
 list, and each run broadcasts its batches' marks (bounded by
 ``batches_per_run``) to a single pass over its rows.
 
-The table is partitioned by (event_date, run_id).  A run writes its own
-partitions in dynamic-overwrite mode and then commits a progress row, so an
-interrupted run is retried without duplicating or losing rows, and readers see
-only committed runs.
+The table is partitioned by (event_date, run_id).  A run is planned, writes its own
+partitions in dynamic-overwrite mode and then commits its batches (see ``progress``).  An
+interrupted run is repeated as it was planned, so it overwrites the partitions it had
+left, and readers see only committed runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.operators.filters import stage_events
-from eventlens.plans.progress import Progress, commit_progress, committed_runs, last_progress, next_run_id, plan_runs, rows_of_run
+from eventlens.plans.progress import Progress, StepHook, commit_progress, committed_runs, last_progress, planned_runs, rows_of_run
 from eventlens.schema import STAGED_EVENT_SCHEMA
 
-StepHook = Callable[[str, int], None]
-
 
 def batch_marks(clean: DataFrame, after, mark_in) -> list[tuple]:
     """Per pending load batch, ascending: (loaded_at, high-water mark before it, its own max date).
@@ -94,17 +92,10 @@ def incremental_stage(
     after its commit ("committed"), which lets a caller stop a job part-way.
     """
     done = last_progress(spark, path)
-    pending = batch_marks(clean, done.last_loaded_at, done.mark)
-    runs = plan_runs(pending, batches_per_run)
-    if max_runs is not None:
-        runs = runs[:max_runs]
-    for run in runs:
-        # A stopped run's files keep an id that is never committed, whatever the next run's size.
-        run_id = next_run_id(spark, path)
-        marks = spark.createDataFrame(
-            [(loaded_at, mark) for loaded_at, mark, _ in run], "loaded_at timestamp_ntz, mark date"
-        )
-        kept = stage_run(rows_of_run(clean, done.last_loaded_at, [b[0] for b in run]), marks)
+    pending = {batch[0]: batch for batch in batch_marks(clean, done.last_loaded_at, done.mark)}
+    for run_id, run in islice(planned_runs(spark, path, done, list(pending), batches_per_run), max_runs):
+        marks = spark.createDataFrame([pending[batch][:2] for batch in run], "loaded_at timestamp_ntz, mark date")
+        kept = stage_run(rows_of_run(clean, done.last_loaded_at, run), marks)
         (
             kept.withColumn("run_id", F.lit(run_id).cast("long"))
             .repartitionByRange("event_date", "user_id", "event_type", "timestamp")
@@ -116,9 +107,8 @@ def incremental_stage(
         )
         if on_step:
             on_step("written", run_id)
-        dates = [m for m in (done.mark, *(b[2] for b in run)) if m is not None]
-        done = Progress(run_id, run[-1][0], max(dates) if dates else None)
-        commit_progress(spark, path, done)
+        latest = [max((date for date in pending[batch][1:] if date is not None), default=None) for batch in run]
+        done = commit_progress(spark, path, run_id, run, latest)
         if on_step:
             on_step("committed", run_id)
     return done

@@ -448,6 +448,16 @@ class _Stop(RuntimeError):
     """Raised to stop a job part-way."""
 
 
+def _stop_after_write(run: int):
+    """A step hook that stops a job when the given run has written its rows but not committed them."""
+
+    def stop(step: str, run_id: int) -> None:
+        if step == "written" and run_id == run:
+            raise _Stop("stopped before commit")
+
+    return stop
+
+
 def incremental_stage_restart(spark: SparkSession, data_dir: str, batches_per_run: int = 64) -> DataFrame:
     """Incremental staging stopped twice and restarted; must equal an uninterrupted run.
 
@@ -461,12 +471,8 @@ def incremental_stage_restart(spark: SparkSession, data_dir: str, batches_per_ru
     clean = _clean(spark, data_dir)
     incremental.incremental_stage(spark, clean, path, batches_per_run, max_runs=2)
 
-    def crash_after_write(step: str, run_id: int) -> None:
-        if step == "written" and run_id == 3:
-            raise _Stop("stopped before commit")
-
     try:
-        incremental.incremental_stage(spark, clean, path, batches_per_run, on_step=crash_after_write)
+        incremental.incremental_stage(spark, clean, path, batches_per_run, on_step=_stop_after_write(3))
     except _Stop:
         pass
     incremental.incremental_stage(spark, clean, path, batches_per_run)
@@ -497,16 +503,22 @@ def stage_gap_report(spark: SparkSession, data_dir: str, batches_per_run: int =
 
 
 def user_summary_upsert(spark: SparkSession, data_dir: str, batches_per_run: int = 64) -> DataFrame:
-    """Merge load batches into the per-user summary, re-merging one run to show it changes nothing."""
+    """Merge load batches into the per-user summary.
+
+    The job is stopped once after a run has written its rows, so this run is merged twice.
+    """
     from eventlens.plans import upserts
 
     path = f"{work_root(spark, 'users_derived')}/users_derived"
     clean = _clean(spark, data_dir)
-    upserts.upsert_user_summary(spark, clean, path, batches_per_run)
+    try:
+        upserts.upsert_user_summary(spark, clean, path, batches_per_run, on_step=_stop_after_write(2))
+    except _Stop:
+        upserts.upsert_user_summary(spark, clean, path, batches_per_run)
     return upserts.read_user_summary(spark, path)
 
 
-def dau_mart_upsert(spark: SparkSession, data_dir: str, batches_per_run: int = 64) -> DataFrame:
+def dau_mart_upsert(spark: SparkSession, data_dir: str, batches_per_run: int = 128) -> DataFrame:
     """Keep the DAU table current by replacing only the dates each run touches."""
     from eventlens.plans import upserts
 
