@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import activity, funnels, quality, retention
+from eventlens.operators import facts, funnels, quality, retention
 from eventlens.plans import marts
 from eventlens.sources import clean_events, csv_events, csv_rejects, parse_csv_lines, read_csv_files, unreadable_events
 
@@ -92,18 +92,26 @@ def write_sorted_events(spark: SparkSession, clean: DataFrame, path: str) -> Dat
     ).drop("file_name", "row_index")
 
 
-def report_frames(clean: DataFrame, ages: Sequence[int] | None = None) -> dict[str, DataFrame]:
-    """The batch reports over one input: the five exported ones and the channel funnel.
+def save_facts(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
+    """Write what the reports need of the log, in one pass over it, and return the written table."""
+    reduced = facts.event_facts(clean)
+    reduced.write.mode("overwrite").parquet(f"{root}/event_facts")
+    return spark.read.schema(reduced.schema).parquet(f"{root}/event_facts")
+
+
+def report_frames(reduced: DataFrame, ages: Sequence[int] | None = None) -> dict[str, DataFrame]:
+    """The batch reports over one table of event facts: the five exported ones and the channel funnel.
 
     ``ages`` are the month columns of the cohort report, by default all that occur.
     """
+    events = facts.first_events(reduced)
     return {
-        "users_derived": activity.user_summary(clean),
-        "dau": activity.daily_activity(clean),
-        "events_summary": activity.event_type_summary(clean),
-        "funnel": funnels.funnel(clean),
-        "cohort_retention": retention.monthly_retention_matrix(retention.monthly_cohort_counts(clean), ages),
-        "funnel_by_channel": funnels.funnel_by_channel(funnels.first_step_events(clean)),
+        "users_derived": facts.user_summary(reduced),
+        "dau": facts.daily_activity(reduced),
+        "events_summary": facts.event_type_summary(reduced),
+        "funnel": funnels.funnel(events),
+        "cohort_retention": retention.monthly_retention_matrix(retention.monthly_cohort_counts(events), ages),
+        "funnel_by_channel": funnels.funnel_by_channel(funnels.first_step_events(events)),
     }
 
 
@@ -186,17 +194,17 @@ def report_totals(frames: dict[str, DataFrame]) -> DataFrame:
 
 def report_export(spark: SparkSession, clean: DataFrame, root: str, ages: Sequence[int] | None = None) -> DataFrame:
     """Write the five report files and describe what was written."""
-    return exported_files(spark, export_reports(report_frames(clean, ages), root))
+    return exported_files(spark, export_reports(report_frames(save_facts(spark, clean, root), ages), root))
 
 
 def batch_reports(spark: SparkSession, clean: DataFrame, root: str, ages: Sequence[int] | None = None) -> DataFrame:
     """Write the five report files, then give every report's row_count and total.
 
-    Each report is an aggregate, kept (memory, spilling to disk) while it is
-    both written and measured, so no report is computed twice.  The raw events
-    are never kept.
+    All reports read one stored reduction of the log.  Each is kept (memory, spilling to
+    disk) while it is both written and measured, so none is computed twice.
     """
-    frames = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in report_frames(clean, ages).items()}
+    frames = report_frames(save_facts(spark, clean, root), ages)
+    frames = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in frames.items()}
     try:
         export_reports(frames, root)
         totals = report_totals(frames).collect()

@@ -67,7 +67,7 @@ def test_checks_fail_on_bad_data(spark):
 
 def test_report_files_round_trip(spark, data_root, tmp_path):
     clean = clean_events(read_event_log(spark, f"{data_root}/sf0.01/event_log.parquet"))
-    frames = reports.report_frames(clean)
+    frames = reports.report_frames(reports.save_facts(spark, clean, str(tmp_path)))
     paths = reports.export_reports(frames, str(tmp_path))
     for file_name, path in paths.items():
         report = reports._export_frame(file_name.removesuffix(".csv"), frames[file_name.removesuffix(".csv")])
