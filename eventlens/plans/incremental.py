@@ -51,16 +51,17 @@ def batch_marks(clean: DataFrame, after, mark_in) -> list[tuple]:
 
 
 def stage_run(clean_rows: DataFrame, marks: DataFrame) -> DataFrame:
-    """Rows of one run that the policy appends.
+    """Rows of one run that the policy appends, with a hash that spreads equal ones over tasks.
 
     ``marks`` holds (loaded_at, mark) for the run's batches; it is broadcast,
     its size bounded by the run length.
     """
-    staged = stage_events(clean_rows, carry=("loaded_at", "timestamp"))
+    hashed = clean_rows.withColumn("row_hash", F.xxhash64(*clean_rows.columns))
+    staged = stage_events(hashed, carry=("loaded_at", "row_hash"))
     kept = staged.join(F.broadcast(marks), "loaded_at", "inner").where(
         F.col("mark").isNull() | (F.col("event_date") > F.col("mark"))
     )
-    return kept.select("user_id", "event_type", "event_date", "timestamp")
+    return kept.select("user_id", "event_type", "event_date", "row_hash")
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
@@ -98,8 +99,8 @@ def incremental_stage(
         kept = stage_run(rows_of_run(clean, done.last_loaded_at, run), marks)
         (
             kept.withColumn("run_id", F.lit(run_id).cast("long"))
-            .repartitionByRange("event_date", "user_id", "event_type", "timestamp")
-            .drop("timestamp")
+            .repartitionByRange("event_date", "user_id", "event_type", "row_hash")
+            .drop("row_hash")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date", "run_id")

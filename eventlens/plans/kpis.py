@@ -11,7 +11,8 @@ range exactly once at the first day in it, the day whose previous day falls
 before the range, so distinct users over any range are sums of counts kept
 per (day, previous day).  That table is bounded by the calendar, not by the
 users.  A running sum over previous days, probed at every distinct request
-start, turns it into one total per (day, start).  Requests are expanded to the
+start, turns it into one total per (day, start).  The reduced rows and the counts are
+stored first, so a batch of requests reads the log once.  Requests are expanded to the
 days they cover that occur in the data, so one event with a far-off date adds one
 day and not all days up to it, and meet those totals in an equi-join on (day, start),
 one row per measure; distinct counts stay exact.
@@ -29,11 +30,18 @@ from eventlens.functions import percent_text, round_half_even, safe_ratio
 from eventlens.operators import filters, funnels, retention
 from eventlens.operators.filters import as_date
 from eventlens.schema import ALL_CHANNELS
+from eventlens.session import work_root
 
 # Undated rows: a day that no four-digit year can name.
 _NO_DATE = "+10000-01-01"
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """The table, written once, for steps that read it several times."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _day_key(day: Column) -> Column:
     """Join key for a day; undated rows share one sentinel key."""
     return F.coalesce(day, F.lit(_NO_DATE).cast("date"))
@@ -153,10 +161,11 @@ def dashboard_request_kpis(staged: DataFrame, requests: DataFrame, activation: C
     A request sums the counts of its days whose previous day falls before its
     start, so the request side never meets individual users.
     """
-    per_day_user = (
+    per_day_user = _stored(
         staged.where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
         .groupBy("event_date", "user_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.count(F.lit(1)).alias("rows")),
+        f"{work_root(staged.sparkSession, 'request-days')}/visits",
     )
     first_visits = (
         _first_entries(per_day_user, (), "event_date", ())
@@ -171,7 +180,7 @@ def dashboard_request_kpis(staged: DataFrame, requests: DataFrame, activation: C
     )
     req = requests.select("request_id", "start_date", "end_date")
     bounded = req.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
-    span = _span(staged)
+    span = _span(per_day_user)
     request_days = _clipped_days(bounded, span, ("request_id",)).drop("end_date")
     starts = request_days.select("start").distinct()
     totals = _totals_from_starts(first_visits.unionByName(day_rows), ("measure",), ("n",), starts, span)
@@ -261,17 +270,17 @@ def explorer_request_kpis(clean: DataFrame, requests: DataFrame, key: str = "req
     the end day counts a user whose previous day is before start as well, so
     every figure is a sum over per-day counts with no user-level join.
     """
-    # One shuffle by user serves the cross-channel regrouping and both windows;
-    # after the reduction a user holds at most one row per channel and day.
-    rows = _explorer_rows(clean).repartition("user_id")
+    # After the reduction a user holds at most one row per channel and day.
+    root = work_root(clean.sparkSession, "request-days")
+    rows = _stored(_explorer_rows(clean), f"{root}/visits")
     everywhere = rows.groupBy("day", "user_id").agg(
         F.sum("typed").alias("typed"),
         F.sum("typed_mid").alias("typed_mid"),
         F.bool_or("any_mid").alias("any_mid"),
         *[F.bool_or(c).alias(c) for c in ("signup", "signup_mid", "create", "create_mid")],
     )
-    all_counts = _explorer_day_counts(everywhere, ())
-    channel_counts = _explorer_day_counts(rows, ("channel",))
+    all_counts = _stored(_explorer_day_counts(everywhere, ()), f"{root}/first_visits")
+    channel_counts = _stored(_explorer_day_counts(rows, ("channel",)), f"{root}/channel_first_visits")
     req = requests.select(F.col(key).alias("_key"), "choice", "start_date", "end_date")
     result_key = key
     key = "_key"
@@ -280,7 +289,8 @@ def explorer_request_kpis(clean: DataFrame, requests: DataFrame, key: str = "req
     is_all = F.col("choice") == ALL_CHANNELS
 
     # Bounded requests: whole days from start to the day before end, midnight rows of the end day.
-    span = _span(clean)
+    dated = F.when(F.col("day") != F.lit(_NO_DATE).cast("date"), F.col("day")).alias("event_date")
+    span = _span(rows.select("user_id", dated))
     request_days = _clipped_days(req.where(~unbounded), span, (key, "choice")).select(
         key, "choice", "start", "day", (F.col("day") == F.col("end_date")).alias("end_day")
     )

@@ -69,10 +69,15 @@ def read_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def full_refresh(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:
-    """Rebuild staging from every clean row (late rows included), partitioned by event_date."""
+    """Rebuild staging from every clean row (late rows included), partitioned by event_date.
+
+    Many rows of one account can share date and type, and their times too where clients send
+    only dates.  A hash of the whole clean row still spreads them over several tasks.
+    """
+    hashed = clean.withColumn("row_hash", F.xxhash64(*clean.columns))
     return replace_table(
-        spark, filters.stage_events(clean, carry=("timestamp",)), path,
-        partition_by="event_date", cluster_by=STAGING_CLUSTER, range_partition=True, spread_by="timestamp",
+        spark, filters.stage_events(hashed, carry=("row_hash",)), path,
+        partition_by="event_date", cluster_by=STAGING_CLUSTER, range_partition=True, spread_by="row_hash",
     )
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators import facts, funnels, quality, retention
@@ -92,6 +92,24 @@ def write_sorted_events(spark: SparkSession, clean: DataFrame, path: str) -> Dat
     ).drop("file_name", "row_index")
 
 
+def channel_funnel_report(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:
+    """Write the channel funnel by channel (code points), then step; return it with each row's ``position`` from 1."""
+    report = funnels.funnel_by_channel(funnels.first_step_events(clean)).orderBy("channel", "step")
+    report.write.mode("overwrite").parquet(path)
+    stored = spark.read.schema(report.schema).parquet(path).select("*", "_metadata.file_name", "_metadata.row_index")
+    earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = stored.groupBy("file_name").agg(F.count("*").alias("rows"))
+    files = files.select("file_name", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+    position = (F.col("before") + F.col("row_index") + 1).alias("position")
+    return stored.join(files, "file_name").select(position, *report.columns)
+
+
+# The channel funnel in reading order, given the statement of its rows.
+CHANNEL_FUNNEL_REPORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY encode(channel), step) AS position, * FROM ({funnels.FUNNEL_BY_CHANNEL_SQL})
+"""
+
+
 def save_facts(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
     """Write what the reports need of the log, in one pass over it, and return the written table."""
     reduced = facts.event_facts(clean)

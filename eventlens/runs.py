@@ -427,6 +427,11 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_export(spark, _clean(spark, data_dir), root, retention.MONTH_AGES)
 
 
+def channel_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel funnel as a stored report in reading order."""
+    return reports.channel_funnel_report(spark, _clean(spark, data_dir), f"{work_root(spark, 'channel_funnel')}/funnel_by_channel")
+
+
 def csv_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_root(spark, "csv_batch_reports")
     return reports.csv_batch_reports(spark, read_csv_drops(spark, table_path(data_dir, "csv_drops")), root, retention.MONTH_AGES)

@@ -92,6 +92,7 @@ CASES = {
     "user_summary_upsert": (runs.user_summary_upsert, over(activity.USER_SUMMARY_SQL)),
     "dau_mart_upsert": (runs.dau_mart_upsert, over(activity.DAILY_ACTIVE_USERS_SQL)),
     "batch_reports": (runs.batch_reports, over(reports.batch_reports_sql(REPORT_SQL))),
+    "channel_funnel_report": (runs.channel_funnel_report, over(reports.CHANNEL_FUNNEL_REPORT_SQL)),
     "report_export": (runs.report_export, over(reports.report_export_sql(REPORT_SQL))),
 }
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from eventlens import runs
 from eventlens.operators import activity, facts, funnels, retention
 from eventlens.plans import reports
 from eventlens.sources import clean_events, read_event_log
@@ -31,3 +32,9 @@ def test_reports_equal_those_over_all_events(spark, data_dir, tmp_path):
 def test_no_events_give_empty_reports(spark, data_root):
     clean = clean_events(read_event_log(spark, f"{data_root}/sf0.001/event_log.parquet")).limit(0)
     assert all(df.count() == 0 for df in reports.report_frames(facts.event_facts(clean), ages=[0]).values())
+
+
+@pytest.mark.parametrize("job", [runs.dashboard_requests_batch, runs.explorer_requests_batch, runs.monthly_kpis])
+def test_requests_are_answered_from_stored_counts(spark, data_root, job):
+    answers = job(spark, f"{data_root}/sf0.001")
+    assert "event_log" not in "".join(answers.inputFiles())
