@@ -14,7 +14,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -29,8 +29,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 #: Pieces that a task keeps at hand (about, before it starts afresh), and text encoded at a time.
-KEPT_PIECES = 100_000
-RUN_BYTES = 1 << 19
+KEPT_PIECES = 300_000
+RUN_BYTES = 3 << 19
 #: Words encoded by one query.
 QUERY_WORDS = 20_000
 #: Contractions in one recursive query; words that need more go on in the next.
@@ -229,9 +229,14 @@ class Codec:
         return data, np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, at)]
 
 
-@lru_cache(maxsize=1)
-def codec(ranks: bytes) -> Codec:
-    return Codec(ranks)
+@contextmanager
+def codec(ranks: bytes) -> Iterator[Codec]:
+    """A vocabulary for one task: workers outlive their tasks, and must not hold on to its memory."""
+    own = Codec(ranks)
+    try:
+        yield own
+    finally:
+        own.db.close()
 
 
 def read_ranks(folder: str | None = None, name: str = VOCABULARY) -> bytes:
@@ -255,21 +260,21 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
         return pa.array([hashlib.sha256(raw[a * width : b * width]).hexdigest() for a, b in zip(at[:-1], at[1:])], pa.string())
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(shared.value)
-        for batch in batches:
-            for run in text_runs(batch, "text", RUN_BYTES):
-                ids, at = own.encode(*text_bytes(run.column("text")))
-                packed = ids.astype("<u4")
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        run.column("doc_id"),
-                        pa.array(np.diff(at)),
-                        digests(packed, at),
-                        digests(*own.decode(ids, at)),
-                        pa.array([packed[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary()),
-                    ],
-                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"],
-                )
+        with codec(shared.value) as own:
+            for batch in batches:
+                for run in text_runs(batch, "text", RUN_BYTES):
+                    ids, at = own.encode(*text_bytes(run.column("text")))
+                    packed = ids.astype("<u4")
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            run.column("doc_id"),
+                            pa.array(np.diff(at)),
+                            digests(packed, at),
+                            digests(*own.decode(ids, at)),
+                            pa.array([packed[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary()),
+                        ],
+                        ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"],
+                    )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string, ids binary"
