@@ -30,7 +30,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 #: Pieces that a task keeps at hand (about, before it starts afresh), and text encoded at a time.
 KEPT_PIECES = 300_000
-RUN_BYTES = 3 << 19
+RUN_BYTES = 1 << 20
 #: Words encoded by one query.
 QUERY_WORDS = 20_000
 #: Contractions in one recursive query; words that need more go on in the next.
@@ -72,23 +72,26 @@ class Pieces:
     """Arrays of differing length, each kept under the 64-bit hash of what it stands for."""
 
     def __init__(self, dtype):
-        self.place: dict[int, int] = {}
+        self.keys, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.values = np.zeros(0, dtype)
         self.ends = np.zeros(1, np.int64)
 
     def missing(self, keys: np.ndarray) -> np.ndarray:
-        if len(self.place) > KEPT_PIECES:
+        if len(self.keys) > KEPT_PIECES:
             self.__init__(self.values.dtype)
-        return np.array([key not in self.place for key in keys.tolist()], bool)
+        return ~np.isin(keys, self.keys)
 
     def add(self, keys: np.ndarray, values: np.ndarray, lengths: np.ndarray) -> None:
-        self.place.update(zip(keys.tolist(), range(len(self.place), len(self.place) + len(keys))))
+        every = np.concatenate([self.keys, keys])
+        order = np.argsort(every, kind="stable")
+        self.places = np.concatenate([self.places, np.arange(len(self.keys), len(every))])[order]
+        self.keys = every[order]
         self.values = np.concatenate([self.values, values.astype(self.values.dtype)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
 
     def joined(self, keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The arrays of ``keys[order]`` one after another, and the length of each."""
-        at = np.fromiter(map(self.place.__getitem__, keys.tolist()), np.int64, len(keys))[order]
+        at = self.places[np.searchsorted(self.keys, keys)][order]
         lengths = self.ends[at + 1] - self.ends[at]
         return self.values[ragged(self.ends[at], lengths)], lengths
 
