@@ -97,11 +97,14 @@ CASES = {
 }
 
 
-# Matrix cells that average rates may differ by one step of the last decimal
-# where the exact mean lies on a rounding point and float sums differ in order.
-ROUNDING_STEP = dict.fromkeys(
-    ("weekly_retention_matrix", "dashboard_weekly_retention", "retention_heatmaps", "dashboard_pages"), 0.1 + 1e-9
-)
+# Weekly matrix cells average rates: they may differ by one step of the last decimal where
+# the exact mean lies on a rounding point and float sums differ in order.
+ROUNDED_ROWS = {
+    "weekly_retention_matrix": lambda row: True,
+    "dashboard_weekly_retention": lambda row: True,
+    "retention_heatmaps": lambda row: row[0] == "weekly",
+    "dashboard_pages": lambda row: row[1] == "retention",
+}
 
 
 @pytest.mark.parametrize("data_dir", data_dirs())
@@ -110,7 +113,9 @@ def test_matches_sql(spark, name, data_dir):
     job, sql = CASES[name]
     actual = [tuple(r) for r in job(spark, data_dir).collect()]
     expected = duckdb_rows(data_dir, sql)
-    assert_same_rows(actual, expected, ROUNDING_STEP.get(name, 1e-9))
+    rounded = ROUNDED_ROWS.get(name, lambda row: False)
+    for tolerance, of_interest in ((0.1 + 1e-9, rounded), (1e-9, lambda row: not rounded(row))):
+        assert_same_rows(list(filter(of_interest, actual)), list(filter(of_interest, expected)), tolerance)
 
 
 def test_clean_statement_is_self_contained():
