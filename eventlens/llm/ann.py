@@ -8,10 +8,10 @@ flipped bits in at least one of the m substrings (pigeonhole), so probing the va
 within that distance finds every code in the radius.  What survives the full Hamming
 check is scored on the original vectors in double precision.
 
-The radius follows from the scores: a first look at a few close codes gives a lower
-bound on a query's k-th best score, and the radius covers the code distance that so
-near a vector has, plus a margin of ``MARGIN`` standard deviations.  Where vectors
-spread evenly over all directions the radius grows until most codes are probed;
+The radius follows from the scores: probes with a growing number of flipped bits find a
+few close codes first.  Their scores give a lower bound on a query's k-th best score,
+and the radius covers the code distance that so near a vector has, plus a margin of
+``MARGIN`` standard deviations.  Where vectors spread evenly over all directions the radius grows until most codes are probed;
 clustered vectors need few probes.
 
 Equal vectors are searched once.  Only the smallest ids of a vector can be among the
@@ -80,7 +80,7 @@ class CodeIndex:
             part[:] = np.packbits(listed, axis=1)
         self.near: dict[tuple[int, int, int], np.ndarray] = {}
 
-    def distances(self, code: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
         own = np.ascontiguousarray(_padded(code[None])).view(np.uint64)
         return np.bitwise_count(self.wide[rows] ^ own).sum(axis=1, dtype=np.int64)
 
@@ -92,6 +92,16 @@ class CodeIndex:
             found = self.near[part, value, flips] = np.bitwise_or.reduce(self.lists[part, values], axis=0)
         return found
 
+    def first(self, code: np.ndarray, count: int) -> np.ndarray:
+        """About the ``count`` closest rows that share a substring with the code, up to as few flipped bits as yield so many."""
+        rows = np.zeros(0, np.int64)
+        for flips in range(9):
+            seen = np.bitwise_or.reduce([self.listed(part, value, flips) for part, value in enumerate(code.tolist())])
+            rows = np.flatnonzero(np.unpackbits(seen, count=len(self.wide)))
+            if len(rows) >= count:
+                break
+        return rows[np.argpartition(self.distances(code, rows), count - 1)[:count]] if len(rows) > count else rows
+
     def probe(self, code: np.ndarray, radius: int) -> np.ndarray:
         """All rows whose code lies within ``radius``, in row order."""
         each, extra = divmod(radius, len(code))
@@ -128,7 +138,7 @@ def search_cell(queries: np.ndarray, corpus: np.ndarray, ids: np.ndarray, k: int
     for row, (query, code) in enumerate(zip(queries, encode(queries, centre, turns))):
         rows = np.arange(len(corpus))
         if len(corpus) > k:
-            near = np.argpartition(index.distances(code), min(8 * k, len(corpus)) - 1)[: 8 * k]
+            near = index.first(code, 8 * k)
             bound = np.sort(corpus[near] @ query)[-k]
             rows = np.union1d(near, index.probe(code, _radius(bound, query, longest, centre, bits)))
         scores = corpus[rows] @ query

@@ -9,6 +9,7 @@ the section that holds most of its characters, and to the earlier one if two hol
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -23,14 +24,30 @@ from eventlens.llm.textarrays import text_bytes, text_runs
 #: Character ranges [start, end) of the sections of a text, in order and without overlap.
 Sections = Callable[[str], np.ndarray]
 
+#: Runs of white space that the split pattern, which looks ahead and steps back, is not given whole.
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 @lru_cache(maxsize=1)
-def encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The vocabulary, and the bytes in each of its tokens."""
+def encoding(ranks: bytes) -> tuple[Callable[[str], np.ndarray], np.ndarray]:
+    """A function from a text to its tokens, and the bytes in each token of the vocabulary."""
     tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     sizes = np.zeros(max(tokens.values()) + 1, np.int64)
     sizes[list(tokens.values())] = list(map(len, tokens))
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={}), sizes
+    split, whole = (
+        tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=tokens, special_tokens={}) for pattern in (PATTERN, r"(?s:.+)")
+    )
+
+    def encode(text: str) -> np.ndarray:
+        parts, done = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            # All of the run but its last character is one word; that one belongs to what follows, if anything does.
+            end = run.end() - (run.end() < len(text))
+            parts += [split.encode_to_numpy(text[done : run.start()], disallowed_special=()), whole.encode_to_numpy(text[run.start() : end], disallowed_special=())]
+            done = end
+        return np.concatenate([*parts, split.encode_to_numpy(text[done:], disallowed_special=())])
+
+    return encode, sizes
 
 
 def line_sections(text: str) -> np.ndarray:
@@ -86,7 +103,7 @@ def count_section_tokens(docs: DataFrame, ranks: bytes, sections: Sections = lin
                 place, number, ranges, counts, totals = [], [], [], [], []
                 for row, text in enumerate(run.column("text").to_pylist()):
                     own = sections(text or "")
-                    tokens = encode.encode_to_numpy(text or "", disallowed_special=())
+                    tokens = encode(text or "")
                     spans = token_spans(data[at[row] : at[row + 1]], tokens, sizes)
                     found = np.bincount(attribute(spans, own) + 1, minlength=len(own) + 1)
                     if not found[0]:

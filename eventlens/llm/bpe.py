@@ -3,7 +3,7 @@
 Each task cuts its texts at spaces, splits every distinct piece into words by the
 vocabulary's pattern and encodes each distinct word once: its bytes become token-position rows, and a recursive query
 joins neighbouring rows to the merge table and contracts each word's leftmost pair of
-lowest rank, until no word has a pair left.  A text's tokens are those of its pieces in
+lowest rank, until no word has a pair left.  Words of many tokens go on with all their pairs of lowest rank at once.  A text's tokens are those of its pieces in
 order.  Decoding joins token-position rows to the vocabulary and puts the bytes together
 by an ordered aggregation.
 """
@@ -33,8 +33,10 @@ KEPT_PIECES = 300_000
 RUN_BYTES = 3 << 19
 #: Words encoded by one query.
 QUERY_WORDS = 20_000
-#: Contractions in one recursive query; words that need more go on in the next.
+#: Steps of one recursive query; words that need more go on in the next.
 STEPS = 48
+#: Rows that the steps of a query leave behind, about; long words get fewer steps at a time.
+QUERY_ROWS = 4_000_000
 
 ENCODE_SQL = """
 WITH RECURSIVE states AS (
@@ -61,6 +63,42 @@ WITH RECURSIVE states AS (
 SELECT word, pos, id, done FROM states WHERE done OR step = $steps ORDER BY pos
 """
 
+# For words that are still not done: each step contracts all pairs of a word's lowest rank.  A vocabulary ranks every token
+# after the parts it is made of, so no contraction opens a pair of lower rank and the tokens are those of single contractions.
+# Of pairs that overlap, as in a run of one letter, every second is contracted from the left.
+LONG_WORDS_SQL = """
+WITH RECURSIVE states AS (
+    SELECT word, pos, id, 0 AS step, false AS done FROM unfinished
+    UNION ALL
+    (
+        WITH pairs AS MATERIALIZED (
+            SELECT t.word, t.pos, t.id, t.step, t.right_pos, t.place, m.id AS merged
+            FROM (
+                SELECT word, pos, id, step, lead(word) OVER line AS right_word, lead(pos) OVER line AS right_pos, lead(id) OVER line AS right_id,
+                    row_number() OVER line AS place
+                FROM states WHERE NOT done AND step < $steps WINDOW line AS (ORDER BY pos)
+            ) t
+            LEFT JOIN merges m ON m.left_id = t.id AND m.right_id = t.right_id AND t.right_word = t.word
+        ),
+        lowest AS MATERIALIZED (SELECT word, min(merged) AS best FROM pairs WHERE merged IS NOT NULL GROUP BY word),
+        chains AS (
+            SELECT p.pos, p.right_pos, p.place - row_number() OVER (ORDER BY p.pos) AS chain
+            FROM pairs p JOIN lowest l ON l.word = p.word AND l.best = p.merged
+        ),
+        contracted AS MATERIALIZED (
+            SELECT pos, right_pos FROM chains QUALIFY row_number() OVER (PARTITION BY chain ORDER BY pos) % 2 = 1
+        )
+        SELECT p.word, p.pos, CASE WHEN c.pos IS NULL THEN p.id ELSE p.merged END, p.step + 1, l.word IS NULL
+        FROM pairs p
+        LEFT JOIN lowest l ON l.word = p.word
+        LEFT JOIN contracted c ON c.pos = p.pos
+        LEFT JOIN contracted gone ON gone.right_pos = p.pos
+        WHERE gone.pos IS NULL
+    )
+)
+SELECT word, pos, id, done FROM states WHERE done OR step = $steps ORDER BY pos
+"""
+
 DECODE_SQL = """
 SELECT piece, string_agg(hex, '') AS hex
 FROM (SELECT piece, hex FROM tokens JOIN vocabulary USING (id) ORDER BY pos)
@@ -71,14 +109,15 @@ GROUP BY piece ORDER BY piece
 class Pieces:
     """Arrays of differing length, each kept under the 64-bit hash of what it stands for."""
 
-    def __init__(self, dtype):
+    def __init__(self, dtype, most: int = KEPT_PIECES):
+        self.most = most
         self.place: dict[int, int] = {}
         self.values = np.zeros(0, dtype)
         self.ends = np.zeros(1, np.int64)
 
     def missing(self, keys: np.ndarray) -> np.ndarray:
-        if len(self.place) > KEPT_PIECES:
-            self.__init__(self.values.dtype)
+        if len(self.place) > self.most:
+            self.__init__(self.values.dtype, self.most)
         return np.array([key not in self.place for key in keys.tolist()], bool)
 
     def add(self, keys: np.ndarray, values: np.ndarray, lengths: np.ndarray) -> None:
@@ -135,13 +174,13 @@ def word_cuts(data: np.ndarray) -> np.ndarray:
 class Codec:
     """A vocabulary in an in-memory DuckDB of one thread, and the pieces of text met so far."""
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, kept_pieces: int = KEPT_PIECES):
         pairs = [line.split() for line in ranks.splitlines() if line]
         tokens = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.byte_ids = np.array([tokens[bytes([b])] for b in range(256)], np.int32)
         self.opens = np.zeros(max(tokens.values()) + 1, bool)
         self.opens[[rank for token, rank in tokens.items() if token[:1] == b" "]] = True
-        self.encoded, self.decoded = Pieces(np.uint32), Pieces(np.uint8)
+        self.encoded, self.decoded = Pieces(np.uint32, kept_pieces), Pieces(np.uint8, kept_pieces)
         self.split = regex.compile(PATTERN)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         vocabulary = pa.table({"id": pa.array(tokens.values(), pa.int32()), "hex": [t.hex() for t in tokens]})
@@ -170,9 +209,12 @@ class Codec:
             "id": self.byte_ids[data],
         }
         finished = [[values[:0] for values in (rows["pos"], rows["word"], rows["id"])]]
+        query = ENCODE_SQL
         while len(rows["word"]):
             self.db.register("unfinished", pa.table(rows))
-            rows = self.db.execute(ENCODE_SQL, {"steps": STEPS}).fetchnumpy()
+            steps = max(1, min(STEPS, QUERY_ROWS // len(rows["word"])))
+            rows = self.db.execute(query, {"steps": steps}).fetchnumpy()
+            query = LONG_WORDS_SQL
             self.db.unregister("unfinished")
             done = rows.pop("done")
             finished.append([rows["pos"][done], rows["word"][done], rows["id"][done]])
@@ -230,9 +272,9 @@ class Codec:
 
 
 @contextmanager
-def codec(ranks: bytes) -> Iterator[Codec]:
+def codec(ranks: bytes, kept_pieces: int = KEPT_PIECES) -> Iterator[Codec]:
     """A vocabulary for one task: workers outlive their tasks, and must not hold on to its memory."""
-    own = Codec(ranks)
+    own = Codec(ranks, kept_pieces)
     try:
         yield own
     finally:
@@ -245,12 +287,13 @@ def read_ranks(folder: str | None = None, name: str = VOCABULARY) -> bytes:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: bytes, kept_pieces: int = KEPT_PIECES) -> DataFrame:
     """Each row's doc_id, its tokens, and digests of the tokens and of their decoded bytes.
 
     ``ids`` holds the tokens as little-endian unsigned 32-bit integers.  Special tokens'
     strings are ordinary text.  A null text counts as an empty one, with no tokens.
-    Repeated rows are each encoded.
+    Repeated rows are each encoded.  A task keeps about ``kept_pieces`` pieces of text with
+    their tokens at hand: fewer take less memory and more time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
@@ -260,7 +303,7 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
         return pa.array([hashlib.sha256(raw[a * width : b * width]).hexdigest() for a, b in zip(at[:-1], at[1:])], pa.string())
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with codec(shared.value) as own:
+        with codec(shared.value, kept_pieces) as own:
             for batch in batches:
                 for run in text_runs(batch, "text", RUN_BYTES):
                     ids, at = own.encode(*text_bytes(run.column("text")))

@@ -62,8 +62,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a weighted mix of the sources takes."""
-    return mixing.mix_sources(_table(spark, folder, "documents")).drop("starts")
+    """How many words of every document a weighted mix of the sources takes, and the slot where it begins."""
+    return mixing.mix_sources(_table(spark, folder, "documents")).drop("places")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

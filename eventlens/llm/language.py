@@ -79,7 +79,7 @@ class LanguageModel:
         """A language and a score from 0 to 1 for each text; ``und`` and 0 without a letter."""
         names = np.full(len(column), UNDETERMINED, object)
         scores = np.zeros(len(column))
-        readable = [i for i, text in enumerate(column) if has_letter(text.as_py())]
+        readable = [i for i, text in enumerate(column) if self.languages and has_letter(text.as_py())]
         for start in range(0, len(readable), 256):
             at = np.array(readable[start : start + 256])
             rows = linear.gram_features(column.take(pa.array(at)))
@@ -104,12 +104,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a bounded sample of ``docs``.
 
-    Rows with a null text or lang teach nothing.  Without any labelled row a ValueError is raised.
+    Rows with a null text or lang teach nothing.  A model without any labelled row finds every text undetermined.
     """
-    labelled = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    labelled = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select(key, "text", "lang")
     rows, labels = linear.sampled_features(linear.bounded_sample(labelled, "lang", key, per_language), "lang", linear.gram_features)
-    if not len(rows):
-        raise ValueError("no text with a language to learn from")
     family = np.array([families.get(name, name) for name in labels], object)
     top = Duels.fit(rows, family)
     return LanguageModel(top, [Duels.fit(rows[family == name], labels[family == name]) for name in top.names])

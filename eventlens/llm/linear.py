@@ -93,6 +93,7 @@ def bounded_sample(docs: DataFrame, label: str, key: str, per_label: int) -> Dat
     """At most ``per_label`` rows of each label, those whose ``key`` hashes lowest.
 
     Only the narrow columns are ordered; the texts are read for the chosen rows alone.
+    Null and repeated keys hash alike, so the rows chosen are cut to the limit once more.
     """
     place = F.xxhash64(key)
     lowest = docs.select(label, place.alias("place"))
@@ -104,7 +105,13 @@ def bounded_sample(docs: DataFrame, label: str, key: str, per_label: int) -> Dat
     chosen = F.lit(False)
     for name, limit in limits:
         chosen = chosen | ((F.col(label) == F.lit(name)) & (place <= F.lit(limit)))
-    return docs.filter(chosen)
+    return at_most(docs.filter(chosen), label, key, per_label)
+
+
+def at_most(docs: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
+    """The first ``per_label`` rows of each label in order of the hash of ``key``; each partition sends no more than that."""
+    turn = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(key)))
+    return docs.withColumn("_turn", turn).filter(F.col("_turn") <= per_label).drop("_turn")
 
 
 def sampled_features(sample: DataFrame, label: str, features: Callable[[pa.Array], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

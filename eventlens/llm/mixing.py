@@ -4,8 +4,9 @@ The mix is a row of slots of equal size.  Slot i falls on the point
 ``i * golden ratio mod 1``, and the source whose stretch of the cumulative weights
 covers that point fills the slot, so every source appears evenly all along the mix.
 A source's own slots, ranked, are equal blocks of its documents in shuffled order,
-read once and, where the target asks for it, a second time.  Everything is built
-from DataFrame functions.
+read once and, where the target asks for it, a second time.  The targets decide how
+much of a source is taken, and the schedule where in the mix it stands.  Everything is
+built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -90,9 +91,11 @@ def mix_sources(
     """How much of each document the mix takes: the row's columns but the text, with
     size, source_size, target and taken, all in words.
 
-    ``taken`` counts repeats: it lies between 0 and ``max_passes * size``; ``starts``
-    is how many passes begin the document.  Order is by a hash of id and text, so
-    reruns agree.  Documents without words, or with a null text, have size 0 and are
+    ``taken`` counts repeats: it lies between 0 and ``max_passes * size``.  ``places``
+    has an entry for each time that the mix begins the document: the ``slot``, from 1, and
+    how many words into the slot (``offset``).  In this order the documents form the mix.
+    ``first_slot`` is the first of these slots, or null.  Documents are shuffled by a hash
+    of id and text, so reruns agree.  Documents without words, or with a null text, have size 0 and are
     never taken.  A null source is a source.  Repeated rows are separate documents.
     ``row_column`` names a column of numbers that tell the rows apart, to be returned too.
     """
@@ -133,12 +136,13 @@ def mix_sources(
         .filter((F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
         .select("key", "target", "id", F.floor(F.col("id") / 10_000).alias("stretch"), F.lit(1).alias("one"))
     )
-    ranked = running_start(filled, ["key"], "stretch", [F.col("id")], "one", "rank").select("key", "rank", "target")
+    ranked = running_start(filled, ["key"], "stretch", [F.col("id")], "one", "rank").select("key", "rank", "target", F.col("id").alias("slot"))
     # A source smaller than a block may meet no point at all: ranks that the schedule leaves out follow at its end.
     whole = targets.withColumn("words", F.round("target").cast("long")).filter("words > 0")
     every = whole.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("words") - 1) / block))).alias("rank"), "target")
-    slots_of = ranked.unionByName(every.join(ranked, ["key", "rank"], "left_anti")).select(
-        "key", "rank", (F.col("rank") * block).alias("from"), F.least((F.col("rank") + 1) * F.lit(block), F.round("target")).cast("long").alias("to")
+    late = every.join(ranked, ["key", "rank"], "left_anti").withColumn("slot", F.col("rank") + (needed + spare + 1))
+    slots_of = ranked.unionByName(late).select(
+        "key", "rank", "slot", (F.col("rank") * block).alias("from"), F.least((F.col("rank") + 1) * F.lit(block), F.round("target")).cast("long").alias("to")
     )
     taken_slots = slots_of.filter(F.col("to") > F.col("from"))
 
@@ -159,12 +163,14 @@ def mix_sources(
         "key", "row", "begin", (last + 1).alias("end"), F.explode(F.sequence(F.floor(F.col("begin") / block), F.floor(last / block))).alias("rank")
     )
     words = F.least("end", "to") - F.greatest("begin", "from")
+    begun = (F.col("begin") >= F.col("from")) & (F.col("begin") < F.col("to"))
+    place = F.struct("slot", (F.col("begin") - F.col("from")).alias("offset"))
     taken = (
         pieces.join(taken_slots, ["key", "rank"])
         .groupBy("row")
         .agg(
             F.sum(F.greatest(words, F.lit(0))).alias("taken"),
-            F.sum(((F.col("begin") >= F.col("from")) & (F.col("begin") < F.col("to"))).cast("int")).alias("starts"),
+            F.sort_array(F.collect_list(F.when(begun, place))).alias("places"),
         )
     )
     return sized.join(taken, "row", "left").select(
@@ -174,6 +180,7 @@ def mix_sources(
         "source_size",
         "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
-        F.coalesce("starts", F.lit(0)).cast("int").alias("starts"),
+        F.get("places", F.lit(0))["slot"].alias("first_slot"),
+        F.coalesce("places", F.array().cast("array<struct<slot:bigint,offset:bigint>>")).alias("places"),
         *([F.col("row").alias(row_column)] if row_column else []),
     )

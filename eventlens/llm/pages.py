@@ -85,7 +85,9 @@ def read_page(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             at = at.parent
         return at
 
-    for tag in MARKUP.finditer(html):
+    # No tag can end after the last ">"; looking for the end of each one there would take the square of their number.
+    last = html.rfind(">") + 1
+    for tag in MARKUP.finditer(html, 0, last):
         if skip_to and not (tag[1] and tag[2].lower() == skip_to):
             continue
         if not skip_to and tag.start() > done:
@@ -94,6 +96,8 @@ def read_page(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             text.append(html[done : tag.start()])
         done = tag.end()
         if not tag[2]:
+            if done == last and tag[0].startswith("<!--") and not tag[0].endswith("-->", 4):
+                done = len(html)  # A comment without an end.
             continue
         name = tag[2].lower()
         if skip_to:
@@ -127,7 +131,7 @@ def read_page(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     if not skip_to and done < len(html):
         if not text:
             block_in = at
-        text.append(html[done:])
+        text.append(html[done:].partition("<!--")[0])
     flush()
     close(root, len(html))
     for element, words in blocks:

@@ -60,18 +60,18 @@ class QualityModel:
         return scores
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = TRAINING_TEXTS) -> QualityModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = TRAINING_TEXTS) -> QualityModel | None:
     """Learn from documents whose doc_id has a ``quality`` of 0 or 1 in ``labels``, a bounded sample of each.
 
-    Rows with a null id, text or quality teach nothing.  Both qualities must occur, or a ValueError is raised.
+    Rows with a null id, text or quality teach nothing.  Unless texts of both qualities are found there is no model.
     """
     known = labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
     chosen = linear.bounded_sample(known, "quality", "doc_id", per_label)
     texts = docs.filter("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows, good = linear.sampled_features(texts, "quality", quality_features)
+    rows, good = linear.sampled_features(linear.at_most(texts, "quality", "doc_id", per_label), "quality", quality_features)
     good = good.astype(float) == 1
     if not len(rows) or good.all() or not good.any():
-        raise ValueError("labels of both qualities are needed")
+        return None
     weights, offset = linear.fit_separator(rows, good)
     # Margins of texts that the separator has not seen are less certain than those it was fitted on.
     half = np.arange(len(rows)) % 2 == 0
@@ -138,10 +138,17 @@ def judge_quality(
 
     ``levels`` names the site and the sections within it.  Null and empty texts have
     quality 0 and are rejected.  Null sites and sections are groups of their own.
-    Repeated rows each count and are each returned.
+    Repeated rows each count and are each returned.  Without labels of both qualities
+    nothing speaks for or against a text, and all with a word have quality 0.5.
+    Columns of ``docs`` with one of the four names are replaced.
     """
     spark = docs.sparkSession
+    docs = docs.drop("text_quality", "group_quality", "quality", "accepted")
     model = fit_quality_model(docs, labels)
+    if model is None:
+        even = F.when(F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)), 0.5).otherwise(0.0)
+        scores = {name: even for name in ("text_quality", "group_quality", "quality")}
+        return docs.withColumns(scores | {"accepted": even >= min_probability})
     own = text_quality(model, F.col("text"))
     root = work_root(spark, "quality")
     group_expectations(docs.select(*levels, own.alias("own")), list(levels), f"{root}/counts").write.parquet(f"{root}/groups")
