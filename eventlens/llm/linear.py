@@ -14,7 +14,7 @@ from eventlens.llm.textarrays import text_bytes
 #: Slots for hashed byte sequences, as a power of two.
 SLOT_BITS = 12
 LENGTHS = (1, 2, 3)
-#: Parts in which the rows of one label are ordered for sampling.
+#: Parts in which the rows of one label are ordered for sampling, and in which a sample's features are computed.
 SAMPLE_PARTS = 64
 
 
@@ -115,7 +115,10 @@ def at_most(docs: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
 
 
 def sampled_features(sample: DataFrame, label: str, features: Callable[[pa.Array], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The features and labels of a bounded sample, computed where the texts are."""
+    """The features and labels of a bounded sample, in the same order on every run.
+
+    The texts are dealt over many tasks, so the driver receives their features in small parts.
+    """
 
     def rows(batches):
         for batch in batches:
@@ -125,7 +128,9 @@ def sampled_features(sample: DataFrame, label: str, features: Callable[[pa.Array
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([v.tobytes() for v in values], pa.binary())], ["label", "row"])
 
     kind = sample.schema[label].dataType.simpleString()
-    found = sample.select(F.col(label).alias("label"), "text").mapInArrow(rows, f"label {kind}, row binary").toArrow()
+    place = F.xxhash64("text")
+    dealt = sample.select(F.col(label).alias("label"), "text").repartition(SAMPLE_PARTS, place).sortWithinPartitions(place, "label")
+    found = dealt.mapInArrow(rows, f"label {kind}, row binary").toArrow()
     if not len(found):
         return np.zeros((0, 0), np.float32), np.zeros(0, object)
     values = np.empty((len(found), len(found["row"][0].as_buffer()) // 4), np.float32)
