@@ -58,6 +58,9 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     lines = _composed(lines, ["file_name", "block"], "place")
     in_block = Window.partitionBy("file_name", "block").orderBy("place")
     in_file = Window.partitionBy("file_name").orderBy("block")
+    # What follows a row is read backwards: a frame that ends with the partition is computed anew for every row.
+    block_backwards = Window.partitionBy("file_name", "block").orderBy(F.desc("place"))
+    file_backwards = Window.partitionBy("file_name").orderBy(F.desc("block"))
     blocks = lines.groupBy("file_name", "block").agg(
         F.max_by("through", "place").alias("whole"), F.min_by("closes", F.when(F.col("closes").isNotNull(), F.col("place"))).alias("closes")
     )
@@ -65,10 +68,10 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
         "file_name",
         "block",
         _after(F.lag("through").over(in_file), F.lit(False)).alias("begins_open"),
-        F.first("closes", ignorenulls=True).over(in_file.rowsBetween(1, Window.unboundedFollowing)).alias("later_closes"),
+        F.last("closes", ignorenulls=True).over(file_backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("later_closes"),
     )
     is_open = _after(F.lag("through").over(in_block), F.col("begins_open"))
-    closed_later = F.first("closes", ignorenulls=True).over(in_block.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    closed_later = F.last("closes", ignorenulls=True).over(block_backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     continues = is_open & F.coalesce(closed_later, F.col("later_closes"), F.lit(False))
     records = lines.join(blocks, ["file_name", "block"]).select("file_name", "block", "place", "value", (~continues).cast("long").alias("begins"))
 

@@ -278,3 +278,12 @@ def test_a_stray_quote_costs_one_record(spark, tmp_path):
         want = [tuple(r)[1:] for r in kept(parse_csv_lines(stored)).collect()]
         assert_same_rows([tuple(r)[1:] for r in kept(read).collect()], want)
     assert csv_events(read).count() == 101 and csv_rejects(read).count() == 2
+
+
+def test_no_line_reads_all_lines_after_it(spark, tmp_path):
+    """A frame that ends with the partition is computed anew for every row, so a long file would take quadratic time."""
+    from eventlens.sources import read_csv_files
+
+    (tmp_path / "a.csv").write_text('user_id,event_type,timestamp\n1,"log\nin",2024-01-01\n')
+    plan = read_csv_files(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
