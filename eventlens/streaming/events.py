@@ -1,24 +1,22 @@
 """Streaming reports over the raw event table read as a stream of load batches.
 
 Each load batch lands as its own file; the stream takes files oldest first.
-No watermark is set: the reports accept late rows of any age, so the state
-keeps one entry per distinct (day, user) or (day, type, user), which grows
-with the data like any distinct count and is held by the state store (RocksDB
-on a cluster).  Distinct counts are exact: rows are deduplicated in state,
-then counted.  Results are written through the versioned sink after every
-micro-batch, and the checkpoint lets a stopped job resume from its last
+No watermark is set: the reports accept late rows of any age.  Distinct counts
+are exact: each user's days so far are kept in a versioned table beside the
+report, a micro-batch is reduced to distinct days before it meets that table,
+and only days that are new change the report.  Memory therefore does not grow
+with the users seen.  Results are written through the versioned sink after
+every micro-batch, and the checkpoint lets a stopped job resume from its last
 committed batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventlens.operators.filters import stage_events
 from eventlens.operators.retention import daily_retention
@@ -73,26 +71,41 @@ def run_to_end(stream: DataFrame, write: BatchWriter, checkpoint: str, mode: str
     query.awaitTermination()
 
 
+# Stands for a missing date among days since 1970; no date is that early.
+_UNDATED = -(2**31)
+
+
+def _day(date: str = "event_date") -> Column:
+    return F.coalesce(F.unix_date(date), F.lit(_UNDATED)).cast("long").alias("day")
+
+
+def _date(day: Column) -> Column:
+    return F.when(day != _UNDATED, F.date_from_unix_date(day.cast("int")))
+
+
 def daily_active_users_stream(raw: DataFrame) -> DataFrame:
-    """Per-day distinct active users, updated as rows arrive, late ones included."""
-    return (
-        clean_events(raw)
-        .where(F.col("event_date").isNotNull())
-        .select("event_date", "user_id")
-        .dropDuplicates(["event_date", "user_id"])
-        .groupBy("event_date")
-        .agg(F.count("user_id").alias("active_users"))
-    )
+    """(user_id, day) of every dated row."""
+    return clean_events(raw).where(F.col("event_date").isNotNull()).select("user_id", _day())
 
 
 def daily_funnel_stream(raw: DataFrame) -> DataFrame:
-    """Per (day, staged type) distinct users, the NULL-date group included."""
-    return (
-        stage_events(clean_events(raw))
-        .dropDuplicates(["event_date", "event_type", "user_id"])
-        .groupBy("event_date", "event_type")
-        .agg(F.count("user_id").alias("users"))
-    )
+    """(event_type, user_id, day) of every row by its staged type, undated ones included."""
+    return stage_events(clean_events(raw)).select("event_type", "user_id", _day())
+
+
+def count_daily_users(path: str, users: str, by: Sequence[str] = ()) -> BatchWriter:
+    """foreachBatch writer that keeps distinct users per day, and per value of ``by``, in column ``users``.
+
+    A group that only has rows of unknown users has 0.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = sinks.add_members(batch, batch_id, f"{path}_days", [*by, "user_id"], "day")
+        counted = new.select(*by, F.col("user_id").isNotNull().cast("long").alias(users), F.explode("added").alias("day"))
+        changes = counted.select(_date(F.col("day")).alias("event_date"), *by, users)
+        sinks.add_counts(changes, batch_id, path, ["event_date", *by], users, keep_zeros=True)
+
+    return write
 
 
 def type_totals_stream(raw: DataFrame) -> DataFrame:
@@ -105,16 +118,20 @@ def type_totals_stream(raw: DataFrame) -> DataFrame:
     )
 
 
-def type_reach_stream(raw: DataFrame) -> DataFrame:
-    """Per cleaned type: distinct users so far."""
-    return (
-        clean_events(raw)
-        .where(F.col("event_type").isNotNull())
-        .select("event_type", "user_id")
-        .dropDuplicates(["event_type", "user_id"])
-        .groupBy("event_type")
-        .agg(F.count("user_id").alias("unique_users"))
-    )
+def type_users_stream(raw: DataFrame) -> DataFrame:
+    """(event_type, user_id) of every row with a type."""
+    return clean_events(raw).where(F.col("event_type").isNotNull()).select("event_type", "user_id")
+
+
+def count_type_users(path: str) -> BatchWriter:
+    """foreachBatch writer that keeps the distinct users per cleaned type."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = sinks.add_members(batch.withColumn("seen", F.lit(1).cast("long")), batch_id, f"{path}_users", ["event_type", "user_id"], "seen")
+        changes = new.select("event_type", F.col("user_id").isNotNull().cast("long").alias("unique_users"))
+        sinks.add_counts(changes, batch_id, path, ["event_type"], "unique_users", keep_zeros=True)
+
+    return write
 
 
 def keep_latest(path: str, keys: list[str]) -> BatchWriter:
@@ -128,65 +145,39 @@ def keep_latest(path: str, keys: list[str]) -> BatchWriter:
 
 # --- cohorts -------------------------------------------------------------------
 
-_COHORT_CHANGES = "cohort_day int, days_since_signup long, users long"
+def cohort_days_stream(raw: DataFrame) -> DataFrame:
+    """(user_id, day) of every dated row of a known user."""
+    return daily_active_users_stream(raw).where(F.col("user_id").isNotNull())
 
 
-def _restate_cohorts(key, chunks, state):
-    """Per user: fold new active days into the state and emit count changes.
+def _cohort_changes(new: DataFrame) -> DataFrame:
+    """Signed changes to (cohort_date, days_since_signup) user counts by users with new days.
 
-    State is the user's sorted active days (bounded by the calendar).  When the
-    first day is unchanged, only the new days are added at their ages; when a
-    late row moves the first day earlier, every old placement is withdrawn and
-    every day is placed again under the new cohort.
+    When a user's first day is unchanged, only the new days are added at their ages.  When a
+    late row moves the first day earlier, every old placement is withdrawn and every day is
+    placed again under the new cohort.
     """
-    old = list(state.get[0]) if state.exists else []
-    new_days = set(old)
-    for chunk in chunks:
-        new_days.update(int(d) for d in chunk["day"])
-    days = sorted(new_days)
-    state.update((days,))
-    changes = []
-    if old and days[0] == old[0]:
-        seen = set(old)
-        changes = [(days[0], d - days[0], 1) for d in days if d not in seen]
-    else:
-        if old:
-            changes = [(old[0], d - old[0], -1) for d in old]
-        changes += [(days[0], d - days[0], 1) for d in days]
-    yield pd.DataFrame(changes, columns=["cohort_day", "days_since_signup", "users"]).astype(
-        {"cohort_day": "int32", "days_since_signup": "int64", "users": "int64"}
-    )
-
-
-def cohort_changes_stream(raw: DataFrame) -> DataFrame:
-    """Signed changes to (cohort_date, days_since_signup) user counts, per micro-batch.
-
-    Rows are first deduplicated by (user, day) in state, so each user sends at
-    most one row per day to the per-user step, however active the user is.
-    """
-    staged = stage_events(clean_events(raw)).where(
-        F.col("user_id").isNotNull() & F.col("event_date").isNotNull()
-    )
-    days = staged.select("user_id", F.datediff("event_date", F.lit("1970-01-01").cast("date")).alias("day"))
-    return (
-        days.dropDuplicates(["user_id", "day"])
-        .groupBy("user_id")
-        .applyInPandasWithState(
-            _restate_cohorts, _COHORT_CHANGES, "days array<int>", "update", GroupStateTimeout.NoTimeout
-        )
-        .select(
-            F.date_add(F.lit("1970-01-01").cast("date"), F.col("cohort_day")).alias("cohort_date"),
-            "days_since_signup",
-            "users",
+    before = F.array_except("members", "added")
+    first, was = F.array_min("members"), F.array_min(before)
+
+    def placed(days: Column, cohort: Column, users: int) -> Column:
+        return F.transform(
+            days,
+            lambda day: F.struct(
+                _date(cohort).alias("cohort_date"), (day - cohort).alias("days_since_signup"), F.lit(users).cast("long").alias("users")
+            ),
         )
-    )
+
+    restated = F.concat(placed(before, was, -1), placed(F.col("members"), first, 1))
+    return new.select(F.inline(F.when(was == first, placed(F.col("added"), first, 1)).otherwise(restated)))
 
 
-def apply_cohort_changes(path: str) -> BatchWriter:
-    """foreachBatch writer that adds a batch's signed changes to the cohort counts table."""
+def keep_cohort_counts(path: str) -> BatchWriter:
+    """foreachBatch writer that keeps the users per (cohort_date, days_since_signup), restating moved cohorts."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.add_counts(batch, batch_id, path, ["cohort_date", "days_since_signup"], "users")
+        new = sinks.add_members(batch, batch_id, f"{path}_days", ["user_id"], "day")
+        sinks.add_counts(_cohort_changes(new), batch_id, path, ["cohort_date", "days_since_signup"], "users")
 
     return write
 

@@ -7,7 +7,8 @@ twice; readers take the newest folder that has Spark's ``_SUCCESS`` marker.
 Report tables kept this way are small next to the events (one row per day,
 type or cohort age), so writing a full version per micro-batch is cheap; the
 write stays distributed because a table keyed by event type grows with the
-variety of types clients send.
+variety of types clients send.  What exact distinct counts must remember, each
+user's days, is kept in the same way: one row per user, a few bytes per day.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -59,8 +60,29 @@ def replace_rows(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str]
     kept.unionByName(batch).write.mode("overwrite").parquet(f"{path}/v={batch_id}")
 
 
-def add_counts(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], value: str) -> None:
-    """New version: earlier counts plus the batch's signed changes; zero counts are dropped."""
+def add_members(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], member: str) -> DataFrame:
+    """New version: per key every member (a long) seen so far; returns it with those that are new.
+
+    Columns: the keys, ``members`` and, of these, ``added`` by this batch.  Keys may be null.
+    The table has one row per key and is joined and written by Spark like any other, so it
+    takes no memory between batches.
+    """
+    spark = batch.sparkSession
+    fresh = batch.groupBy(*keys).agg(F.collect_set(member).alias("_fresh"))
+    longs = ArrayType(LongType())
+    schema = StructType([*[batch.schema[k] for k in keys]]).add("members", longs).add("added", longs)
+    base = read_version(spark, path, schema, before=batch_id).drop("added")
+    none = F.array().cast(longs)
+    known, added = F.coalesce("members", none), F.array_except(F.coalesce("_fresh", none), F.coalesce("members", none))
+    found = base.join(fresh, _null_safe_keys(base, fresh, keys), "full")
+    # A key stands on the side that has a row; both sides agree where both have one.
+    merged = found.select(*[F.coalesce(base[k], fresh[k]).alias(k) for k in keys], F.concat(known, added).alias("members"), added.alias("added"))
+    merged.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+    return spark.read.schema(schema).parquet(f"{path}/v={batch_id}").where(F.size("added") > 0)
+
+
+def add_counts(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], value: str, keep_zeros: bool = False) -> None:
+    """New version: earlier counts plus the batch's signed changes; zero counts are dropped unless ``keep_zeros``."""
     spark = batch.sparkSession
     changes = batch.groupBy(*keys).agg(F.sum(value).alias(value))
     base = read_version(spark, path, changes.schema, before=batch_id)
@@ -68,6 +90,6 @@ def add_counts(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str],
         base.unionByName(changes)
         .groupBy(*keys)
         .agg(F.sum(value).cast("long").alias(value))
-        .where(F.col(value) != 0)
     )
+    merged = merged if keep_zeros else merged.where(F.col(value) != 0)
     merged.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
