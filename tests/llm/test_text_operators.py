@@ -69,6 +69,15 @@ def test_lines_of_a_host_are_removed_but_copies_count_once(spark):
     assert all(got[100 + i].kept for i in range(50)) and got[200].removed_words == 0
 
 
+def test_the_remaining_text_lacks_the_repeated_lines(spark):
+    # Pages made up for the test; their menu differs in case, digits and blanks only.
+    word = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    rows = [(i, f"Own {word(i)}\n\n  HOME\t{i} items \nlast  {word(i)} line\nhome 7 items", "a") for i in range(12)] + [(90, "home 1 items\nx", "b"), (91, None, "a")]
+    got = {r.doc_id: r for r in lines.line_frequency_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(got[i].text == f"Own {word(i)}\n\nlast  {word(i)} line" and got[i].removed_words == 6 for i in range(10))
+    assert got[90].text == "home 1 items\nx" and got[91].text is None
+
+
 def test_repeated_lines_are_removed_from_small_and_large_hosts(spark):
     rows = spark.range(30_020).select(
         F.col("id").alias("doc_id"),
