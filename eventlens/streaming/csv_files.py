@@ -22,16 +22,17 @@ PROCESSED_COLUMNS = ("file_name", "line_no", "user_id", "event_type", "timestamp
 REJECT_COLUMNS = ("file_name", "line_no", "reason", "line")
 
 
-def read_csv_file_stream(spark: SparkSession, files: str, files_per_trigger: int = 1) -> DataFrame:
+def read_csv_file_stream(spark: SparkSession, files: str, bytes_per_trigger: int = 256 * 1024**2) -> DataFrame:
     """Landed export files (a path or glob) as a stream of (file_name, line_no, line) rows.
 
     Each landed file holds one export file's lines as records, so a line keeps
     its number and its exact text, including carriage returns and any newline
-    inside a quoted field.
+    inside a quoted field.  A micro-batch takes files up to ``bytes_per_trigger`` together
+    (one at least), so the number of batches follows the amount of data, not of files.
     """
     return (
         spark.readStream.schema(CSV_DROPS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .option("latestFirst", "false")
         .parquet(files)
         .select("file_name", "line_no", "line")

@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 from eventlens.schema import RAW_EVENT_SCHEMA
-from eventlens.streaming import events, sinks
+from eventlens.streaming import csv_files, events, sinks
 
 
 def land(spark, folder, batches, schema):
@@ -38,3 +38,12 @@ def test_late_rows_restate_cohorts_without_state_in_memory(spark, tmp_path):
     got = {tuple(r) for r in sinks.read_version(spark, out, events.COHORT_COUNTS_SCHEMA).collect()}
     assert got == {(dt.date(2024, 1, 4), 0, 1), (dt.date(2024, 1, 4), 1, 1), (dt.date(2024, 1, 4), 3, 1), (dt.date(2024, 1, 5), 0, 1)}
     assert not os.path.exists(f"{tmp_path}/checkpoint/state")
+
+
+def test_many_small_csv_files_share_a_batch(spark, tmp_path):
+    exports = [[(f"{n}.csv", 1, "user_id,event_type,timestamp"), (f"{n}.csv", 2, f"{n},login,2024-01-01")] for n in range(6)]
+    files = land(spark, f"{tmp_path}/in", exports, "file_name string, line_no long, line string")
+    write = csv_files.ingest_batches(f"{tmp_path}/processed", f"{tmp_path}/rejects")
+    events.run_to_end(csv_files.read_csv_file_stream(spark, files), write, f"{tmp_path}/checkpoint")
+    assert sorted(r.user_id for r in csv_files.read_ingested(spark, f"{tmp_path}/processed").collect()) == list(range(6))
+    assert len([name for name in os.listdir(f"{tmp_path}/processed") if name.startswith("batch=")]) == 1
