@@ -46,6 +46,15 @@ def _parsed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_csv_lines(read_csv_drops(spark, table_path(data_dir, "csv_drops")))
 
 
+def _saved_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean events as a table, for jobs that read one part of them after another.
+
+    Its times are typed, so a run over a few load batches neither parses those of all others
+    nor reads the row groups that hold none of its batches.
+    """
+    return _saved(_clean(spark, data_dir), "clean_events")
+
+
 def _saved(table: DataFrame, name: str) -> DataFrame:
     """The table, written to a new folder and read from there."""
     path = f"{work_root(table.sparkSession, name)}/{name}"
@@ -445,7 +454,7 @@ def incremental_stage_replay(spark: SparkSession, data_dir: str, batches_per_run
     from eventlens.plans import incremental
 
     path = f"{work_root(spark, 'stg_incremental')}/stg_events"
-    incremental.incremental_stage(spark, _clean(spark, data_dir), path, batches_per_run)
+    incremental.incremental_stage(spark, _saved_clean(spark, data_dir), path, batches_per_run)
     return marts.staged_row_counts(incremental.read_staging(spark, path))
 
 
@@ -515,7 +524,7 @@ def user_summary_upsert(spark: SparkSession, data_dir: str, batches_per_run: int
     from eventlens.plans import upserts
 
     path = f"{work_root(spark, 'users_derived')}/users_derived"
-    clean = _clean(spark, data_dir)
+    clean = _saved_clean(spark, data_dir)
     try:
         upserts.upsert_user_summary(spark, clean, path, batches_per_run, on_step=_stop_after_write(2))
     except _Stop:
@@ -528,7 +537,7 @@ def dau_mart_upsert(spark: SparkSession, data_dir: str, batches_per_run: int = 1
     from eventlens.plans import upserts
 
     path = f"{work_root(spark, 'fct_dau_upsert')}/fct_dau"
-    upserts.upsert_daily_active_users(spark, _clean(spark, data_dir), path, batches_per_run)
+    upserts.upsert_daily_active_users(spark, _saved_clean(spark, data_dir), path, batches_per_run)
     return upserts.read_daily_active_users(spark, path)
 
 

@@ -136,3 +136,20 @@ def test_reading_incremental_staging_leaves_shared_schemas_alone(spark, data_roo
     for _ in range(2):
         assert incremental.read_staging(spark, path).columns == names
     assert STAGED_EVENT_SCHEMA.names == names
+
+
+@pytest.mark.parametrize("name", ["incremental_stage_replay"])
+def test_incremental_runs_do_not_parse_all_times_again(spark, data_root, monkeypatch, name):
+    from eventlens import runs
+    from eventlens.plans import incremental
+
+    class Reached(Exception):
+        pass
+
+    def stage(spark, clean, *args, **options):
+        raise Reached(clean._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(incremental, "incremental_stage", stage)
+    with pytest.raises(Reached) as plan:
+        getattr(runs, name)(spark, f"{data_root}/sf0.001")
+    assert "Filter" not in str(plan.value)
