@@ -138,7 +138,7 @@ def test_reading_incremental_staging_leaves_shared_schemas_alone(spark, data_roo
     assert STAGED_EVENT_SCHEMA.names == names
 
 
-@pytest.mark.parametrize("name", ["incremental_stage_replay", "stage_gap_report"])
+@pytest.mark.parametrize("name", ["incremental_stage_replay", "stage_gap_report", "incremental_stage_restart"])
 def test_incremental_runs_do_not_parse_all_times_again(spark, data_root, monkeypatch, name):
     from eventlens import runs
     from eventlens.plans import incremental
