@@ -12,13 +12,14 @@ def duplicate_event_report(raw: DataFrame) -> DataFrame:
     """Raw events delivered more than once: copies and distinct load batches per group.
 
     Rows are the same event when user, type, time text and channel are equal,
-    NULL equal to NULL (grouping keys treat NULLs as one value).
+    NULL equal to NULL (grouping keys treat NULLs as one value).  A group's load times are
+    collected as a set: a distinct count would shuffle nearly every event twice.
     """
     return (
         raw.groupBy("user_id", "event_type", "timestamp", "channel")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.countDistinct("loaded_at").alias("batches"),
+            F.size(F.collect_set("loaded_at")).cast("long").alias("batches"),
         )
         .where(F.col("copies") > 1)
     )

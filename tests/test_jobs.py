@@ -153,3 +153,8 @@ def test_incremental_runs_do_not_parse_all_times_again(spark, data_root, monkeyp
     with pytest.raises(Reached) as plan:
         getattr(runs, name)(spark, f"{data_root}/sf0.001")
     assert "Filter" not in str(plan.value)
+
+
+def test_repeated_events_are_shuffled_once(spark, data_root):
+    plan = runs.duplicate_event_report(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
