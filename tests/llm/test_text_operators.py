@@ -78,6 +78,15 @@ def test_the_remaining_text_lacks_the_repeated_lines(spark):
     assert got[90].text == "home 1 items\nx" and got[91].text is None
 
 
+def test_line_rules_store_no_second_copy_of_the_texts(spark, tmp_path, monkeypatch):
+    # Texts made up for the test, of one long line each that hardly compresses.
+    noise = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(40)), lambda k: F.sha2(F.concat_ws("-", "id", k), 256)))
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), noise.alias("text"), F.lit("a").alias("source"))
+    monkeypatch.setattr(lines, "work_root", lambda _, name: f"{tmp_path}/{name}")
+    assert lines.line_frequency_rules(docs).filter("n_words = 40").count() == 500
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 500 * 40 * 64 / 10
+
+
 def test_repeated_lines_are_removed_from_small_and_large_hosts(spark):
     rows = spark.range(30_020).select(
         F.col("id").alias("doc_id"),
