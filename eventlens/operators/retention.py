@@ -12,7 +12,9 @@ must return one row per event (``events_with_cohort``,
 ``events_with_first_seen``) join a per-user table back instead of using a
 window partitioned by user.  Give them that table as read from storage: an
 aggregate right below the join would keep adaptive execution from splitting the
-busiest account over several tasks.  Matrices stay long until the
+busiest account over several tasks.  Each task looks its events up in a hash
+table of its users instead of sorting them, so memory follows the users and not
+the events of a busy account.  Matrices stay long until the
 last step and pivot over a fixed list of ages.
 """
 
@@ -45,7 +47,7 @@ def events_with_cohort(staged: DataFrame, cohorts: DataFrame | None = None) -> D
     """
     if cohorts is None:
         cohorts = user_cohorts(staged)
-    return _dated_users(staged).join(cohorts, "user_id", "inner").select(
+    return _dated_users(staged).join(cohorts.hint("shuffle_hash"), "user_id", "inner").select(
         "user_id",
         "cohort_date",
         F.datediff("event_date", "cohort_date").cast("long").alias("days_since_signup"),
@@ -87,7 +89,7 @@ def events_with_first_seen(clean: DataFrame, first: DataFrame | None = None) ->
     if first is None:
         first = first_seen(clean)
     known = clean.where(F.col("user_id").isNotNull())
-    return known.select("user_id", "event_type", "timestamp").join(first, "user_id", "inner")
+    return known.select("user_id", "event_type", "timestamp").join(first.hint("shuffle_hash"), "user_id", "inner")
 
 
 def monthly_cohort_counts(clean: DataFrame) -> DataFrame:
