@@ -2,7 +2,7 @@
 
 Each load batch lands as its own file; the stream takes files oldest first.
 No watermark is set: the reports accept late rows of any age.  Distinct counts
-are exact: each user's days so far are kept in a versioned table beside the
+are exact: users' days so far are kept in a versioned table beside the
 report, a micro-batch is reduced to distinct days before it meets that table,
 and only days that are new change the report.  Memory therefore does not grow
 with the users seen.  Results are written through the versioned sink after
@@ -100,9 +100,8 @@ def count_daily_users(path: str, users: str, by: Sequence[str] = ()) -> BatchWri
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = sinks.add_members(batch, batch_id, f"{path}_days", [*by, "user_id"], "day")
-        counted = new.select(*by, F.col("user_id").isNotNull().cast("long").alias(users), F.explode("added").alias("day"))
-        changes = counted.select(_date(F.col("day")).alias("event_date"), *by, users)
+        new = sinks.add_distinct(batch.select(*by, "user_id", "day"), batch_id, f"{path}_days")
+        changes = new.select(_date(F.col("day")).alias("event_date"), *by, F.col("user_id").isNotNull().cast("long").alias(users))
         sinks.add_counts(changes, batch_id, path, ["event_date", *by], users, keep_zeros=True)
 
     return write
@@ -127,7 +126,7 @@ def count_type_users(path: str) -> BatchWriter:
     """foreachBatch writer that keeps the distinct users per cleaned type."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = sinks.add_members(batch.withColumn("seen", F.lit(1).cast("long")), batch_id, f"{path}_users", ["event_type", "user_id"], "seen")
+        new = sinks.add_distinct(batch.select("event_type", "user_id"), batch_id, f"{path}_users")
         changes = new.select("event_type", F.col("user_id").isNotNull().cast("long").alias("unique_users"))
         sinks.add_counts(changes, batch_id, path, ["event_type"], "unique_users", keep_zeros=True)
 

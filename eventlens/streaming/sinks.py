@@ -7,8 +7,10 @@ twice; readers take the newest folder that has Spark's ``_SUCCESS`` marker.
 Report tables kept this way are small next to the events (one row per day,
 type or cohort age), so writing a full version per micro-batch is cheap; the
 write stays distributed because a table keyed by event type grows with the
-variety of types clients send.  What exact distinct counts must remember, each
-user's days, is kept in the same way: one row per user, a few bytes per day.
+variety of types clients send.  What exact distinct counts must remember is
+kept as rows: version ``N`` holds only the rows that micro-batch ``N`` was the
+first to bring, so what is written follows the new events.  Cohorts also need
+each user's earlier days; they keep one row per user, a few bytes per day.
 """
 
 from __future__ import annotations
@@ -60,6 +62,18 @@ def replace_rows(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str]
     kept.unionByName(batch).write.mode("overwrite").parquet(f"{path}/v={batch_id}")
 
 
+def add_distinct(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """New version: the batch's different rows that no earlier version holds; returns it.  Values may be null."""
+    spark = batch.sparkSession
+    fresh = batch.distinct()
+    earlier = [f"{path}/v={v}" for v in committed_versions(spark, path) if v < batch_id]
+    if earlier:
+        known = spark.read.schema(batch.schema).parquet(*earlier)
+        fresh = fresh.join(known, _null_safe_keys(fresh, known, batch.columns), "left_anti")
+    fresh.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+    return spark.read.schema(batch.schema).parquet(f"{path}/v={batch_id}")
+
+
 def add_members(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], member: str) -> DataFrame:
     """New version: per key every member (a long) seen so far; returns it with those that are new.
 

@@ -49,6 +49,13 @@ def test_daily_funnel_counts_users_once_without_state_in_memory(spark, tmp_path)
     assert not os.path.exists(f"{tmp_path}/checkpoint/state")
 
 
+def test_a_micro_batch_writes_only_the_days_that_are_new(spark, tmp_path):
+    files, out = land(spark, f"{tmp_path}/in", BATCHES, RAW_EVENT_SCHEMA), f"{tmp_path}/funnel"
+    stream = events.daily_funnel_stream(events.read_raw_stream(spark, files, files_per_trigger=1))
+    events.run_to_end(stream, events.count_daily_users(out, "users", by=["event_type"]), f"{tmp_path}/checkpoint")
+    assert [spark.read.parquet(f"{out}_days/v={n}").count() for n in range(3)] == [3, 2, 2]
+
+
 def test_many_small_csv_files_share_a_batch(spark, tmp_path):
     exports = [[(f"{n}.csv", 1, "user_id,event_type,timestamp"), (f"{n}.csv", 2, f"{n},login,2024-01-01")] for n in range(6)]
     files = land(spark, f"{tmp_path}/in", exports, "file_name string, line_no long, line string")
