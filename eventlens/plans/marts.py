@@ -20,6 +20,9 @@ from eventlens.operators import activity, filters, funnels, retention
 from eventlens.schema import STAGED_EVENT_SCHEMA
 
 STAGING_CLUSTER = ("user_id", "event_type")
+#: Sorted rows take so few bytes that a task given its usual share of bytes could read most of the
+#: table.  Spark counts each file as a few MB at least, so files of so many rows bound a task's rows.
+ROWS_PER_FILE = 250_000
 MART_SCHEMAS = {
     "fct_dau": "event_date date, active_users long",
     "fct_funnel": "event_date date, event_type string, users long",
@@ -50,7 +53,7 @@ def replace_table(
         out = out.sortWithinPartitions(*keys)
     writer = out.select(*df.columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by is not None:
-        writer = writer.partitionBy(partition_by)
+        writer = writer.partitionBy(partition_by).option("maxRecordsPerFile", ROWS_PER_FILE)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 

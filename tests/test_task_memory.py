@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators import retention
+from eventlens.plans import marts
 
 
 @pytest.fixture
@@ -19,6 +20,13 @@ def clean(spark):
     )
 
 
+def test_staging_files_hold_a_bounded_number_of_rows(spark, clean, tmp_path, monkeypatch):
+    monkeypatch.setattr(marts, "ROWS_PER_FILE", 1000, raising=False)
+    staged = marts.full_refresh(spark, clean, f"{tmp_path}/stg_events")
+    sizes = [r["count"] for r in staged.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 1000
+
+
 @pytest.mark.parametrize("report", ["first_seen"])
 def test_events_meet_their_users_without_a_sort(spark, clean, tmp_path, capsys, report):
     make = {"first_seen": retention.first_seen}[report]
