@@ -103,14 +103,14 @@ def early_action_retention(
 
     ``cohorts`` is the saved result of ``retention.user_cohorts``; users whose cohort_date
     lies from ``start`` to ``end`` count.  A user came back with any event at an age,
-    in days, within ``window``.
+    in days, within ``window``.  Events are looked up by user in a hash table, not sorted.
     """
     chosen = cohorts.where(F.col("cohort_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
     age = F.datediff("event_date", "cohort_date")
     marks = (
         _active(clean)
         .select("user_id", "event_type", "event_date")
-        .join(chosen, "user_id")
+        .join(chosen.hint("shuffle_hash"), "user_id")
         .select("user_id", "event_type", (age < first_days).alias("early"), age.between(*window).alias("late"))
         .where(F.col("early") | F.col("late"))
         .groupBy("user_id", "event_type")

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.operators import retention
+from eventlens.operators import lifecycle, retention
 from eventlens.plans import marts
 
 
@@ -27,10 +27,10 @@ def test_staging_files_hold_a_bounded_number_of_rows(spark, clean, tmp_path, mon
     assert sum(sizes) == 5000 and max(sizes) <= 1000
 
 
-@pytest.mark.parametrize("report", ["first_seen"])
+@pytest.mark.parametrize("report", ["first_seen", "early_actions"])
 def test_events_meet_their_users_without_a_sort(spark, clean, tmp_path, capsys, report):
-    make = {"first_seen": retention.first_seen}[report]
-    use = {"first_seen": retention.events_with_first_seen}[report]
+    make = {"first_seen": retention.first_seen, "early_actions": retention.user_cohorts}[report]
+    use = {"first_seen": retention.events_with_first_seen, "early_actions": lifecycle.early_action_retention}[report]
     make(clean).write.parquet(f"{tmp_path}/users")
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
